@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.plans import catalogue
+from stockroom.plans import analytics, catalogue, enrich, prices, reports, text_search
 from stockroom.sources.tables import Tables
 
 #: Standard pricing day of the catalogue demonstrations.
@@ -76,3 +76,182 @@ def listing_below_price_with_size(spark: SparkSession, folder: str, city: str |
                                   as_of=CATALOGUE_DAY, below=1000) -> DataFrame:
     t = Tables(spark, folder)
     return catalogue.listing_below_price_with_size(t, _city(t, city, city_id), category, as_of, below)
+
+
+# ---------------------------------------------------------------- prices and stock
+
+def price_as_of(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY) -> DataFrame:
+    return prices.price_as_of(Tables(spark, folder), as_of)
+
+
+def price_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_rank(Tables(spark, folder))
+
+
+def stock_by_offer(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.stock_by_offer(Tables(spark, folder))
+
+
+def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_change_log(Tables(spark, folder))
+
+
+def stock_value_by_city(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY) -> DataFrame:
+    return prices.stock_value_by_city(Tables(spark, folder), as_of)
+
+
+# ---------------------------------------------------------------- reports
+
+def _product(t: Tables, product_id: int):
+    return t["product"].where(F.col("id") == F.lit(product_id)).first()
+
+
+def products_by_age_size(spark: SparkSession, folder: str, category_id: int | None = None,
+                         age: str | None = None, size: str | None = None,
+                         like_product: int = 1) -> DataFrame:
+    """Defaults take the category, size and age of product ``like_product``."""
+    t = Tables(spark, folder)
+    if category_id is None or age is None or size is None:
+        p = _product(t, like_product)
+        attr = (
+            t["product_attr"].where((F.col("kind") == "size") & (F.col("code") == F.lit(p["productsizeid"])))
+            .select("name", "age").first()
+        )
+        category_id = p["category_ids"][0] if category_id is None else category_id
+        size = attr["name"] if size is None else size
+        age = attr["age"] if age is None else age
+    return reports.products_by_age_size(t, category_id, age, size)
+
+
+def product_availability(spark: SparkSession, folder: str, city_id: int = 1, vendor_id: int = 7,
+                         product_name: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    name = product_name if product_name is not None else _product(t, 1)["name"]
+    return reports.product_availability(t, city_id, vendor_id, name)
+
+
+def warehouse_addresses(spark: SparkSession, folder: str, city_id: int = 1, name: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    if name is None:
+        name = (
+            t["storage_bin"].where(F.col("warehouseid") == 1).select("warehousename")
+            .orderBy("warehousename").first()[0]
+        )
+    return reports.warehouse_addresses(t, city_id, name)
+
+
+def stores_with_product(spark: SparkSession, folder: str, city_id: int = 1,
+                        product_name: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    name = product_name if product_name is not None else _product(t, 1)["name"]
+    return reports.stores_with_product(t, city_id, name)
+
+
+def product_bins(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1,
+                 product_id: int = 1) -> DataFrame:
+    return reports.product_bins(Tables(spark, folder), city_id, warehouse_id, product_id)
+
+
+def product_vendors(spark: SparkSession, folder: str, product_id: int = 1) -> DataFrame:
+    return reports.product_vendors(Tables(spark, folder), product_id)
+
+
+def vendor_products(spark: SparkSession, folder: str, vendor_id: int = 7) -> DataFrame:
+    return reports.vendor_products(Tables(spark, folder), vendor_id)
+
+
+def store_assortment(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1,
+                     as_of=CATALOGUE_DAY) -> DataFrame:
+    return reports.store_assortment(Tables(spark, folder), city_id, warehouse_id, as_of)
+
+
+def vendor_stock_report(spark: SparkSession, folder: str, vendor_id: int = 7) -> DataFrame:
+    return reports.vendor_stock_report(Tables(spark, folder), vendor_id)
+
+
+def store_stock_report(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1) -> DataFrame:
+    return reports.store_stock_report(Tables(spark, folder), city_id, warehouse_id)
+
+
+def order_details(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:
+    """Defaults to the order of the first stored line that carries product 1."""
+    t = Tables(spark, folder)
+    if order_id is None:
+        order_id = t["order_line"].where(F.col("productid") == 1).select("salesorderid").first()[0]
+    return reports.order_details(t, order_id)
+
+
+def customer_orders(spark: SparkSession, folder: str, customer_id: int = 1) -> DataFrame:
+    return reports.customer_orders(Tables(spark, folder), customer_id)
+
+
+# ---------------------------------------------------------------- enrichment and text
+
+def product_name_build(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.product_name_build(Tables(spark, folder))
+
+
+def category_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.category_paths(Tables(spark, folder))
+
+
+def product_search_text(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.product_search_text(Tables(spark, folder))
+
+
+def customer_name_split(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.customer_name_split(Tables(spark, folder))
+
+
+def product_spec_filter(spark: SparkSession, folder: str, wanted: dict | None = None) -> DataFrame:
+    return text_search.product_spec_filter(Tables(spark, folder), wanted or {"packageheight": 15})
+
+
+def product_spec_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return text_search.product_spec_columns(Tables(spark, folder))
+
+
+def product_term_index(spark: SparkSession, folder: str) -> DataFrame:
+    return text_search.product_term_index(Tables(spark, folder))
+
+
+def product_text_search(spark: SparkSession, folder: str, query: str = "Тёплый КАПЮШОНОМ") -> DataFrame:
+    return text_search.product_text_search(Tables(spark, folder), query)
+
+
+# ---------------------------------------------------------------- analytics
+
+def category_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_closure(Tables(spark, folder))
+
+
+def category_stock_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_stock_rollup(Tables(spark, folder))
+
+
+def category_sales_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_sales_month(Tables(spark, folder))
+
+
+def vendor_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.vendor_sales_summary(Tables(spark, folder))
+
+
+def top_products_by_city_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return analytics.top_products_by_city_month(Tables(spark, folder), k)
+
+
+def shipment_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.shipment_fulfilment(Tables(spark, folder))
+
+
+def duplicate_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.duplicate_customer_emails(Tables(spark, folder))
+
+
+def approx_buyers_per_product(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+    return analytics.approx_buyers_per_product(Tables(spark, folder), rsd)
+
+
+def line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.line_value_quantiles(Tables(spark, folder))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.plans import analytics, catalogue, enrich, prices, reports, text_search
+from stockroom.plans import analytics, catalogue, enrich, loads, orders, prices, quality, reports, text_search
+from stockroom.schema import TABLE_NAMES
+from stockroom.sources.storage import TableSet, run_folder, write_table
 from stockroom.sources.tables import Tables
 
 #: Standard pricing day of the catalogue demonstrations.
@@ -255,3 +257,144 @@ def approx_buyers_per_product(spark: SparkSession, folder: str, rsd: float | Non
 
 def line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.line_value_quantiles(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- orders
+
+def resolve_line_costs(spark: SparkSession, folder: str, as_of=ORDERS_DAY) -> DataFrame:
+    return orders.resolve_line_costs(Tables(spark, folder), as_of)
+
+
+def price_order_lines(spark: SparkSession, folder: str, as_of=ORDERS_DAY) -> DataFrame:
+    return orders.price_order_lines(Tables(spark, folder), as_of)
+
+
+def order_totals(spark: SparkSession, folder: str, as_of=ORDERS_DAY, out: str | None = None) -> DataFrame:
+    """Write the current-orders table with recomputed price and total; return the totals."""
+    out = out or run_folder(spark, "order_totals")
+    written = write_table(orders.orders_with_totals(Tables(spark, folder), as_of), f"{out}/current_orders",
+                          sort_within=["id"])
+    return written.select("id", "ordernumber", "price", "total")
+
+
+def order_purge_cancelled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish shop_order and order_line without cancelled orders, as one version."""
+    out = out or run_folder(spark, "order_purge_cancelled")
+    kept_orders, kept_lines = orders.purge_cancelled(Tables(spark, folder))
+    published = TableSet(spark, out)
+    published.publish({"shop_order": kept_orders, "order_line": kept_lines})
+    return published.table("order_line").distinct()
+
+
+def shipment_classify(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write classified shipment lines partitioned by kind; invalid lines stay visible."""
+    out = out or run_folder(spark, "shipment_classify")
+    classified = orders.classify_shipments(Tables(spark, folder))
+    written = write_table(classified, f"{out}/shipment_line", partition_by=["kind"])
+    return written.select(*classified.columns)
+
+
+# ---------------------------------------------------------------- loads and storage
+
+def master_data_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loads.master_data_load(Tables(spark, folder), out or run_folder(spark, "master_data_load"))
+
+
+def catalogue_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loads.catalogue_load(Tables(spark, folder), out or run_folder(spark, "catalogue_load"))
+
+
+def order_line_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loads.order_line_load(Tables(spark, folder), out or run_folder(spark, "order_line_load"))
+
+
+def order_changes_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the order change feed, batch by batch, into a current-orders table."""
+    out = out or run_folder(spark, "order_changes_upsert")
+    return loads.upsert_order_changes(spark, Tables(spark, folder)["shop_order"], out)
+
+
+def customer_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.customer_insert_ignore(Tables(spark, folder))
+
+
+def customer_number_assign(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.customer_number_assign(Tables(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.table_row_counts(Tables(spark, folder))
+
+
+def bin_id_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.bin_id_bounds(Tables(spark, folder))
+
+
+def snapshot_export_restore(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loads.snapshot_export_restore(Tables(spark, folder), out or run_folder(spark, "snapshot"))
+
+
+def table_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loads.table_roundtrip(Tables(spark, folder), out or run_folder(spark, "table_roundtrip"))
+
+
+def product_enrich(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the product table with rule-based specifications and descriptions.
+
+    Returns the specification fields and description read back from the written table.
+    """
+    out = out or run_folder(spark, "product_enrich")
+    t = Tables(spark, folder)
+    written = write_table(enrich.rewrite_products(enrich.enriched_products(t)), f"{out}/product",
+                          sort_within=["id"])
+    specs = text_search.product_spec_columns(t.with_table("product", written))
+    return specs.join(written.select("id", "description"), "id")
+
+
+def assign_categories(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the product-category link table derived from the product types."""
+    out = out or run_folder(spark, "assign_categories")
+    t = Tables(spark, folder)
+    return write_table(enrich.type_category_links(t["product"], t["product_attr"]), f"{out}/product_category")
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(Tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(Tables(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(Tables(spark, folder))
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_columns(Tables(spark, folder))
+
+
+def check_enums(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_enums(Tables(spark, folder))
+
+
+def check_type_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_type_categories(Tables(spark, folder))
+
+
+def quality_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every violation; publish the tables only when there is none.
+
+    Returns one row per (check_name, table_name, rule) with its violation count and
+    whether the batch was published.
+    """
+    out = out or run_folder(spark, "quality_audit")
+    t = Tables(spark, folder)
+    violations = write_table(quality.all_violations(t), f"{out}/violations", partition_by=["check_name"])
+    summary = violations.groupBy("check_name", "table_name", "rule").agg(F.count("*").alias("violations"))
+    clean = violations.isEmpty()
+    if clean:
+        TableSet(spark, f"{out}/published").publish({n: t[n] for n in TABLE_NAMES})
+    return summary.withColumn("published", F.lit(clean))

@@ -14,19 +14,33 @@ def status_rank(col: str = "orderstatus") -> Column:
     return F.coalesce(F.array_position(labels, F.col(col)), F.lit(0)).cast("int")
 
 
-def newest_change_first() -> list[Column]:
-    """Ordering of an order's versions: latest change first, then later lifecycle status."""
-    return [F.col("changed_at").desc(), status_rank().desc()]
+#: Columns that break any remaining tie between versions, so the pick is deterministic.
+TIE_BREAK_COLUMNS = (
+    "ordernumber", "orderdate", "orderstatus", "customerid", "needdelivery", "deliverydate",
+    "deliverytimeinterval", "deliverycost", "price", "total", "promocodeid", "pickupwarehouseid",
+)
+
+
+def newest_change_first(columns: list[str] | None = None) -> list[Column]:
+    """Ordering of an order's versions: latest change first, then later lifecycle status.
+
+    Versions still tied are ordered by their remaining columns, so re-running a merge
+    over the same rows always keeps the same version.
+    """
+    rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
+    return [F.col("changed_at").desc(), status_rank().desc()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
 def current_orders(shop_order: DataFrame) -> DataFrame:
     """One row per order id: its version with the greatest changed_at.
 
-    Ties on changed_at go to the status later in the lifecycle.  Planned as a
+    Ties on changed_at go to the status later in the lifecycle, then to the other
+    columns present, so callers that project only the columns they need still get a
+    deterministic answer and the scan reads only those columns.  Planned as a
     window group limit, so each task keeps only its newest version per order before
     the shuffle on the order id.
     """
-    newest = Window.partitionBy("id").orderBy(*newest_change_first())
+    newest = Window.partitionBy("id").orderBy(*newest_change_first(shop_order.columns))
     return (
         shop_order.withColumn("_rn", F.row_number().over(newest))
         .where(F.col("_rn") == 1)
@@ -46,7 +60,8 @@ def lines_with_current_order(order_line: DataFrame, shop_order: DataFrame,
     Both sides are clustered on the order id, so the join adds no shuffle beyond
     the de-duplication of the lines and the current-state window of the orders.
     """
-    current = current_orders(shop_order).select(
+    cols = list(dict.fromkeys(("id", "changed_at", "orderstatus", *order_cols)))
+    current = current_orders(shop_order.select(*cols)).select(
         F.col("id").alias("salesorderid"), *order_cols
     )
     return distinct_lines(order_line).join(current, "salesorderid")

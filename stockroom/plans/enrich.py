@@ -156,3 +156,22 @@ SELECT id, fullname,
        CASE WHEN strpos(fullname, ' ') > 0 THEN substr(fullname, strpos(fullname, ' ') + 1) ELSE fullname END AS lastname
 FROM customer_account
 """
+
+PRODUCT_ENRICH_SQL = """
+WITH rules(type_name, material, packageheight) AS (VALUES
+  ('Сапоги', 'кожа', 15), ('Туфли', 'кожа', 15), ('Сандалии', 'кожа', 15), ('Ботинки', 'кожа', 15),
+  ('Балетки', 'кожа', 15), ('Валенки', 'шерсть', 15), ('Шапка', 'шерсть', 15), ('Кеды', 'текстиль', 15),
+  ('Резиновые сапоги', 'ПВХ 100%', 15), ('Брюки', 'хлопок 95%, эластан 5%', 2),
+  ('Трусы', 'хлопок 95%, эластан 5%', 2), ('Боди', 'хлопок 100%', 2), ('Ползунки', 'хлопок 100%', 2),
+  ('Пижама', 'хлопок 100%', 2), ('Футболка', 'хлопок 100%', 2), ('Майка', 'хлопок 100%', 2),
+  ('Джемпер', 'хлопок 82%, нейлон 18%', 2), ('Комбинезон', 'полиэстер с утеплителем', 2),
+  ('Куртка', 'полиэстер с утеплителем', 2), ('Полукомбинезон', 'полиэстер с утеплителем', 2),
+  ('Свитер', 'вискоза 50%, нейлон 50%', 2)),
+ty AS (SELECT code, any_value(name) AS name FROM product_attr WHERE kind = 'type' GROUP BY code),
+m AS (SELECT p.id, p.name, coalesce(r.material, 'хлопок 69%, полиэстер 29%, эластан 2%') AS material,
+             coalesce(r.packageheight, 2) AS packageheight
+      FROM product p LEFT JOIN ty ON ty.code = p.producttypeid LEFT JOIN rules r ON r.type_name = trim(ty.name))
+SELECT id, 'классический' AS style, material, 300 AS productweight, CAST(packageheight AS INTEGER) AS packageheight,
+       26 AS packagelength, 20 AS packagewifth, name || ' цвета, изготовлены из ' || material AS description
+FROM m
+"""

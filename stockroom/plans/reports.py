@@ -139,8 +139,8 @@ def order_details(t: Tables, order_id: int) -> DataFrame:
 
 def customer_orders(t: Tables, customer_id: int) -> DataFrame:
     """Orders whose current version belongs to the customer."""
-    return current_orders(t["shop_order"]).where(F.col("customerid") == F.lit(customer_id)) \
-        .select("id", "ordernumber")
+    versions = t["shop_order"].select("id", "changed_at", "orderstatus", "customerid", "ordernumber")
+    return current_orders(versions).where(F.col("customerid") == F.lit(customer_id)).select("id", "ordernumber")
 
 
 _P1 = "(SELECT * FROM product WHERE id = 1)"

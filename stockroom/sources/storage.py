@@ -90,7 +90,7 @@ class TableSet:
         return f"{self.root}/_manifests"
 
     def publish(self, tables: dict[str, DataFrame], counts: dict[str, int] | None = None,
-                paths: dict[str, str] | None = None) -> dict:
+                paths: dict[str, str] | None = None, meta: dict | None = None) -> dict:
         """Write every table (unless already written at ``paths``), then the manifest.
 
         Returns the manifest.  Until the manifest is written the previous version
@@ -107,7 +107,7 @@ class TableSet:
             if n is None:
                 n = written.count()
             entries[name] = {"path": path, "schema": df.schema.json(), "rows": int(n)}
-        manifest = {"version": version, "tables": entries}
+        manifest = {"version": version, "tables": entries, "meta": meta or {}}
         write_text_record(self.spark, f"{self._manifests()}/{version}", manifest)
         return manifest
 

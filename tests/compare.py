@@ -50,5 +50,8 @@ def assert_same_rows(spark_rows, duck, ordered: bool = False) -> None:
         return
     a, b = normalise(got), normalise(duck)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from DuckDB"
-    missing = [r for r in b if r not in set(a)][:5]
-    assert a == b, f"first rows that differ: {missing}"
+    if a != b:
+        seen = set(a)
+        missing = [r for r in b if r not in seen][:5]
+        extra = [r for r in a if r not in set(b)][:5]
+        raise AssertionError(f"rows only in DuckDB: {missing}; rows only in Spark: {extra}")

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.plans import analytics, catalogue, enrich, loads, orders, prices, quality, reports, text_search
+from stockroom.plans import (
+    analytics, catalogue, enrich, generate, loads, orders, prices, quality, reports, sql_functions, text_search,
+)
 from stockroom.schema import TABLE_NAMES
 from stockroom.sources.storage import TableSet, run_folder, write_table
 from stockroom.sources.tables import Tables
+from stockroom.streaming import orders as stream_orders
 
 #: Standard pricing day of the catalogue demonstrations.
 CATALOGUE_DAY = "2023-06-30"
@@ -398,3 +401,69 @@ def quality_audit(spark: SparkSession, folder: str, out: str | None = None) -> D
     if clean:
         TableSet(spark, f"{out}/published").publish({n: t[n] for n in TABLE_NAMES})
     return summary.withColumn("published", F.lit(clean))
+
+
+# ---------------------------------------------------------------- generators
+
+def generate_sites_bins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write generated site and bin tables; return the bins."""
+    out = out or run_folder(spark, "generate_sites_bins")
+    sites, bins = generate.generate_sites_bins(Tables(spark, folder))
+    write_table(sites, f"{out}/sites")
+    return write_table(bins, f"{out}/bins", sort_within=["binid"])
+
+
+def generate_stock(spark: SparkSession, folder: str, seed: int = 1, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "generate_stock")
+    return write_table(generate.generate_stock(Tables(spark, folder), seed), f"{out}/bin_stock")
+
+
+def generate_products(spark: SparkSession, folder: str, n: int = 1000, seed: int = 1,
+                      as_of="2023-01-01", out: str | None = None) -> DataFrame:
+    """Write generated products, their offers, prices and category links; return the products."""
+    out = out or run_folder(spark, "generate_products")
+    products, links = generate.generate_products(Tables(spark, folder), n, seed, as_of)
+    written = write_table(products, f"{out}/generated")
+    write_table(written.select("id", "productcode", "name", "producttypeid", "season", "productsizeid", "colorid"),
+                f"{out}/product")
+    write_table(written.select("vendorid", F.col("id").alias("productid")), f"{out}/product_vendor")
+    write_table(written.select("vendorid", F.col("id").alias("productid"), "unitcost", "fromdate"),
+                f"{out}/offer_price")
+    write_table(links, f"{out}/product_category")
+    return written
+
+
+def generate_orders(spark: SparkSession, folder: str, n: int | None = None, seed: int = 1,
+                    out: str | None = None) -> DataFrame:
+    """Write generated order headers and lines; return the headers.
+
+    By default as many orders are generated as the order feed holds, so the run
+    grows with the data it is modelled on.
+    """
+    out = out or run_folder(spark, "generate_orders")
+    t = Tables(spark, folder)
+    n = n if n is not None else t["shop_order"].select("id").distinct().count()
+    headers, lines = generate.generate_orders(t, n, seed)
+    write_table(lines, f"{out}/order_line")
+    return write_table(headers, f"{out}/shop_order", sort_within=["id"])
+
+
+# ---------------------------------------------------------------- streams
+
+def order_current_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return stream_orders.order_current_stream(spark, folder, out or run_folder(spark, "order_current_stream"))
+
+
+def order_status_daily_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return stream_orders.order_status_daily_stream(spark, folder, out or run_folder(spark, "order_status_daily"))
+
+
+def order_line_stream_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return stream_orders.order_line_stream_load(spark, folder, out or run_folder(spark, "order_line_stream"))
+
+
+def sql_catalogue_functions(spark: SparkSession, folder: str, city: str | None = None, city_id: int = 1,
+                            category: str = GIRLS_CLOTHES, as_of=CATALOGUE_DAY) -> DataFrame:
+    """Register the catalogue as SQL table functions and run a nested, joined SQL call."""
+    t = Tables(spark, folder)
+    return sql_functions.sql_catalogue_demo(spark, t, _city(t, city, city_id), category, as_of)

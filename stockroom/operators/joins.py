@@ -20,6 +20,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_result(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a small derived result once and mark it for broadcast if its size allows.
+
+    Used for results bounded by fixed-size master data (category subtrees and the
+    category closure), which are computed by iterative plans: checkpointing them to
+    the shared checkpoint folder runs the iteration once, cuts its lineage, and lets
+    the size proof and every later join read the stored rows.
+    """
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)
+
+
 def product_names(product: DataFrame) -> DataFrame:
     return product.select(F.col("id").alias("productid"), F.col("name").alias("product"))
 

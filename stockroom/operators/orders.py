@@ -48,9 +48,15 @@ def current_orders(shop_order: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(order_line: DataFrame) -> DataFrame:
-    """Order lines with repeats removed (rows with one (salesorderid, orderline) are copies)."""
-    return order_line.dropDuplicates(list(ROW_KEYS["order_line"]))
+def distinct_lines(order_line: DataFrame, by_order: bool = False) -> DataFrame:
+    """Order lines with repeats removed (rows with one (salesorderid, orderline) are copies).
+
+    With ``by_order`` the lines are first clustered on the order id alone.  That
+    clustering satisfies both the de-duplication and a following join to the orders
+    on that id, so the largest table is shuffled once instead of twice.
+    """
+    lines = order_line.repartition("salesorderid") if by_order else order_line
+    return lines.dropDuplicates(list(ROW_KEYS["order_line"]))
 
 
 def lines_with_current_order(order_line: DataFrame, shop_order: DataFrame,
@@ -64,7 +70,7 @@ def lines_with_current_order(order_line: DataFrame, shop_order: DataFrame,
     current = current_orders(shop_order.select(*cols)).select(
         F.col("id").alias("salesorderid"), *order_cols
     )
-    return distinct_lines(order_line).join(current, "salesorderid")
+    return distinct_lines(order_line, by_order=True).join(current, "salesorderid")
 
 
 def sold_lines(order_line: DataFrame, shop_order: DataFrame,

@@ -170,14 +170,14 @@ def check_ranges(t: Tables) -> DataFrame:
     return _union(found)
 
 
-def check_columns(t: Tables) -> DataFrame:
+def check_columns(t: Tables, rules_by_table: dict | None = None) -> DataFrame:
     """NOT NULL, text length and decimal precision violations of every declared column.
 
     One scan per table builds an array of the rules each row breaks, which is then
     exploded: table_name, rule ('not_null', 'max_length', 'precision'), column, key, value.
     """
     found = []
-    for table, rules in COLUMN_RULES.items():
+    for table, rules in (rules_by_table or COLUMN_RULES).items():
         df = t[table]
         key = ROW_KEY.get(table, ("id",))
         broken = []

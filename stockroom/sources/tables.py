@@ -49,24 +49,17 @@ class Tables:
         return Tables(self.spark, self.folder, frames)
 
 
-def load_csv(spark: SparkSession, path: str, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Load a headed CSV file into a table's typed columns by position.
-
-    The file is read as text (so a padded integer such as ``'65 '`` is not silently
-    turned into NULL) and each column is then cast to its declared type.  ``columns``
-    names the file's columns in file order when they differ from the table's order
-    or cover only some of them; absent columns are NULL.  Malformed lines fail the
-    load instead of being dropped.
-    """
-    schema = SCHEMAS[table]
-    names = columns or [f.name for f in schema.fields]
+def _raw_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     raw_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = (
-        spark.read.option("header", True).option("mode", "FAILFAST")
-        .option("encoding", "UTF-8").schema(raw_schema).csv(path)
+    return (
+        spark.read.option("header", True).option("mode", "FAILFAST").option("encoding", "UTF-8")
+        .schema(raw_schema).csv(path)
     )
+
+
+def _typed(raw: DataFrame, table: str, names: list[str]) -> DataFrame:
     out = []
-    for field in schema.fields:
+    for field in SCHEMAS[table].fields:
         if field.name in names:
             c = F.col(field.name)
             if not isinstance(field.dataType, T.StringType):
@@ -75,3 +68,34 @@ def load_csv(spark: SparkSession, path: str, table: str, columns: list[str] | No
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*out)
+
+
+def load_csv(spark: SparkSession, path: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Load a headed CSV file into a table's typed columns by position.
+
+    The file is read as text (so a padded integer such as ``'65 '`` is not silently
+    turned into NULL) and each column is then cast to its declared type; text keeps
+    its padding.  ``columns`` names the file's columns in file order when they differ
+    from the table's order or cover only some of them; absent columns are NULL.
+    Malformed lines fail the load instead of being dropped.
+    """
+    names = columns or [f.name for f in SCHEMAS[table].fields]
+    return _typed(_raw_csv(spark, path, names), table, names)
+
+
+def load_csv_numbered(spark: SparkSession, path: str, table: str, columns: list[str],
+                      id_col: str = "id") -> DataFrame:
+    """Load a headed CSV file that has no id column; ids 1, 2, ... follow line order.
+
+    Line order is (file path, split offset, position in the split); the numbering is
+    gap-free and distributed (see ``assign_consecutive_ids``).
+    """
+    from stockroom.operators.writes import assign_consecutive_ids
+
+    raw = _raw_csv(spark, path, columns).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    numbered = assign_consecutive_ids(raw, ["_file", "_block", "_line"], id_col="_seq")
+    typed = _typed(numbered.withColumn(id_col, F.col("_seq").cast("string")), table, [*columns, id_col])
+    return typed

@@ -467,3 +467,8 @@ def sql_catalogue_functions(spark: SparkSession, folder: str, city: str | None =
     """Register the catalogue as SQL table functions and run a nested, joined SQL call."""
     t = Tables(spark, folder)
     return sql_functions.sql_catalogue_demo(spark, t, _city(t, city, city_id), category, as_of)
+
+
+def customer_contacts_derive(spark: SparkSession, folder: str) -> DataFrame:
+    """Name parts, address, email and phone the loader derives from each account's full name."""
+    return enrich.customer_contacts_derive(Tables(spark, folder))

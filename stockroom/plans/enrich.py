@@ -175,3 +175,53 @@ SELECT id, 'классический' AS style, material, 300 AS productweight,
        26 AS packagelength, 20 AS packagewifth, name || ' цвета, изготовлены из ' || material AS description
 FROM m
 """
+
+
+# Contact fields the shop's loader derives from a name when a seed file has only names.
+CONTACT_ADDRESS_PREFIX = "address of "
+CONTACT_EMAIL_DOMAIN = "@mail.ru"
+CUSTOMER_PHONE_PREFIX = "+7495"
+CUSTOMER_PHONE_SUFFIX = "123456"
+CUSTOMER_PHONE_LENGTH = 12
+VENDOR_PHONE = "+79998887766"
+
+
+def _email_from(name: F.Column) -> F.Column:
+    return F.concat(F.replace(name, F.lit(" "), F.lit("_")), F.lit(CONTACT_EMAIL_DOMAIN))
+
+
+def derive_customer_contacts(names: DataFrame) -> DataFrame:
+    """From (id, fullname): name parts, 'address of <name>', '<name_with_underscores>@mail.ru'
+    and the first 12 characters of '+7495<id>123456' as phone."""
+    first, last = split_full_name(F.col("fullname"))
+    phone = F.substring(F.concat(F.lit(CUSTOMER_PHONE_PREFIX), F.col("id").cast("string"),
+                                 F.lit(CUSTOMER_PHONE_SUFFIX)), 1, CUSTOMER_PHONE_LENGTH)
+    return names.select(
+        "id", "fullname", first.alias("firstname"), last.alias("lastname"),
+        F.concat(F.lit(CONTACT_ADDRESS_PREFIX), F.col("fullname")).alias("address"),
+        _email_from(F.col("fullname")).alias("email"), phone.alias("phone"),
+    )
+
+
+def derive_vendor_contacts(names: DataFrame) -> DataFrame:
+    """From (id, name): an empty description, address and email as for customers, one phone."""
+    return names.select(
+        "id", "name", F.lit("").alias("description"),
+        F.concat(F.lit(CONTACT_ADDRESS_PREFIX), F.col("name")).alias("address"),
+        _email_from(F.col("name")).alias("email"), F.lit(VENDOR_PHONE).alias("phone"),
+    )
+
+
+def customer_contacts_derive(t: Tables) -> DataFrame:
+    """Contact fields the loader would derive for every account's full name."""
+    return derive_customer_contacts(t["customer_account"].select("id", "fullname"))
+
+
+CUSTOMER_CONTACTS_DERIVE_SQL = """
+SELECT id, fullname,
+       CASE WHEN strpos(fullname, ' ') > 0 THEN substr(fullname, 1, strpos(fullname, ' ') - 1) ELSE '' END AS firstname,
+       CASE WHEN strpos(fullname, ' ') > 0 THEN substr(fullname, strpos(fullname, ' ') + 1) ELSE fullname END AS lastname,
+       'address of ' || fullname AS address, replace(fullname, ' ', '_') || '@mail.ru' AS email,
+       substr('+7495' || CAST(id AS VARCHAR) || '123456', 1, 12) AS phone
+FROM customer_account
+"""

@@ -116,3 +116,30 @@ def test_line_price_rounds_halves_away_from_zero(spark, cost, count, pct, price)
 def test_terms_are_lower_cased_letter_and_digit_runs(spark):
     row = spark.createDataFrame([("Тёплый, КАПЮШОН-42 ёлка_Ель",)], "s string").select(terms(F.col("s"))).first()
     assert row[0] == ["тёплый", "капюшон", "42", "ёлка", "ель"]
+
+
+def test_ceiling_lookup_matches_brute_force(spark):
+    from stockroom.operators.lookup import ceiling_lookup
+
+    probe_values = [0, 1, 5, 9, 10, 11, 37, 40, 55, 99, 100, 250, None]
+    key_values = [5, 10, 10, 38, 41, 99, None]
+    probes = spark.createDataFrame([(i, v) for i, v in enumerate(probe_values)], "n long, v long")
+    keys = spark.createDataFrame([(k,) for k in key_values], "k long")
+    got = {r["n"]: r["ceiling"] for r in ceiling_lookup(probes, "v", keys, "k", bucket_width=10).collect()}
+    real_keys = [k for k in key_values if k is not None]
+    for n, v in enumerate(probe_values):
+        want = None if v is None else min((k for k in real_keys if k >= v), default=None)
+        assert got[n] == want, (v, got[n], want)
+
+
+def test_customer_contacts(spark):
+    from stockroom.plans.enrich import derive_customer_contacts, derive_vendor_contacts
+
+    names = spark.createDataFrame([(7, "Petrova Olga"), (123456789, "Mono")], "id long, fullname string")
+    got = sorted(tuple(r) for r in derive_customer_contacts(names).collect())
+    assert got == [
+        (7, "Petrova Olga", "Petrova", "Olga", "address of Petrova Olga", "Petrova_Olga@mail.ru", "+74957123456"),
+        (123456789, "Mono", "", "Mono", "address of Mono", "Mono@mail.ru", "+74951234567"),
+    ]
+    vendor = derive_vendor_contacts(spark.createDataFrame([(1, "Acme & Co")], "id long, name string")).first()
+    assert tuple(vendor) == (1, "Acme & Co", "", "address of Acme & Co", "Acme_&_Co@mail.ru", "+79998887766")

@@ -43,9 +43,9 @@ def _city(t: Tables, city: str | None, city_id: int) -> str | None:
 
 
 def city_stock(spark: SparkSession, folder: str, city: str | None = None, city_id: int = 1,
-               product_id: int = 0, as_of=CATALOGUE_DAY) -> DataFrame:
+               product_id: int = 0, as_of=CATALOGUE_DAY, price_mode: str = "latest") -> DataFrame:
     t = Tables(spark, folder)
-    return catalogue.city_stock(t, _city(t, city, city_id), product_id, as_of)
+    return catalogue.city_stock(t, _city(t, city, city_id), product_id, as_of, price_mode)
 
 
 def category_subtree(spark: SparkSession, folder: str, name: str = "Обувь") -> DataFrame:
@@ -53,9 +53,10 @@ def category_subtree(spark: SparkSession, folder: str, name: str = "Обувь")
 
 
 def category_listing(spark: SparkSession, folder: str, city: str | None = None, city_id: int = 1,
-                     category: str = GIRLS_CLOTHES, as_of=CATALOGUE_DAY) -> DataFrame:
+                     category: str = GIRLS_CLOTHES, as_of=CATALOGUE_DAY, count_per_link: bool = False,
+                     price_mode: str = "latest") -> DataFrame:
     t = Tables(spark, folder)
-    return catalogue.category_listing(t, _city(t, city, city_id), category, as_of)
+    return catalogue.category_listing(t, _city(t, city, city_id), category, as_of, count_per_link, price_mode)
 
 
 def product_search(spark: SparkSession, folder: str, category: str | None = GIRLS_CLOTHES,

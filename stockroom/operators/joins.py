@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.sources.storage import ensure_checkpoint_dir
+
 #: Largest side, in rows, that the helpers below will ever mark for broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -28,6 +30,7 @@ def small_result(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame
     the shared checkpoint folder runs the iteration once, cuts its lineage, and lets
     the size proof and every later join read the stored rows.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return broadcast_if_small(df.checkpoint(eager=True), max_rows)
 
 

@@ -17,6 +17,19 @@ def distinct_stock(bin_stock: DataFrame) -> DataFrame:
     return bin_stock.dropDuplicates(list(ROW_KEYS["bin_stock"]))
 
 
+def offer_totals(stock: DataFrame) -> DataFrame:
+    """Units per offer of raw (possibly repeated) stock rows; zero totals kept.
+
+    The rows are clustered once on the offer key.  That clustering serves the
+    de-duplication, the per-offer sum and any later join keyed by offer (such as
+    the price in force), so the stock table is shuffled once.  An offer has at most
+    one row per bin and the bin table has a fixed size, so no offer can overload a
+    task.
+    """
+    clustered = stock.repartition("productid", "vendorid").dropDuplicates(list(ROW_KEYS["bin_stock"]))
+    return stock_by_offer(clustered)
+
+
 def city_bins(storage_bin: DataFrame, city: str | None = None, city_id: int | None = None,
               warehouse_id: int | None = None) -> DataFrame:
     """Bin ids of the known bins in a city (by exact name or id) and optionally one site."""

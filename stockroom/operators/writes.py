@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.sources.storage import ensure_checkpoint_dir
+
 
 def insert_select(target_schema: T.StructType, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Shape ``rows`` into the target's columns for an append.
@@ -40,6 +42,7 @@ def assign_consecutive_ids(df: DataFrame, order: list[str], id_col: str = "seq",
     counts, one number per partition, reach the driver.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     local = ranged.select(

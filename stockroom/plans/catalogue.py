@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.hierarchy import category_subtree as _subtree_nodes
 from stockroom.operators.hierarchy import products_in_subtree, subtree_ids
-from stockroom.operators.joins import label_offers
+from stockroom.operators.joins import label_offers, small_result
 from stockroom.operators.ordering import flag_sort_keys, paginate
-from stockroom.operators.pricing import OFFER, prices_in_force
-from stockroom.operators.stock import city_bins, distinct_stock, stock_by_offer, stock_in_bins
+from stockroom.operators.pricing import OFFER, as_of_date, prices_in_force
+from stockroom.operators.stock import city_bins, offer_totals, stock_by_offer, stock_in_bins
 from stockroom.sources.tables import Tables
 
 LISTING_COLUMNS = ("productid", "product", "vendorid", "vendor", "price", "quantity")
@@ -31,10 +31,39 @@ def _given(value):
     return None if value is None or value == "" else value
 
 
-def _listing(t: Tables, stock: DataFrame, as_of: Day, maker: DataFrame | None = None) -> DataFrame:
-    held = stock_by_offer(stock)
-    priced = prices_in_force(t["offer_price"], as_of).select(*OFFER, "price")
+PRICE_MODES = ("latest", "global_latest", "all_effective")
+
+
+def _prices(t: Tables, as_of: Day, price_mode: str) -> DataFrame:
+    """Prices to list per offer: productid, vendorid, price, fromdate.
+
+    'latest' (the default) is each offer's price in force.  'all_effective' lists every
+    distinct price already in force, past ones included, and 'global_latest' keeps
+    only offers priced on the newest price date of the whole listing; both are the
+    shop's legacy answers.
+    """
+    if price_mode == "all_effective":
+        return (
+            t["offer_price"].where(F.col("fromdate") <= as_of_date(as_of))
+            .select(*OFFER, F.col("unitcost").alias("price"), "fromdate").dropDuplicates([*OFFER, "price"])
+        )
+    if price_mode in ("latest", "global_latest"):
+        return prices_in_force(t["offer_price"], as_of)
+    raise ValueError(f"price_mode must be one of {PRICE_MODES}")
+
+
+def _listing(t: Tables, stock: DataFrame | None, as_of: Day, maker: DataFrame | None = None,
+             price_mode: str = "latest", held: DataFrame | None = None) -> DataFrame:
+    """Listing rows from raw stock rows already narrowed to the wanted bins and products
+    (or from units per offer already summed, ``held``)."""
+    held = offer_totals(stock) if held is None else held
+    priced = _prices(t, as_of, price_mode)
     rows = held.join(priced, list(OFFER))
+    if price_mode == "global_latest":
+        # An equi-join on the single newest date, not a cross join with it.
+        newest = rows.agg(F.max("fromdate").alias("fromdate"))
+        rows = rows.join(newest, "fromdate")
+    rows = rows.select(*OFFER, "quantity", "price")
     rows = label_offers(rows, t["product"], t["maker"] if maker is None else maker)
     return rows.select(
         F.col("productid").cast("bigint"), "product", F.col("vendorid").cast("bigint"), "vendor",
@@ -46,17 +75,18 @@ def _by_name(df: DataFrame) -> DataFrame:
     return df.orderBy("product", "vendor", "productid", "vendorid", "price")
 
 
-def city_stock(t: Tables, city: str, product_id: int = 0, as_of: Day = None) -> DataFrame:
+def city_stock(t: Tables, city: str, product_id: int = 0, as_of: Day = None,
+               price_mode: str = "latest") -> DataFrame:
     """Every offer stocked in ``city`` with its units there and its price in force.
 
     ``product_id`` 0 lists all products.  Sorted by product name, then vendor name,
     in binary order.
     """
-    stock = distinct_stock(t["bin_stock"])
+    stock = t["bin_stock"]
     if product_id:
         stock = stock.where(F.col("productid") == F.lit(product_id))
     stock = stock_in_bins(stock, city_bins(t["storage_bin"], city=city))
-    return _by_name(_listing(t, stock, as_of))
+    return _by_name(_listing(t, stock, as_of, price_mode=price_mode))
 
 
 def category_subtree(t: Tables, name: str) -> DataFrame:
@@ -68,19 +98,32 @@ def _products_under(t: Tables, category: str) -> DataFrame:
     return products_in_subtree(t["product"], subtree_ids(t.spark, t["category_tree"], category))
 
 
-def _category_rows(t: Tables, city: str, category: str, as_of: Day) -> DataFrame:
-    stock = distinct_stock(t["bin_stock"]).join(_products_under(t, category), "productid", "left_semi")
-    stock = stock_in_bins(stock, city_bins(t["storage_bin"], city=city))
-    return _listing(t, stock, as_of)
+def _held_per_link(t: Tables, stock: DataFrame, category: str) -> DataFrame:
+    """Units per offer counting each stock row once per product link inside the subtree,
+    the legacy answer (a product linked twice counts twice)."""
+    links = t["product"].select(F.col("id").alias("productid"), F.explode("category_ids").alias("id"))
+    inside = links.join(small_result(subtree_ids(t.spark, t["category_tree"], category)), "id", "left_semi")
+    distinct = stock.repartition("productid", "vendorid").dropDuplicates(["productid", "vendorid", "binid"])
+    return stock_by_offer(distinct.join(inside.select("productid"), "productid"))
+
+
+def _category_rows(t: Tables, city: str, category: str, as_of: Day, count_per_link: bool = False,
+                   price_mode: str = "latest") -> DataFrame:
+    stock = stock_in_bins(t["bin_stock"], city_bins(t["storage_bin"], city=city))
+    if count_per_link:
+        return _listing(t, None, as_of, price_mode=price_mode, held=_held_per_link(t, stock, category))
+    stock = stock.join(_products_under(t, category), "productid", "left_semi")
+    return _listing(t, stock, as_of, price_mode=price_mode)
 
 
-def category_listing(t: Tables, city: str, category: str, as_of: Day = None) -> DataFrame:
+def category_listing(t: Tables, city: str, category: str, as_of: Day = None, count_per_link: bool = False,
+                     price_mode: str = "latest") -> DataFrame:
     """Offers stocked in ``city`` whose product is linked into the ``category`` subtree.
 
-    A product with several links in the subtree still counts its stock once (a
-    semi join on the product id).  Sorted by product name, then vendor name.
+    A product with several links in the subtree counts its stock once (a semi join on
+    the product id) unless ``count_per_link``.  Sorted by product name, then vendor name.
     """
-    return _by_name(_category_rows(t, city, category, as_of))
+    return _by_name(_category_rows(t, city, category, as_of, count_per_link, price_mode))
 
 
 def _attribute_products(t: Tables, kind: str, name: str, code_col: str) -> DataFrame:
@@ -91,7 +134,8 @@ def _attribute_products(t: Tables, kind: str, name: str, code_col: str) -> DataF
 def product_search(t: Tables, city: str | None = None, category: str | None = None,
                    min_price=None, max_price=None, vendor: str | None = None,
                    product_type: str | None = None, season: str | None = None,
-                   size: str | None = None, colour: str | None = None, as_of: Day = None) -> DataFrame:
+                   size: str | None = None, colour: str | None = None, as_of: Day = None,
+                   price_mode: str = "latest") -> DataFrame:
     """Faceted search over stocked offers; every facet is optional.
 
     Without a city, stock in every known bin counts.  Attribute facets match the
@@ -102,7 +146,7 @@ def product_search(t: Tables, city: str | None = None, category: str | None = No
     city, category, vendor = _given(city), _given(category), _given(vendor)
     product_type, season, size, colour = map(_given, (product_type, season, size, colour))
 
-    stock = distinct_stock(t["bin_stock"])
+    stock = t["bin_stock"]
     bins = t["storage_bin"]
     stock = stock_in_bins(stock, city_bins(bins, city=city) if city else bins.select(F.col("id").alias("binid")))
 
@@ -128,7 +172,7 @@ def product_search(t: Tables, city: str | None = None, category: str | None = No
         maker = maker.where(F.col("name") == F.lit(vendor))
         stock = stock.join(maker.select(F.col("id").alias("vendorid")), "vendorid", "left_semi")
 
-    rows = _listing(t, stock, as_of, maker=maker)
+    rows = _listing(t, stock, as_of, maker=maker, price_mode=price_mode)
     if max_price is not None and max_price > 0:
         band = F.col("price") <= F.lit(max_price)
         if min_price is not None:

@@ -158,30 +158,50 @@ def merge_order_changes(state: DataFrame | None, changes: DataFrame) -> DataFram
     return current_orders(rows)
 
 
+#: Width, in order ids, of one bucket of the current-orders table.
+ORDER_BUCKET_WIDTH = 100_000
+
+
 def upsert_order_changes(spark: SparkSession, feed: DataFrame, root: str,
-                         batch_of: Column | None = None) -> DataFrame:
+                         batch_of: Column | None = None, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
     """Merge the order change feed into the current-orders table kept under ``root``.
 
-    The feed is applied in batches (by default, one per year of ``changed_at``).  Each
-    merged state is published as a new version whose manifest records the batches
-    applied so far; a restarted run skips batches already recorded, so a stop at any
-    point followed by a rerun gives the same table as one uninterrupted run.
+    The table is stored in buckets of consecutive order ids.  Each batch of the feed
+    (by default one per year of ``changed_at``) reads and rewrites only the buckets
+    its orders fall into; since ids grow over time, recent changes touch few buckets
+    and the rest of the table is never rewritten.  Each merge is published as a
+    manifest naming the current folder of every bucket and the batches applied so
+    far; a restarted run skips recorded batches, so a stop at any point followed by a
+    rerun gives the same table as one uninterrupted run, and re-applying rows changes
+    nothing.
     """
     batch_of = batch_of if batch_of is not None else F.year("changed_at").cast("string")
+    schema = SCHEMAS["shop_order"]
     tables = TableSet(spark, root)
-    manifest = tables.current()
-    applied = set((manifest or {}).get("meta", {}).get("applied", []))
+    meta = (tables.current() or {}).get("meta", {})
+    applied, buckets = set(meta.get("applied", [])), dict(meta.get("buckets", {}))
     keyed = feed.withColumn("_batch", batch_of)
     batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] is not None)
     for batch in batches:
         if batch in applied:
             continue
-        rows = keyed.where(F.col("_batch") == batch).drop("_batch")
-        state = tables.table("current_orders") if manifest else None
+        rows = keyed.where(F.col("_batch") == batch).drop("_batch") \
+            .withColumn("order_bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint"))
+        touched = [str(r[0]) for r in rows.select("order_bucket").distinct().collect()]
+        held = [buckets[b] for b in touched if b in buckets]
+        state = spark.read.schema(schema).parquet(*held).withColumn(
+            "order_bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
+        ) if held else None
         merged = merge_order_changes(state, rows)
+        version = f"{root}/v-{len(applied):06d}-{batch}"
+        merged.write.mode("overwrite").partitionBy("order_bucket").parquet(version)
+        buckets.update({b: f"{version}/order_bucket={b}" for b in touched})
         applied.add(batch)
-        manifest = tables.publish({"current_orders": merged}, meta={"applied": sorted(applied)})
-    return tables.table("current_orders")
+        tables.publish({}, meta={"applied": sorted(applied), "buckets": buckets})
+    paths = list(buckets.values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def customer_insert_ignore(t: Tables, target: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators import pricing
-from stockroom.operators.stock import distinct_stock, stock_by_offer as _stock_by_offer
+from stockroom.operators.stock import offer_totals
 from stockroom.sources.tables import Tables
 
 
@@ -30,7 +30,7 @@ def price_rank(t: Tables) -> DataFrame:
 
 def stock_by_offer(t: Tables) -> DataFrame:
     """Units of every offer over all of its bins, known or not; zero totals kept."""
-    return _stock_by_offer(distinct_stock(t["bin_stock"]))
+    return offer_totals(t["bin_stock"])
 
 
 def price_change_log(t: Tables) -> DataFrame:
@@ -41,12 +41,15 @@ def price_change_log(t: Tables) -> DataFrame:
 def stock_value_by_city(t: Tables, as_of) -> DataFrame:
     """Units and value of the stock held in each city at the prices in force on ``as_of``.
 
-    Stock is first summed per (city, offer) with a map-side partial aggregate, so the
-    join to prices carries one row per offer and city, not one per bin.
+    Stock is first summed per (city, offer), so the join to prices carries one row per
+    offer and city, not one per bin.
     """
     bins = t["storage_bin"].select(F.col("id").alias("binid"), "cityid")
+    # Clustered once on the offer: the de-duplication, the (city, offer) sum and the
+    # join to prices all reuse that clustering.
+    stock = t["bin_stock"].repartition("productid", "vendorid").dropDuplicates(["productid", "vendorid", "binid"])
     held = (
-        distinct_stock(t["bin_stock"]).join(bins, "binid")
+        stock.join(bins, "binid")
         .groupBy("cityid", "productid", "vendorid")
         .agg(F.sum(F.col("productcount").cast("bigint")).alias("units"))
     )

@@ -92,3 +92,21 @@ def test_pages_concatenate_to_the_sorted_result(shop, flags):
 def test_page_past_the_end_is_empty(shop):
     rows = catalogue.product_search_page(shop, page=5, per_page=10, city="Alpha", as_of=DAY)
     assert rows.collect() == []
+
+
+def test_global_latest_keeps_only_the_newest_price_date(shop):
+    got = tuples(catalogue.city_stock(shop, "Alpha", as_of=DAY, price_mode="global_latest"), *COLS)
+    assert got == [("Boot", "Acme", Decimal("30.00"), 4), ("Coat", "Acme", Decimal("12.00"), 12)]
+
+
+def test_all_effective_lists_past_prices_too(shop):
+    got = sorted(tuples(catalogue.product_search(shop, city="Alpha", as_of=DAY, price_mode="all_effective"), *COLS))
+    assert got == [
+        ("Boot", "Acme", Decimal("30.00"), 4), ("Coat", "Acme", Decimal("10.00"), 12),
+        ("Coat", "Acme", Decimal("12.00"), 12), ("Coat", "Bolt", Decimal("11.00"), 2),
+    ]
+
+
+def test_counting_per_link(shop):
+    got = tuples(catalogue.category_listing(shop, "Alpha", "Clothes", as_of=DAY, count_per_link=True), *COLS)
+    assert got == [("Coat", "Acme", Decimal("12.00"), 24), ("Coat", "Bolt", Decimal("11.00"), 4)]

@@ -473,3 +473,8 @@ def sql_catalogue_functions(spark: SparkSession, folder: str, city: str | None =
 def customer_contacts_derive(spark: SparkSession, folder: str) -> DataFrame:
     """Name parts, address, email and phone the loader derives from each account's full name."""
     return enrich.customer_contacts_derive(Tables(spark, folder))
+
+
+def stock_after_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per offer and bin after the recorded shipments moved them."""
+    return orders.stock_after_shipments(Tables(spark, folder))

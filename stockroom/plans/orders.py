@@ -139,6 +139,45 @@ def classify_shipments(t: Tables) -> DataFrame:
     )
 
 
+#: Shipment statuses after which the units have left their bin.
+LEFT_BIN_STATUSES = ("У курьера", "Доставлен")
+#: Shipment status after which a transfer's units are in their new bin.
+ARRIVED_STATUS = "Доставлен"
+
+
+def stock_after_shipments(t: Tables) -> DataFrame:
+    """Stock per (offer, bin) after the shipments recorded so far.
+
+    Units leave their bin once a shipment is with the courier or delivered (customer
+    deliveries and transfers alike) and arrive in the target bin when a transfer is
+    delivered; lines that are neither a delivery nor a transfer move nothing.
+    Movements are summed per (offer, bin) with a partial aggregate before they meet
+    the stock snapshot, so a busy bin or offer is reduced inside each task.
+    """
+    lines = classify_shipments(t).where(F.col("kind") != "invalid")
+    out = lines.where(F.col("status").isin(*LEFT_BIN_STATUSES)).select(
+        "productid", "vendorid", F.col("frombinid").alias("binid"),
+        F.coalesce(F.col("productcount"), F.lit(0)).cast("bigint").alias("out_units"), F.lit(0).cast("bigint").alias("in_units"),
+    )
+    arrived = lines.where((F.col("kind") == "transfer") & (F.col("status") == ARRIVED_STATUS)).select(
+        "productid", "vendorid", F.col("tobinid").alias("binid"), F.lit(0).cast("bigint").alias("out_units"),
+        F.coalesce(F.col("productcount"), F.lit(0)).cast("bigint").alias("in_units"),
+    )
+    moved = out.unionByName(arrived).groupBy("productid", "vendorid", "binid").agg(
+        F.sum("out_units").alias("shipped_out"), F.sum("in_units").alias("received")
+    )
+    snapshot = t["bin_stock"].dropDuplicates(list(ROW_KEYS["bin_stock"])).select(
+        "productid", "vendorid", "binid", F.col("productcount").cast("bigint").alias("units_before")
+    )
+    rows = snapshot.join(moved, ["productid", "vendorid", "binid"], "full")
+    before = F.coalesce(F.col("units_before"), F.lit(0))
+    shipped, received = F.coalesce(F.col("shipped_out"), F.lit(0)), F.coalesce(F.col("received"), F.lit(0))
+    return rows.select(
+        "productid", "vendorid", "binid", before.alias("units_before"), shipped.alias("shipped_out"),
+        received.alias("received"), (before - shipped + received).alias("units_after"),
+    )
+
+
 _CURRENT = """
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC,
           coalesce(list_position(['Новый','Подтвержден','Оплачен','Доставлен','Отменен'], orderstatus), 0) DESC) AS rn
@@ -211,3 +250,20 @@ SELECT shiphdrid, shipline,
        tobinid, productcount
 FROM (SELECT DISTINCT * FROM shipment_line) s
 """
+
+STOCK_AFTER_SHIPMENTS_SQL = """
+WITH l AS (SELECT * FROM (SELECT DISTINCT * FROM shipment_line) d
+           WHERE (salesorderid IS NOT NULL) <> (tobinid IS NOT NULL)),
+mv AS (SELECT productid, vendorid, frombinid AS binid, coalesce(productcount, 0) AS o, 0 AS i FROM l
+       WHERE status IN ('У курьера', 'Доставлен')
+       UNION ALL
+       SELECT productid, vendorid, tobinid, 0, coalesce(productcount, 0) FROM l
+       WHERE tobinid IS NOT NULL AND status = 'Доставлен'),
+m AS (SELECT productid, vendorid, binid, sum(o) AS shipped_out, sum(i) AS received FROM mv GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT productid, vendorid, binid, productcount FROM bin_stock)
+SELECT coalesce(s.productid, m.productid) AS productid, coalesce(s.vendorid, m.vendorid) AS vendorid,
+       coalesce(s.binid, m.binid) AS binid, CAST(coalesce(s.productcount, 0) AS BIGINT) AS units_before,
+       CAST(coalesce(m.shipped_out, 0) AS BIGINT) AS shipped_out, CAST(coalesce(m.received, 0) AS BIGINT) AS received,
+       CAST(coalesce(s.productcount, 0) - coalesce(m.shipped_out, 0) + coalesce(m.received, 0) AS BIGINT) AS units_after
+FROM s FULL JOIN m ON s.productid = m.productid AND s.vendorid = m.vendorid AND s.binid = m.binid
+"""

@@ -24,3 +24,8 @@ def test_matches_reference_sql(spark, sf001, job, sql, ordered):
     expected = duck_rows(sf001, sql)
     assert rows, "the standard call should return rows"
     assert_same_rows(rows, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd, job, sql, ordered):
+    assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql), ordered=ordered)

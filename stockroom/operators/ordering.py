@@ -38,3 +38,9 @@ def paginate(df: DataFrame, keys: list[Column], page: int | None, per_page: int
     if page and per_page and page > 0 and per_page > 0:
         return ordered.offset((page - 1) * per_page).limit(per_page)
     return ordered
+
+
+def top_one(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
+    """The first row by ``key`` (the last with ``descending``), planned as a top-1."""
+    order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
+    return df.orderBy(order).limit(1)

@@ -85,11 +85,13 @@ def price_order_lines(t: Tables, as_of) -> DataFrame:
     )
 
 
-def orders_with_totals(t: Tables, as_of) -> DataFrame:
+def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
     """Current orders with price = sum of priced lines and total = price + delivery.
 
     An order without lines has price 0.00; a line without a price makes the order's
-    price NULL.  The storefront figures are replaced.
+    price NULL.  The storefront figures are replaced.  ``total_mode='old_price'`` gives
+    the legacy total, computed from the price stored before this update (so a new
+    order's total is its delivery cost alone).
     """
     sums = priced_lines(t, as_of).groupBy("salesorderid").agg(
         F.sum("price").alias("_sum"), F.max(F.col("price").isNull().cast("int")).alias("_missing")
@@ -102,7 +104,13 @@ def orders_with_totals(t: Tables, as_of) -> DataFrame:
         .otherwise(F.col("_sum"))
         .cast("decimal(15,2)")
     )
-    total = (F.col("price") + F.coalesce(F.col("deliverycost"), F.lit(0))).cast("decimal(15,2)")
+    if total_mode not in ("full", "old_price"):
+        raise ValueError("total_mode must be 'full' or 'old_price'")
+    delivery = F.coalesce(F.col("deliverycost"), F.lit(0))
+    if total_mode == "old_price":
+        total = (F.coalesce(F.col("price"), F.lit(0)) + delivery).cast("decimal(15,2)")
+        return joined.withColumn("total", total).withColumn("price", price).drop("_sum", "_missing")
+    total = (F.col("price") + delivery).cast("decimal(15,2)")
     return joined.withColumn("price", price).withColumn("total", total).drop("_sum", "_missing")
 
 

@@ -143,3 +143,11 @@ def test_customer_contacts(spark):
     ]
     vendor = derive_vendor_contacts(spark.createDataFrame([(1, "Acme & Co")], "id long, name string")).first()
     assert tuple(vendor) == (1, "Acme & Co", "", "address of Acme & Co", "Acme_&_Co@mail.ru", "+79998887766")
+
+
+def test_top_one(spark):
+    from stockroom.operators.ordering import top_one
+
+    df = spark.createDataFrame([(3,), (None,), (9,), (1,)], "k long")
+    assert top_one(df, "k").first()[0] == 1
+    assert top_one(df, "k", descending=True).first()[0] == 9

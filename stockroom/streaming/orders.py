@@ -14,6 +14,11 @@ batch twice; restarting from the checkpoint resumes after the last committed bat
   their own day.
 * ``order_line_stream_load``: streaming de-duplication on the line key; the first
   arrival of a key is landed and later ones are dropped.
+
+Recognising a repeat however late it arrives means the de-duplication state keeps
+every key seen; on a large cluster run these jobs with the RocksDB state store
+provider (``spark.sql.streaming.stateStore.providerClass``), which keeps that state
+on local disk of the executors and in the checkpoint rather than in memory.
 """
 
 from __future__ import annotations

@@ -32,13 +32,11 @@ def test_odd_rows_match_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql))
 
 
-def _split_feed(spark, source: str, table: str, target: str, parts: int, reverse: bool = False) -> list[str]:
-    """Write the table as several files, newest changes first when ``reverse``, to arrive one by one."""
+def _split_feed(spark, source: str, table: str, target: str, parts: int) -> list[str]:
+    """Write the table as several randomly split files, to arrive one by one in any order."""
     df = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
     folders = []
-    ordered = df.orderBy("changed_at", ascending=not reverse) if "changed_at" in df.columns else df
-    pieces = ordered.randomSplit([1.0] * parts, seed=7) if not reverse else [ordered]
-    for i, piece in enumerate(pieces):
+    for i, piece in enumerate(df.randomSplit([1.0] * parts, seed=7)):
         path = os.path.join(target, f"part{i}")
         piece.coalesce(1).write.parquet(path)
         folders.append(path)

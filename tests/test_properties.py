@@ -70,3 +70,30 @@ def test_city_units_add_up_to_the_all_bin_units(spark, sf001):
     total = offer_totals(known).agg(F.sum("quantity")).first()[0]
     per_city = jobs.stock_value_by_city(spark, sf001).agg(F.sum("units")).first()[0]
     assert per_city == total
+
+
+def _insert_sequentially(rows):
+    """Apply rows in order, skipping any whose id or email key was inserted before."""
+    ids, emails, kept = set(), set(), []
+    for seq, (i, email) in enumerate(rows):
+        key = email.strip(" ").lower() if email is not None else None
+        if i in ids or (key is not None and key in emails):
+            continue
+        ids.add(i)
+        if key is not None:
+            emails.add(key)
+        kept.append(seq)
+    return kept
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.one_of(st.none(), st.sampled_from(["a", "A ", "b", " B", "c"]))),
+                min_size=1, max_size=25))
+def test_insert_ignore_equals_sequential_inserts(spark, rows):
+    from stockroom.functions.text import email_key
+    from stockroom.operators.writes import insert_ignore
+
+    df = spark.createDataFrame([(n, i, e) for n, (i, e) in enumerate(rows)], "n long, id long, email string")
+    keys = {"id": F.col("id"), "email": email_key(F.col("email"))}
+    got = sorted(r["n"] for r in insert_ignore(None, df, keys, ["n"]).collect())
+    assert got == _insert_sequentially(rows)

@@ -43,10 +43,11 @@ RANGES = (
 )
 
 #: Declared column constraints: table -> [(column, not_null, max_length, decimal precision)].
+#: A max_length given as a mapping depends on the row's attribute kind.
 COLUMN_RULES = {
     "category_tree": [("id", True, None, None), ("name", False, 50, None), ("fullname", False, 500, None)],
-    "product_attr": [("kind", True, None, None), ("code", True, None, None), ("name", True, 50, None),
-                     ("age", False, 20, None)],
+    "product_attr": [("kind", True, None, None), ("code", True, None, None),
+                     ("name", True, {"type": 20, "colour": 20, "size": 50}, None), ("age", False, 20, None)],
     "storage_bin": [("id", True, None, None), ("bin", True, 16, None), ("warehouseid", True, None, None),
                     ("warehousename", True, 500, None), ("isstore", True, None, None),
                     ("address", True, 1000, None), ("phone", True, 50, None), ("cityid", True, None, None),
@@ -185,6 +186,11 @@ def check_columns(t: Tables, rules_by_table: dict | None = None) -> DataFrame:
             if not_null:
                 broken.append(F.when(F.col(col).isNull(), F.struct(
                     F.lit("not_null").alias("rule"), F.lit(col).alias("column"), F.lit(None).cast("string").alias("value"))))
+            if isinstance(max_len, dict):
+                limit = F.lit(None).cast("int")
+                for kind, n in max_len.items():
+                    limit = F.when(F.col("kind") == kind, F.lit(n)).otherwise(limit)
+                max_len = limit
             if max_len is not None:
                 broken.append(F.when(F.length(col) > max_len, F.struct(
                     F.lit("max_length").alias("rule"), F.lit(col).alias("column"), F.col(col).cast("string").alias("value"))))

@@ -167,3 +167,15 @@ def test_audit_refuses_dirty_data(spark, sf0001):
     summary = jobs.quality_audit(spark, sf0001).collect()
     assert summary and not summary[0]["published"]
     assert sum(r["violations"] for r in summary) > 0
+
+
+def test_attribute_name_length_depends_on_kind(spark):
+    # Made-up attribute rows: a 30-character type name breaks its limit, a size name does not.
+    attrs = spark.createDataFrame(
+        [("type", 1, "x" * 30, None, None), ("size", 1, "y" * 30, None, None)],
+        "kind string, code long, name string, age string, category_ids array<long>",
+    )
+    t = Tables(spark, frames={"product_attr": attrs})
+    got = [(r["key"], r["rule"]) for r in
+           quality.check_columns(t, {"product_attr": quality.COLUMN_RULES["product_attr"]}).collect()]
+    assert got == [("type|1", "max_length")]

@@ -82,3 +82,18 @@ def test_daily_counts_ignore_repeats_arriving_later(spark, sf001, scratch):
     shutil.copy(os.path.join(arrivals, "shop_order-1.parquet"), os.path.join(arrivals, "shop_order-5.parquet"))
     rows = streams.order_status_daily_stream(spark, arrivals, root).collect()
     assert_same_rows(rows, duck_rows(sf001, streams.ORDER_STATUS_DAILY_STREAM_SQL))
+
+
+def test_late_older_changes_never_replace_newer_state(spark, sf001, scratch):
+    feed = spark.read.parquet(os.path.join(sf001, "shop_order.parquet"))
+    cut = feed.selectExpr("percentile_approx(changed_at, 0.5)").first()[0]
+    arrivals = os.path.join(scratch, "arrivals")
+    os.makedirs(arrivals)
+    # The newer half arrives in the first file, the older half afterwards.
+    for i, part in enumerate((feed.where(feed.changed_at >= cut), feed.where(feed.changed_at < cut))):
+        folder = os.path.join(scratch, f"part{i}")
+        part.coalesce(1).write.parquet(folder)
+        name = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(folder, name), os.path.join(arrivals, f"shop_order-{i}.parquet"))
+    rows = streams.order_current_stream(spark, arrivals, os.path.join(scratch, "state"), max_files_per_trigger=1)
+    assert_same_rows(rows.collect(), duck_rows(sf001, streams.ORDER_CURRENT_STREAM_SQL))

@@ -225,3 +225,15 @@ SELECT id, fullname,
        substr('+7495' || CAST(id AS VARCHAR) || '123456', 1, 12) AS phone
 FROM customer_account
 """
+
+PRODUCT_SEARCH_TEXT_SQL = """
+WITH j AS (SELECT id, name, description,
+                  CASE WHEN json_valid(specifications) AND json_type(specifications) = 'OBJECT'
+                       THEN CAST(specifications AS JSON) END AS s
+           FROM product)
+SELECT id, concat_ws(' ', name, description,
+                     CASE WHEN json_type(s, '$.style') = 'VARCHAR' THEN json_extract_string(s, '$.style') END,
+                     CASE WHEN json_type(s, '$.material') = 'VARCHAR' THEN json_extract_string(s, '$.material') END)
+       AS search_text
+FROM j
+"""

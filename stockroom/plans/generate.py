@@ -186,3 +186,13 @@ def generate_orders(t: Tables, n: int, seed: int) -> tuple[DataFrame, DataFrame]
         cost.alias("deliverycost"), price.alias("price"), (price + cost).cast("decimal(15,2)").alias("total"),
     )
     return headers, lines
+
+
+GENERATE_SITES_BINS_SQL = """
+WITH cities AS (SELECT DISTINCT cityid FROM storage_bin),
+sites AS (SELECT cityid, (cityid - 1) * 3 + k AS warehouseid, k <= 2 AS isstore
+          FROM cities, range(1, 4) t(k))
+SELECT cityid, warehouseid, isstore, (warehouseid - 1) * 100 + b AS binid,
+       'A' || CAST(warehouseid AS VARCHAR) || 'B' || CAST(b AS VARCHAR) AS bin
+FROM sites, range(1, 101) u(b)
+"""

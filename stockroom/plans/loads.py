@@ -10,6 +10,7 @@ same run, which also cuts the lineage between steps.
 from __future__ import annotations
 
 import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,8 +194,10 @@ def upsert_order_changes(spark: SparkSession, feed: DataFrame, root: str,
             "order_bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
         ) if held else None
         merged = merge_order_changes(state, rows)
-        version = f"{root}/v-{len(applied):06d}-{batch}"
-        merged.write.mode("overwrite").partitionBy("order_bucket").parquet(version)
+        # A fresh folder per attempt: a retried batch never overwrites anything, and a
+        # folder left by a failed attempt is never named by a manifest.
+        version = f"{root}/v-{len(applied):06d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").partitionBy("order_bucket").parquet(version)
         buckets.update({b: f"{version}/order_bucket={b}" for b in touched})
         applied.add(batch)
         tables.publish({}, meta={"applied": sorted(applied), "buckets": buckets})

@@ -30,7 +30,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     known, rest = parser.parse_known_args(argv)
     params = {rest[i].lstrip("-").replace("-", "_"): _value(rest[i + 1]) for i in range(0, len(rest) - 1, 2)}
-    spark = SparkSession.builder.appName(f"stockroom-{known.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"stockroom-{known.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = getattr(jobs, known.job)(spark, known.folder, **params)
     if known.out:
         result.write.mode("errorifexists").parquet(known.out)

@@ -478,3 +478,8 @@ def customer_contacts_derive(spark: SparkSession, folder: str) -> DataFrame:
 def stock_after_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Units per offer and bin after the recorded shipments moved them."""
     return orders.stock_after_shipments(Tables(spark, folder))
+
+
+def price_list_changes(spark: SparkSession, folder: str, from_day="2023-01-01", to_day=CATALOGUE_DAY) -> DataFrame:
+    """Offers whose price in force changed between two days, with both prices."""
+    return prices.price_list_changes(Tables(spark, folder), from_day, to_day)

@@ -69,6 +69,45 @@ def stock_value_by_city(t: Tables, as_of) -> DataFrame:
     )
 
 
+def price_list_changes(t: Tables, from_day, to_day) -> DataFrame:
+    """Offers whose price in force on ``to_day`` differs from the one on ``from_day``.
+
+    Both days use the lowest price on the newest date in force.  An offer priced on
+    only one of the days appears with NULL on the other side.  Both lookups are
+    clustered on the offer key, so the comparison join adds no shuffle.
+    """
+    def on(day, name):
+        return pricing.prices_in_force(t["offer_price"], day, ties="lowest").select(
+            "productid", "vendorid", F.col("price").alias(name)
+        )
+
+    both = on(from_day, "old_price").join(on(to_day, "new_price"), ["productid", "vendorid"], "full")
+    changed = both.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+    pct = F.when(
+        F.col("old_price").isNotNull() & (F.col("old_price") != 0) & F.col("new_price").isNotNull(),
+        (F.col("new_price") - F.col("old_price")).cast("double") / F.col("old_price").cast("double") * F.lit(100.0),
+    )
+    return changed.select("productid", "vendorid", "old_price", "new_price", pct.alias("change_pct"))
+
+
+PRICE_LIST_CHANGES_SQL = """
+WITH p1 AS (SELECT o.productid, o.vendorid, min(o.unitcost) AS price FROM offer_price o
+            JOIN (SELECT productid, vendorid, max(fromdate) AS d FROM offer_price WHERE fromdate <= DATE '2023-01-01'
+                  GROUP BY 1, 2) n ON o.productid = n.productid AND o.vendorid = n.vendorid AND o.fromdate = n.d
+            GROUP BY 1, 2),
+p2 AS (SELECT o.productid, o.vendorid, min(o.unitcost) AS price FROM offer_price o
+       JOIN (SELECT productid, vendorid, max(fromdate) AS d FROM offer_price WHERE fromdate <= DATE '2023-06-30'
+             GROUP BY 1, 2) n ON o.productid = n.productid AND o.vendorid = n.vendorid AND o.fromdate = n.d
+       GROUP BY 1, 2)
+SELECT coalesce(p1.productid, p2.productid) AS productid, coalesce(p1.vendorid, p2.vendorid) AS vendorid,
+       p1.price AS old_price, p2.price AS new_price,
+       CASE WHEN p1.price IS NOT NULL AND p1.price <> 0 AND p2.price IS NOT NULL
+            THEN (CAST(p2.price AS DOUBLE) - CAST(p1.price AS DOUBLE)) / CAST(p1.price AS DOUBLE) * 100 END AS change_pct
+FROM p1 FULL JOIN p2 ON p1.productid = p2.productid AND p1.vendorid = p2.vendorid
+WHERE p1.price IS DISTINCT FROM p2.price
+"""
+
+
 PRICE_AS_OF_SQL = """
 WITH op AS (SELECT DISTINCT productid, vendorid, unitcost, fromdate FROM offer_price
             WHERE fromdate <= DATE '2023-06-30'),

@@ -483,3 +483,8 @@ def stock_after_shipments(spark: SparkSession, folder: str) -> DataFrame:
 def price_list_changes(spark: SparkSession, folder: str, from_day="2023-01-01", to_day=CATALOGUE_DAY) -> DataFrame:
     """Offers whose price in force changed between two days, with both prices."""
     return prices.price_list_changes(Tables(spark, folder), from_day, to_day)
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month: orders reaching each lifecycle status and mean hours to delivery."""
+    return analytics.order_status_funnel(Tables(spark, folder))

@@ -102,7 +102,8 @@ def _held_per_link(t: Tables, stock: DataFrame, category: str) -> DataFrame:
     """Units per offer counting each stock row once per product link inside the subtree,
     the legacy answer (a product linked twice counts twice)."""
     links = t["product"].select(F.col("id").alias("productid"), F.explode("category_ids").alias("id"))
-    inside = links.join(small_result(subtree_ids(t.spark, t["category_tree"], category)), "id", "left_semi")
+    inside = links.join(small_result(subtree_ids(t.spark, t["category_tree"], category)), "id", "left_semi") \
+        .distinct()
     distinct = stock.repartition("productid", "vendorid").dropDuplicates(["productid", "vendorid", "binid"])
     return stock_by_offer(distinct.join(inside.select("productid"), "productid"))
 

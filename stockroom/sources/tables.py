@@ -49,12 +49,17 @@ class Tables:
         return Tables(self.spark, self.folder, frames)
 
 
-def _raw_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def _raw_csv(spark: SparkSession, path: str, names: list[str], null_value: str | None = None,
+             multiline: bool = False) -> DataFrame:
     raw_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return (
+    reader = (
         spark.read.option("header", True).option("mode", "FAILFAST").option("encoding", "UTF-8")
-        .schema(raw_schema).csv(path)
+        .option("multiLine", multiline)
     )
+    if null_value is not None:
+        # With an explicit NULL marker, a quoted empty field stays an empty string.
+        reader = reader.option("nullValue", null_value)
+    return reader.schema(raw_schema).csv(path)
 
 
 def _typed(raw: DataFrame, table: str, names: list[str]) -> DataFrame:
@@ -70,17 +75,20 @@ def _typed(raw: DataFrame, table: str, names: list[str]) -> DataFrame:
     return raw.select(*out)
 
 
-def load_csv(spark: SparkSession, path: str, table: str, columns: list[str] | None = None) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, columns: list[str] | None = None,
+             null_value: str | None = None, multiline: bool = False) -> DataFrame:
     """Load a headed CSV file into a table's typed columns by position.
 
     The file is read as text (so a padded integer such as ``'65 '`` is not silently
     turned into NULL) and each column is then cast to its declared type; text keeps
     its padding.  ``columns`` names the file's columns in file order when they differ
     from the table's order or cover only some of them; absent columns are NULL.
-    Malformed lines fail the load instead of being dropped.
+    Malformed lines fail the load instead of being dropped.  ``null_value`` names the
+    text that stands for NULL (then ``""`` is an empty string); ``multiline`` allows
+    quoted values with line breaks, at the cost of reading each file in one task.
     """
     names = columns or [f.name for f in SCHEMAS[table].fields]
-    return _typed(_raw_csv(spark, path, names), table, names)
+    return _typed(_raw_csv(spark, path, names, null_value, multiline), table, names)
 
 
 def load_csv_numbered(spark: SparkSession, path: str, table: str, columns: list[str],

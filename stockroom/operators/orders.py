@@ -48,29 +48,28 @@ def current_orders(shop_order: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(order_line: DataFrame, by_order: bool = False) -> DataFrame:
+def distinct_lines(order_line: DataFrame) -> DataFrame:
     """Order lines with repeats removed (rows with one (salesorderid, orderline) are copies).
 
-    With ``by_order`` the lines are first clustered on the order id alone.  That
-    clustering satisfies both the de-duplication and a following join to the orders
-    on that id, so the largest table is shuffled once instead of twice.
+    The aggregate de-duplicates inside each task before its shuffle, so a group of
+    copies, however large, is collapsed where it is read.
     """
-    lines = order_line.repartition("salesorderid") if by_order else order_line
-    return lines.dropDuplicates(list(ROW_KEYS["order_line"]))
+    return order_line.dropDuplicates(list(ROW_KEYS["order_line"]))
 
 
 def lines_with_current_order(order_line: DataFrame, shop_order: DataFrame,
                              order_cols: tuple[str, ...] = ("orderstatus",)) -> DataFrame:
     """Distinct lines joined to their order's current row; lines of unknown orders drop.
 
-    Both sides are clustered on the order id, so the join adds no shuffle beyond
-    the de-duplication of the lines and the current-state window of the orders.
+    The lines are de-duplicated with a map-side partial aggregate and then joined on
+    the order id to the current-state window of the orders (one row per order, so an
+    order with very many lines is a skewed partition that adaptive execution splits).
     """
     cols = list(dict.fromkeys(("id", "changed_at", "orderstatus", *order_cols)))
     current = current_orders(shop_order.select(*cols)).select(
         F.col("id").alias("salesorderid"), *order_cols
     )
-    return distinct_lines(order_line, by_order=True).join(current, "salesorderid")
+    return distinct_lines(order_line).join(current, "salesorderid")
 
 
 def sold_lines(order_line: DataFrame, shop_order: DataFrame,

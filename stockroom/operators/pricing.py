@@ -2,8 +2,8 @@
 
 An offer is a (productid, vendorid) pair.  A price row applies from its fromdate
 onward, so the price in force on a day D is the one with the greatest
-fromdate <= D.  All lookups here partition by the offer key only, so they share one
-shuffle with a stock aggregate or any other plan keyed by offer.
+fromdate <= D.  Every lookup here returns rows clustered on the offer key, so
+joining them to stock totals or anything else keyed by offer adds no shuffle.
 """
 
 from __future__ import annotations
@@ -32,10 +32,13 @@ def prices_in_force(offer_price: DataFrame, as_of: str | dt.date | None = None,
     unitcost on that date gives its own row; with ``ties='lowest'`` the lowest one is
     kept.  Offers with no price in force give no row.
 
-    The rank filter is planned as a window group limit, which already keeps only the
-    newest rows per offer inside each task before the shuffle.
+    Repeated price rows are collapsed first by a partial aggregate inside each task
+    (copies of the newest row would all survive a rank filter), so the window over
+    each offer sees one row per distinct (date, price); its rank filter is planned as
+    a window group limit that keeps only the newest rows per task before its shuffle.
     """
-    in_force = offer_price.where(F.col("fromdate") <= as_of_date(as_of))
+    in_force = offer_price.where(F.col("fromdate") <= as_of_date(as_of)) \
+        .select(*OFFER, "unitcost", "fromdate").dropDuplicates()
     newest = Window.partitionBy(*OFFER).orderBy(F.col("fromdate").desc())
     top = in_force.withColumn("_rnk", F.rank().over(newest)).where(F.col("_rnk") == 1)
     if ties == "lowest":
@@ -45,9 +48,7 @@ def prices_in_force(offer_price: DataFrame, as_of: str | dt.date | None = None,
         )
     if ties != "all":
         raise ValueError(f"unknown ties mode {ties!r}")
-    return top.select(*OFFER, F.col("unitcost").alias("price"), "fromdate").dropDuplicates(
-        [*OFFER, "price"]
-    )
+    return top.select(*OFFER, F.col("unitcost").alias("price"), "fromdate")
 
 
 def prices_on_dates(offer_price: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
@@ -58,7 +59,8 @@ def prices_on_dates(offer_price: DataFrame, days: DataFrame, day_col: str = "day
     productid, vendorid, day, price.  Requests with no price in force get NULL.
     """
     req = days.select(*OFFER, day_col).distinct()
-    cand = req.join(offer_price.select(*OFFER, "fromdate", "unitcost"), list(OFFER)).where(
+    prices = offer_price.select(*OFFER, "fromdate", "unitcost").dropDuplicates()
+    cand = req.join(prices, list(OFFER)).where(
         F.col("fromdate") <= F.col(day_col)
     )
     newest = Window.partitionBy(*OFFER, day_col).orderBy(F.col("fromdate").desc())
@@ -73,8 +75,7 @@ def rank_prices(offer_price: DataFrame) -> DataFrame:
     """Each distinct price row with its rank among the offer's rows, newest first.
 
     Rows of one offer on the same date share a rank and ranks can skip (SQL RANK).
-    The distinct step and the window are both clustered on the offer key, so the
-    plan has one shuffle.
+    Repeats are collapsed inside each task before the window's shuffle on the offer.
     """
     distinct = offer_price.dropDuplicates()
     newest = Window.partitionBy(*OFFER).orderBy(F.col("fromdate").desc())

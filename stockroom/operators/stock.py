@@ -20,14 +20,13 @@ def distinct_stock(bin_stock: DataFrame) -> DataFrame:
 def offer_totals(stock: DataFrame) -> DataFrame:
     """Units per offer of raw (possibly repeated) stock rows; zero totals kept.
 
-    The rows are clustered once on the offer key.  That clustering serves the
-    de-duplication, the per-offer sum and any later join keyed by offer (such as
-    the price in force), so the stock table is shuffled once.  An offer has at most
-    one row per bin and the bin table has a fixed size, so no offer can overload a
-    task.
+    Repeats are removed by an aggregate that first de-duplicates inside each task,
+    so even a group of copies holding a large share of all rows is collapsed before
+    it is shuffled; the per-offer sum is then again partial before its shuffle.  The
+    result is clustered on the offer key, which a following join to the price in
+    force (also clustered on the offer) reuses.
     """
-    clustered = stock.repartition("productid", "vendorid").dropDuplicates(list(ROW_KEYS["bin_stock"]))
-    return stock_by_offer(clustered)
+    return stock_by_offer(distinct_stock(stock))
 
 
 def city_bins(storage_bin: DataFrame, city: str | None = None, city_id: int | None = None,

@@ -19,7 +19,7 @@ from stockroom.operators.hierarchy import products_in_subtree, subtree_ids
 from stockroom.operators.joins import label_offers, small_result
 from stockroom.operators.ordering import flag_sort_keys, paginate
 from stockroom.operators.pricing import OFFER, as_of_date, prices_in_force
-from stockroom.operators.stock import city_bins, offer_totals, stock_by_offer, stock_in_bins
+from stockroom.operators.stock import city_bins, distinct_stock, offer_totals, stock_by_offer, stock_in_bins
 from stockroom.sources.tables import Tables
 
 LISTING_COLUMNS = ("productid", "product", "vendorid", "vendor", "price", "quantity")
@@ -104,8 +104,7 @@ def _held_per_link(t: Tables, stock: DataFrame, category: str) -> DataFrame:
     links = t["product"].select(F.col("id").alias("productid"), F.explode("category_ids").alias("id"))
     inside = links.join(small_result(subtree_ids(t.spark, t["category_tree"], category)), "id", "left_semi") \
         .distinct()
-    distinct = stock.repartition("productid", "vendorid").dropDuplicates(["productid", "vendorid", "binid"])
-    return stock_by_offer(distinct.join(inside.select("productid"), "productid"))
+    return stock_by_offer(distinct_stock(stock).join(inside.select("productid"), "productid"))
 
 
 def _category_rows(t: Tables, city: str, category: str, as_of: Day, count_per_link: bool = False,

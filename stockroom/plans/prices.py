@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators import pricing
-from stockroom.operators.stock import offer_totals
+from stockroom.operators.stock import distinct_stock, offer_totals
 from stockroom.sources.tables import Tables
 
 
@@ -45,9 +45,9 @@ def stock_value_by_city(t: Tables, as_of) -> DataFrame:
     offer and city, not one per bin.
     """
     bins = t["storage_bin"].select(F.col("id").alias("binid"), "cityid")
-    # Clustered once on the offer: the de-duplication, the (city, offer) sum and the
-    # join to prices all reuse that clustering.
-    stock = t["bin_stock"].repartition("productid", "vendorid").dropDuplicates(["productid", "vendorid", "binid"])
+    # Repeats are collapsed inside each task before any shuffle; the (city, offer)
+    # sum is partial too, and its result is joined to prices on the offer key.
+    stock = distinct_stock(t["bin_stock"])
     held = (
         stock.join(bins, "binid")
         .groupBy("cityid", "productid", "vendorid")

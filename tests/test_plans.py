@@ -46,11 +46,22 @@ def test_newest_price_keeps_only_top_rows_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_order_lines_shuffle_once_for_dedup_and_join(spark, sf0001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(jobs.vendor_sales_summary(spark, sf0001))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(salesorderid")]
-    assert len(exchanges) == 1
+def _exchange_inputs(plan: str, key_prefix: str) -> list[str]:
+    """Input lines of the exchanges whose partitioning starts with ``key_prefix``."""
+    blocks = plan.split("\n\n")
+    return [
+        line for block in blocks if "Exchange" in block.splitlines()[0]
+        and any(a.startswith("Arguments: " + key_prefix) for a in block.splitlines())
+        for line in block.splitlines() if line.startswith("Input")
+    ]
+
+
+@pytest.mark.parametrize("name,key", [
+    ("vendor_sales_summary", "hashpartitioning(salesorderid#"),
+    ("city_stock", "hashpartitioning(productid#"),
+])
+def test_repeated_rows_collapse_before_their_shuffle(spark, sf0001, name, key):
+    """A group of copies is reduced inside each task: the exchange on the
+    de-duplication key carries partial-aggregate buffers, not raw rows."""
+    inputs = _exchange_inputs(_plan(getattr(jobs, name)(spark, sf0001)), key)
+    assert inputs and any("valueSet" in line for line in inputs)

@@ -179,3 +179,12 @@ def test_attribute_name_length_depends_on_kind(spark):
     got = [(r["key"], r["rule"]) for r in
            quality.check_columns(t, {"product_attr": quality.COLUMN_RULES["product_attr"]}).collect()]
     assert got == [("type|1", "max_length")]
+
+
+def test_buyer_sketch_stays_within_its_error_bounds(spark, sf001):
+    exact = {r["productid"]: r["buyers"] for r in jobs.approx_buyers_per_product(spark, sf001).collect()}
+    sketch = {r["productid"]: r["buyers"] for r in jobs.approx_buyers_per_product(spark, sf001, rsd=0.01).collect()}
+    assert set(sketch) == set(exact)
+    errors = [abs(sketch[p] - n) / n for p, n in exact.items() if n]
+    assert max(errors) <= 0.20
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

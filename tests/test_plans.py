@@ -65,3 +65,16 @@ def test_repeated_rows_collapse_before_their_shuffle(spark, sf0001, name, key):
     de-duplication key carries partial-aggregate buffers, not raw rows."""
     inputs = _exchange_inputs(_plan(getattr(jobs, name)(spark, sf0001)), key)
     assert inputs and any("valueSet" in line for line in inputs)
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_step_gathers_all_rows_into_one_partition(spark, sf0001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for block in plan.split("\n\n"):
+        lines = block.splitlines()
+        if lines and "Exchange" in lines[0]:
+            assert not any("SinglePartition" in line for line in lines), f"{name}: {lines[0]}"

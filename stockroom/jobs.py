@@ -44,17 +44,20 @@ def _city(t: Tables, city: str | None, city_id: int) -> str | None:
 
 def city_stock(spark: SparkSession, folder: str, city: str | None = None, city_id: int = 1,
                product_id: int = 0, as_of=CATALOGUE_DAY, price_mode: str = "latest") -> DataFrame:
+    """Offers stocked in a city (default: the city of id 1) with units and price in force."""
     t = Tables(spark, folder)
     return catalogue.city_stock(t, _city(t, city, city_id), product_id, as_of, price_mode)
 
 
 def category_subtree(spark: SparkSession, folder: str, name: str = "Обувь") -> DataFrame:
+    """A category name's nodes and all their descendants."""
     return catalogue.category_subtree(Tables(spark, folder), name)
 
 
 def category_listing(spark: SparkSession, folder: str, city: str | None = None, city_id: int = 1,
                      category: str = GIRLS_CLOTHES, as_of=CATALOGUE_DAY, count_per_link: bool = False,
                      price_mode: str = "latest") -> DataFrame:
+    """Offers of a category subtree stocked in a city, with units and price in force."""
     t = Tables(spark, folder)
     return catalogue.category_listing(t, _city(t, city, city_id), category, as_of, count_per_link, price_mode)
 
@@ -62,6 +65,7 @@ def category_listing(spark: SparkSession, folder: str, city: str | None = None,
 def product_search(spark: SparkSession, folder: str, category: str | None = GIRLS_CLOTHES,
                    colour: str | None = BLUE, max_price=1000, as_of=CATALOGUE_DAY,
                    **filters) -> DataFrame:
+    """Faceted search; defaults search girls' clothing in blue up to 1000."""
     return catalogue.product_search(
         Tables(spark, folder), category=category, colour=colour, max_price=max_price,
         as_of=as_of, **filters,
@@ -71,6 +75,7 @@ def product_search(spark: SparkSession, folder: str, category: str | None = GIRL
 def product_search_page(spark: SparkSession, folder: str, by_name=None, by_price=True,
                         by_vendor=None, page: int = 2, per_page: int = 20,
                         as_of=CATALOGUE_DAY, **filters) -> DataFrame:
+    """One page of the faceted search sorted by the chosen flags (default: by price, page 2 of 20)."""
     return catalogue.product_search_page(
         Tables(spark, folder), by_name=by_name, by_price=by_price, by_vendor=by_vendor,
         page=page, per_page=per_page, as_of=as_of, **filters,
@@ -80,6 +85,7 @@ def product_search_page(spark: SparkSession, folder: str, by_name=None, by_price
 def listing_below_price_with_size(spark: SparkSession, folder: str, city: str | None = None,
                                   city_id: int = 1, category: str = GIRLS_CLOTHES,
                                   as_of=CATALOGUE_DAY, below=1000) -> DataFrame:
+    """Category listing rows below a price, with each product's size and age."""
     t = Tables(spark, folder)
     return catalogue.listing_below_price_with_size(t, _city(t, city, city_id), category, as_of, below)
 
@@ -87,22 +93,27 @@ def listing_below_price_with_size(spark: SparkSession, folder: str, city: str |
 # ---------------------------------------------------------------- prices and stock
 
 def price_as_of(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY) -> DataFrame:
+    """Every offer's price in force on a day."""
     return prices.price_as_of(Tables(spark, folder), as_of)
 
 
 def price_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer's price history ranked newest first."""
     return prices.price_rank(Tables(spark, folder))
 
 
 def stock_by_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every offer over all bins."""
     return prices.stock_by_offer(Tables(spark, folder))
 
 
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer's daily prices with the change against the previous one."""
     return prices.price_change_log(Tables(spark, folder))
 
 
 def stock_value_by_city(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY) -> DataFrame:
+    """Units and value of stock per city at the prices in force."""
     return prices.stock_value_by_city(Tables(spark, folder), as_of)
 
 
@@ -131,12 +142,14 @@ def products_by_age_size(spark: SparkSession, folder: str, category_id: int | No
 
 def product_availability(spark: SparkSession, folder: str, city_id: int = 1, vendor_id: int = 7,
                          product_name: str | None = None) -> DataFrame:
+    """Bins in a city holding a vendor's product of an exact name (default: product 1's name, vendor 7)."""
     t = Tables(spark, folder)
     name = product_name if product_name is not None else _product(t, 1)["name"]
     return reports.product_availability(t, city_id, vendor_id, name)
 
 
 def warehouse_addresses(spark: SparkSession, folder: str, city_id: int = 1, name: str | None = None) -> DataFrame:
+    """Addresses of a city's sites carrying a site name (default: site 1's name)."""
     t = Tables(spark, folder)
     if name is None:
         name = (
@@ -148,6 +161,7 @@ def warehouse_addresses(spark: SparkSession, folder: str, city_id: int = 1, name
 
 def stores_with_product(spark: SparkSession, folder: str, city_id: int = 1,
                         product_name: str | None = None) -> DataFrame:
+    """Stores in a city with units of a product of an exact name."""
     t = Tables(spark, folder)
     name = product_name if product_name is not None else _product(t, 1)["name"]
     return reports.stores_with_product(t, city_id, name)
@@ -155,27 +169,33 @@ def stores_with_product(spark: SparkSession, folder: str, city_id: int = 1,
 
 def product_bins(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1,
                  product_id: int = 1) -> DataFrame:
+    """Bins of one site that hold a product."""
     return reports.product_bins(Tables(spark, folder), city_id, warehouse_id, product_id)
 
 
 def product_vendors(spark: SparkSession, folder: str, product_id: int = 1) -> DataFrame:
+    """Vendors with a price row for a product."""
     return reports.product_vendors(Tables(spark, folder), product_id)
 
 
 def vendor_products(spark: SparkSession, folder: str, vendor_id: int = 7) -> DataFrame:
+    """Products with a price row from a vendor."""
     return reports.vendor_products(Tables(spark, folder), vendor_id)
 
 
 def store_assortment(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1,
                      as_of=CATALOGUE_DAY) -> DataFrame:
+    """A site's price list on a day."""
     return reports.store_assortment(Tables(spark, folder), city_id, warehouse_id, as_of)
 
 
 def vendor_stock_report(spark: SparkSession, folder: str, vendor_id: int = 7) -> DataFrame:
+    """One vendor's stock in every city, site and bin."""
     return reports.vendor_stock_report(Tables(spark, folder), vendor_id)
 
 
 def store_stock_report(spark: SparkSession, folder: str, city_id: int = 1, warehouse_id: int = 1) -> DataFrame:
+    """All stock at one site, bin by bin."""
     return reports.store_stock_report(Tables(spark, folder), city_id, warehouse_id)
 
 
@@ -188,88 +208,108 @@ def order_details(spark: SparkSession, folder: str, order_id: int | None = None)
 
 
 def customer_orders(spark: SparkSession, folder: str, customer_id: int = 1) -> DataFrame:
+    """Orders whose current version belongs to a customer."""
     return reports.customer_orders(Tables(spark, folder), customer_id)
 
 
 # ---------------------------------------------------------------- enrichment and text
 
 def product_name_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Display names and product codes built from attributes and ids."""
     return enrich.product_name_build(Tables(spark, folder))
 
 
 def category_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Full path name and depth of every category reachable from a root."""
     return enrich.category_paths(Tables(spark, folder))
 
 
 def product_search_text(spark: SparkSession, folder: str) -> DataFrame:
+    """One searchable text per product."""
     return enrich.product_search_text(Tables(spark, folder))
 
 
 def customer_name_split(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last name fields split from each full name."""
     return enrich.customer_name_split(Tables(spark, folder))
 
 
 def product_spec_filter(spark: SparkSession, folder: str, wanted: dict | None = None) -> DataFrame:
+    """Products whose specifications hold the wanted key values."""
     return text_search.product_spec_filter(Tables(spark, folder), wanted or {"packageheight": 15})
 
 
 def product_spec_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Specifications as typed columns."""
     return text_search.product_spec_columns(Tables(spark, folder))
 
 
 def product_term_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverted index of description terms with positions."""
     return text_search.product_term_index(Tables(spark, folder))
 
 
 def product_text_search(spark: SparkSession, folder: str, query: str = "Тёплый КАПЮШОНОМ") -> DataFrame:
+    """Products whose description contains every query term."""
     return text_search.product_text_search(Tables(spark, folder), query)
 
 
 # ---------------------------------------------------------------- analytics
 
 def category_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """All ancestor-descendant pairs of the category tree."""
     return analytics.category_closure(Tables(spark, folder))
 
 
 def category_stock_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and units in stock per category subtree."""
     return analytics.category_stock_rollup(Tables(spark, folder))
 
 
 def category_sales_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and lines sold per category subtree and month."""
     return analytics.category_sales_month(Tables(spark, folder))
 
 
 def vendor_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and gross value sold per vendor."""
     return analytics.vendor_sales_summary(Tables(spark, folder))
 
 
 def top_products_by_city_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k products shipped most per city and month."""
     return analytics.top_products_by_city_month(Tables(spark, folder), k)
 
 
 def shipment_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Units ordered against units delivered per sold order."""
     return analytics.shipment_fulfilment(Tables(spark, folder))
 
 
 def duplicate_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts sharing an email key."""
     return analytics.duplicate_customer_emails(Tables(spark, folder))
 
 
 def approx_buyers_per_product(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+    """Distinct buyers per product (exact, or a sketch with ``rsd``)."""
     return analytics.approx_buyers_per_product(Tables(spark, folder), rsd)
 
 
 def line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of sold line value per month."""
     return analytics.line_value_quantiles(Tables(spark, folder))
 
 
 # ---------------------------------------------------------------- orders
 
 def resolve_line_costs(spark: SparkSession, folder: str, as_of=ORDERS_DAY) -> DataFrame:
+    """Each line's unit cost to charge and its source."""
     return orders.resolve_line_costs(Tables(spark, folder), as_of)
 
 
 def price_order_lines(spark: SparkSession, folder: str, as_of=ORDERS_DAY) -> DataFrame:
+    """Each line's discount and price."""
     return orders.price_order_lines(Tables(spark, folder), as_of)
 
 
@@ -301,14 +341,17 @@ def shipment_classify(spark: SparkSession, folder: str, out: str | None = None)
 # ---------------------------------------------------------------- loads and storage
 
 def master_data_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load, validate and write the fixed master tables; report counts."""
     return loads.master_data_load(Tables(spark, folder), out or run_folder(spark, "master_data_load"))
 
 
 def catalogue_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load products, prices and stock with quarantine; report counts."""
     return loads.catalogue_load(Tables(spark, folder), out or run_folder(spark, "catalogue_load"))
 
 
 def order_line_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load order lines with quarantine; return the written lines."""
     return loads.order_line_load(Tables(spark, folder), out or run_folder(spark, "order_line_load"))
 
 
@@ -319,26 +362,32 @@ def order_changes_upsert(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def customer_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts inserted in arrival order, skipping clashes on id or email."""
     return loads.customer_insert_ignore(Tables(spark, folder))
 
 
 def customer_number_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free numbers in order of registration."""
     return loads.customer_number_assign(Tables(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every table."""
     return loads.table_row_counts(Tables(spark, folder))
 
 
 def bin_id_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest bin id per site and overall."""
     return loads.bin_id_bounds(Tables(spark, folder))
 
 
 def snapshot_export_restore(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export every table with a manifest, restore and verify."""
     return loads.snapshot_export_restore(Tables(spark, folder), out or run_folder(spark, "snapshot"))
 
 
 def table_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the product table under its schema and read it back."""
     return loads.table_roundtrip(Tables(spark, folder), out or run_folder(spark, "table_roundtrip"))
 
 
@@ -365,26 +414,32 @@ def assign_categories(spark: SparkSession, folder: str, out: str | None = None)
 # ---------------------------------------------------------------- data quality
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values carried by more than one row."""
     return quality.check_unique(Tables(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """References pointing to no row."""
     return quality.check_foreign_keys(Tables(spark, folder))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounts and quantities outside their ranges."""
     return quality.check_ranges(Tables(spark, folder))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL, length and precision violations."""
     return quality.check_columns(Tables(spark, folder))
 
 
 def check_enums(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels outside their lists."""
     return quality.check_enums(Tables(spark, folder))
 
 
 def check_type_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Category links not allowed for the product's type."""
     return quality.check_type_categories(Tables(spark, folder))
 
 
@@ -415,6 +470,7 @@ def generate_sites_bins(spark: SparkSession, folder: str, out: str | None = None
 
 
 def generate_stock(spark: SparkSession, folder: str, seed: int = 1, out: str | None = None) -> DataFrame:
+    """Write one seeded random offer per bin; return the stock."""
     out = out or run_folder(spark, "generate_stock")
     return write_table(generate.generate_stock(Tables(spark, folder), seed), f"{out}/bin_stock")
 
@@ -452,14 +508,17 @@ def generate_orders(spark: SparkSession, folder: str, n: int | None = None, seed
 # ---------------------------------------------------------------- streams
 
 def order_current_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current state per order from the change feed read as a stream."""
     return stream_orders.order_current_stream(spark, folder, out or run_folder(spark, "order_current_stream"))
 
 
 def order_status_daily_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct status changes and orders per day and status, from a stream."""
     return stream_orders.order_status_daily_stream(spark, folder, out or run_folder(spark, "order_status_daily"))
 
 
 def order_line_stream_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Order lines loaded from a stream exactly once per key."""
     return stream_orders.order_line_stream_load(spark, folder, out or run_folder(spark, "order_line_stream"))
 
 

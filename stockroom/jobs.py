@@ -313,10 +313,11 @@ def price_order_lines(spark: SparkSession, folder: str, as_of=ORDERS_DAY) -> Dat
     return orders.price_order_lines(Tables(spark, folder), as_of)
 
 
-def order_totals(spark: SparkSession, folder: str, as_of=ORDERS_DAY, out: str | None = None) -> DataFrame:
+def order_totals(spark: SparkSession, folder: str, as_of=ORDERS_DAY, out: str | None = None,
+                 total_mode: str = "full") -> DataFrame:
     """Write the current-orders table with recomputed price and total; return the totals."""
     out = out or run_folder(spark, "order_totals")
-    written = write_table(orders.orders_with_totals(Tables(spark, folder), as_of), f"{out}/current_orders",
+    written = write_table(orders.orders_with_totals(Tables(spark, folder), as_of, total_mode), f"{out}/current_orders",
                           sort_within=["id"])
     return written.select("id", "ordernumber", "price", "total")
 

@@ -8,6 +8,12 @@ import numpy as np
 
 U = np.uint64
 
+#: Place of the k-th 0 bit in each byte, counted from the lowest bit.
+ZERO_PLACES = np.zeros((256, 8), np.int64)
+for _byte in range(256):
+    _places = [i for i in range(8) if not _byte >> i & 1]
+    ZERO_PLACES[_byte, :len(_places)] = _places
+
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays of an Elias-Fano sequence of sorted numbers.
@@ -44,15 +50,15 @@ class Sequence:
         """How many numbers lie in the buckets before each given one: the place of a 0 bit less the 0 bits before it."""
         nth = bucket - 1
         word = np.searchsorted(self.zeros, nth, "right") - 1
-        gaps, rank = ~self.words[np.minimum(word, len(self.words) - 1)], nth - self.zeros[word]
-        place = np.zeros(len(nth), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            here = np.bitwise_count(gaps & ((U(1) << U(width)) - U(1))).astype(np.int64)
+        bits, rank = self.words[np.maximum(word, 0)], nth - self.zeros[np.maximum(word, 0)]
+        place = word * 64
+        for width in (32, 16, 8):
+            here = width - np.bitwise_count(bits & U((1 << width) - 1)).astype(np.int64)
             beyond = rank >= here
-            rank = np.where(beyond, rank - here, rank)
+            rank -= beyond * here
             place += beyond * width
-            gaps = np.where(beyond, gaps >> U(width), gaps)
-        return np.where(bucket > 0, word * 64 + place - nth, 0)
+            bits = bits >> (beyond * width).astype(U)
+        return np.where(bucket > 0, place + ZERO_PLACES[(bits & U(255)).astype(np.int64), np.maximum(rank, 0)] - nth, 0)
 
     def _low_bits(self, i: np.ndarray) -> np.ndarray:
         place, shift = np.divmod(i * self.low, 64)
@@ -68,16 +74,16 @@ class Sequence:
         values = values.astype(U)
         bucket = np.minimum(values >> U(self.low), U(self.zeros[-1] - 2)).astype(np.int64)
         inside = np.flatnonzero(bucket == (values >> U(self.low)).astype(np.int64))
-        at, end = self._bucket_start(bucket[inside]), self._bucket_start(bucket[inside] + 1)
-        wanted = values[inside] & ((U(1) << U(self.low)) - U(1))
+        bucket, wanted = bucket[inside], values[inside] & ((U(1) << U(self.low)) - U(1))
+        at = self._bucket_start(bucket)
         while len(inside):  # successors within the bucket, which holds one or two numbers on average
-            open_ = at < end
-            inside, at, end, wanted = inside[open_], at[open_], end[open_], wanted[open_]
+            bit = at + bucket
+            open_ = (self.words[bit >> 6] >> (bit & 63).astype(U) & U(1)).astype(bool)
+            inside, at, bucket, wanted = inside[open_], at[open_], bucket[open_], wanted[open_]
             found = self._low_bits(at)
-            same = found == wanted
+            same, more = found == wanted, found < wanted
             out[inside[same]] = at[same]
-            more = found < wanted
-            inside, at, end, wanted = inside[more], at[more] + 1, end[more], wanted[more]
+            inside, at, bucket, wanted = inside[more], at[more] + 1, bucket[more], wanted[more]
         return out
 
 

@@ -52,14 +52,16 @@ class Trie:
         level = lambda k: elias_fano.Sequence({n[2:]: a for n, a in arrays.items() if n.startswith(f"{k}.")})
         self.words, self.pairs = level(1), level(2)
         self.word_logs, self.spare_logs, self.pair_logs = arrays["word_logs"], arrays["spare_logs"], arrays["pair_logs"]
+        #: Words that come first, and second, in any pair of the trie; most pairs of a text can't be in it.
+        self.is_first, self.is_second = arrays["is_first"], arrays["is_second"]
 
     def numbers(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's number among the words, -1 for the rare ones."""
         distinct, back = np.unique(tokens.view(np.uint64), return_inverse=True)
         return self.words.find(distinct)[back]
 
-    def pair_keys(self, words: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
-        """Each token's key together with the one before it, -1 if either is rare; a text starts after an end."""
+    def pair_keys(self, words: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The number before each token, and both tokens' key, -1 if either is rare; a text starts after an end."""
         before = np.empty_like(words)
         before[1:] = words[:-1]
         before[starts] = end
@@ -117,8 +119,10 @@ def _score(name: str, end: int):
             words = trie.numbers(tokens)
             before, keys = trie.pair_keys(words, starts, end)
             pairs = np.full(len(keys), -1)
-            distinct, back = np.unique(keys[keys >= 0], return_inverse=True)
-            pairs[keys >= 0] = trie.pairs.find(distinct)[back]
+            likely = np.flatnonzero(keys >= 0)
+            likely = likely[trie.is_first[before[likely]] & trie.is_second[words[likely]]]
+            distinct, back = np.unique(keys[likely], return_inverse=True)
+            pairs[likely] = trie.pairs.find(distinct)[back]
             base = word_logs[words]
             logs = np.where(pairs >= 0, np.append(trie.pair_logs, 0)[pairs] / -STEPS, spare_logs[before] + base)
             rare = words < 0
@@ -144,6 +148,7 @@ def _trie_arrays(words, counts, pairs, pair_counts, total: int, distinct: int) -
         **{f"1.{n}": a for n, a in elias_fano.encode(words).items()}, "word_logs": word_logs,
         **{f"2.{n}": a for n, a in elias_fano.encode(pairs).items()}, "pair_logs": _quantised(pair_logs),
         "spare_logs": _quantised(np.log10(spare)),
+        "is_first": np.bincount(context, minlength=len(words)) > 0, "is_second": np.bincount(word, minlength=len(words)) > 0,
     }
 
 

@@ -24,11 +24,13 @@ from stockroom.llm.common import blank_words, read_documents, small_letters
 from stockroom.llm.components import connected_components
 from stockroom.sources.storage import run_folder, write_table
 
-REGISTERS, BAND = 128, 4
+REGISTERS, BAND, ROUNDS = 128, 4, 8
+BUCKETS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57)
+SALTS = np.append(np.uint64(0), np.random.default_rng(57).integers(1, 1 << 63, ROUNDS + REGISTERS - 1, dtype=np.uint64))
 #: Estimates within this much of the threshold are confirmed; four standard errors of 128 registers.
 MARGIN = 0.15
-#: Chance that two different smallest hashes share a register: about half of them share the
-#: zero count's neighbourhood, and ten bits tell the rest apart.
+#: Chance that two different smallest hashes share a register: a third share the zero count,
+#: and ten bits tell those apart.
 COLLISION = 1 / 3 / 1024
 
 
@@ -45,15 +47,30 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(runs * np.uint64(0xD6E8FEB86659FD93))
 
 
+def _register(least: np.ndarray) -> np.ndarray:
+    """Smallest hashes of 57 bits as a leading-zero count and the ten bits after the first one."""
+    mantissa, exponent = np.frexp(least.astype(np.float64) + 1)
+    return (59 - exponent) * 1024 + np.minimum((mantissa - 0.5) * 2048, 1023).astype(np.int64)
+
+
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The 128 registers of a set of sorted hashes, 0 where a bucket is empty."""
-    starts = np.searchsorted(hashes, np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57))
-    ends = np.append(starts[1:], len(hashes))
+    """The 128 registers of a set of sorted hashes.
+
+    A small set leaves buckets empty.  Those are filled from the same set hashed anew, a few
+    times over, and at last from a hash of the bucket's own, so every register agrees between
+    two sets with a chance equal to their similarity.
+    """
     out = np.zeros(REGISTERS, np.uint16)
-    full = starts < ends
-    least = (hashes[starts[full]] & np.uint64((1 << 57) - 1)).astype(np.float64) + 1
-    mantissa, exponent = np.frexp(least)
-    out[full] = (59 - exponent) * 1024 + np.minimum((mantissa - 0.5) * 2048, 1023).astype(np.int64)
+    for salt in SALTS[:ROUNDS]:
+        dealt = np.sort((hashes ^ salt) * np.uint64(0x9E3779B97F4A7C15)) if salt else hashes
+        starts = np.searchsorted(dealt, BUCKETS)
+        fill = (starts < np.append(starts[1:], len(dealt))) & (out == 0)
+        out[fill] = _register(dealt[starts[fill]] & np.uint64((1 << 57) - 1))
+        if out.all():
+            return out
+    empty = np.flatnonzero(out == 0)
+    own = (hashes[:, None] ^ SALTS[ROUNDS + empty]) * np.uint64(0x9E3779B97F4A7C15)
+    out[empty] = _register((own ^ own >> np.uint64(32)).min(axis=0, initial=np.uint64((1 << 64) - 1)) >> np.uint64(7))
     return out
 
 
@@ -75,7 +92,7 @@ def _sketch(size: int):
 
 
 def _bands(batches):
-    """The class once for each band that isn't empty; four registers are one number."""
+    """The class once for each band; four registers are one number."""
     for batch in batches:
         keys = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.int64).reshape(batch.num_rows, -1)
         rows, bands = np.nonzero(keys)
@@ -95,12 +112,8 @@ def _likely(least: float):
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                         for n in ("registers_a", "registers_b"))
-                used = np.maximum(((a > 0) | (b > 0)).sum(axis=1), 1)
-                same = ((a == b) & (a > 0)).sum(axis=1) / used
-                estimate = (same - COLLISION) / (1 - COLLISION)
-                # Few used registers say little.
-                near = estimate >= least - MARGIN * np.sqrt(REGISTERS / used)
-                kept = batch.filter(pa.array(near))
+                estimate = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
+                kept = batch.filter(pa.array(estimate >= least - MARGIN))
                 yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b")], ["a", "b"])
     return likely
 

@@ -15,4 +15,5 @@ TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 def terms(text: Column) -> Column:
     """Array of the terms of ``text`` in order (NULL text gives NULL)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    # Small letters come last: 'İ' turns into a letter and a mark, which would end the term.
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0), lambda term: F.lower(term))

@@ -357,7 +357,7 @@ def order_line_load(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def order_changes_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the order change feed, batch by batch, into a current-orders table."""
+    """Merge the order change feed into a current-orders table."""
     out = out or run_folder(spark, "order_changes_upsert")
     return loads.upsert_order_changes(spark, Tables(spark, folder)["shop_order"], out)
 
@@ -448,7 +448,7 @@ def quality_audit(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Write every violation; publish the tables only when there is none.
 
     Returns one row per (check_name, table_name, rule) with its violation count and
-    whether the batch was published.
+    whether the batch was published; a clean batch gives one row that says so.
     """
     out = out or run_folder(spark, "quality_audit")
     t = Tables(spark, folder)
@@ -457,6 +457,8 @@ def quality_audit(spark: SparkSession, folder: str, out: str | None = None) -> D
     clean = violations.isEmpty()
     if clean:
         TableSet(spark, f"{out}/published").publish({n: t[n] for n in TABLE_NAMES})
+    if clean:
+        summary = spark.createDataFrame([("all", "all", "none broken", 0)], summary.schema)
     return summary.withColumn("published", F.lit(clean))
 
 

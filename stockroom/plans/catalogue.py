@@ -57,8 +57,9 @@ def _listing(t: Tables, stock: DataFrame | None, as_of: Day, maker: DataFrame |
     """Listing rows from raw stock rows already narrowed to the wanted bins and products
     (or from units per offer already summed, ``held``)."""
     held = offer_totals(stock) if held is None else held
-    priced = _prices(t, as_of, price_mode)
-    rows = held.join(priced, list(OFFER))
+    # Only the prices of stocked offers are ranked.
+    offered = t["offer_price"].join((held if stock is None else stock).select(*OFFER), list(OFFER), "left_semi")
+    rows = held.join(_prices(t.with_table("offer_price", offered), as_of, price_mode), list(OFFER))
     if price_mode == "global_latest":
         # An equi-join on the single newest date, not a cross join with it.
         newest = rows.agg(F.max("fromdate").alias("fromdate"))

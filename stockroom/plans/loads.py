@@ -163,48 +163,32 @@ def merge_order_changes(state: DataFrame | None, changes: DataFrame) -> DataFram
 ORDER_BUCKET_WIDTH = 100_000
 
 
-def upsert_order_changes(spark: SparkSession, feed: DataFrame, root: str,
-                         batch_of: Column | None = None, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
-    """Merge the order change feed into the current-orders table kept under ``root``.
-
-    The table is stored in buckets of consecutive order ids.  Each batch of the feed
-    (by default one per year of ``changed_at``) reads and rewrites only the buckets
-    its orders fall into; since ids grow over time, recent changes touch few buckets
-    and the rest of the table is never rewritten.  Each merge is published as a
-    manifest naming the current folder of every bucket and the batches applied so
-    far; a restarted run skips recorded batches, so a stop at any point followed by a
-    rerun gives the same table as one uninterrupted run, and re-applying rows changes
-    nothing.
+def upsert_order_changes(spark: SparkSession, changes: DataFrame, root: str,
+                         bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """Merge order changes into the current-orders table kept under ``root``; return the table.
+
+    The table is stored in buckets of consecutive order ids, and a merge reads and
+    rewrites only the buckets that the changes fall into.  It is published at the end by
+    a manifest that names every bucket's folder.  Merging rows again changes nothing, so
+    changes may come in any batches and order, and after a stop the same call is repeated.
     """
-    batch_of = batch_of if batch_of is not None else F.year("changed_at").cast("string")
     schema = SCHEMAS["shop_order"]
     tables = TableSet(spark, root)
-    meta = (tables.current() or {}).get("meta", {})
-    applied, buckets = set(meta.get("applied", [])), dict(meta.get("buckets", {}))
-    keyed = feed.withColumn("_batch", batch_of)
-    batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] is not None)
-    for batch in batches:
-        if batch in applied:
-            continue
-        rows = keyed.where(F.col("_batch") == batch).drop("_batch") \
-            .withColumn("order_bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint"))
-        touched = [str(r[0]) for r in rows.select("order_bucket").distinct().collect()]
-        held = [buckets[b] for b in touched if b in buckets]
-        state = spark.read.schema(schema).parquet(*held).withColumn(
-            "order_bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
-        ) if held else None
-        merged = merge_order_changes(state, rows)
-        # A fresh folder per attempt: a retried batch never overwrites anything, and a
-        # folder left by a failed attempt is never named by a manifest.
-        version = f"{root}/v-{len(applied):06d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy("order_bucket").parquet(version)
+    buckets = dict((tables.current() or {}).get("meta", {}).get("buckets", {}))
+    bucket = F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
+    touched = [str(r[0]) for r in changes.select(bucket).distinct().collect()]
+    held = [buckets[b] for b in touched if b in buckets]
+    state = spark.read.schema(schema).parquet(*held) if held else None
+    if touched:
+        # A fresh folder for each attempt: nothing is overwritten, and no manifest names what a failed attempt left.
+        version = f"{root}/v-{uuid.uuid4().hex}"
+        merged = merge_order_changes(state, changes).withColumn("order_bucket", bucket)
+        merged.repartition("order_bucket").write.mode("errorifexists").partitionBy("order_bucket").parquet(version)
         buckets.update({b: f"{version}/order_bucket={b}" for b in touched})
-        applied.add(batch)
-        tables.publish({}, meta={"applied": sorted(applied), "buckets": buckets})
-    paths = list(buckets.values())
-    if not paths:
+        tables.publish({}, meta={"buckets": buckets})
+    if not buckets:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*buckets.values())
 
 
 def customer_insert_ignore(t: Tables, target: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.orders import current_orders, lines_with_current_order
+from stockroom.operators.orders import current_orders, distinct_lines, lines_with_current_order
 from stockroom.operators.pricing import prices_in_force
 from stockroom.operators.writes import delete_by_keys
 from stockroom.schema import ROW_KEYS, STATUS_CANCELLED, STATUS_NEW
@@ -21,17 +21,36 @@ from stockroom.sources.tables import Tables
 ORDER_COLS = ("orderstatus", "orderdate", "customerid", "promocodeid")
 
 
-def resolved_lines(t: Tables, as_of) -> DataFrame:
+#: Parts into which the lines of every offer are dealt; the best-selling one holds a tenth of all lines.
+OFFER_PARTS = 16
+
+
+def _charged_orders(t: Tables) -> DataFrame:
+    """Current orders, one row each, with ``pct``, their discount."""
+    orders = current_orders(t["shop_order"].select("id", "changed_at", *ORDER_COLS))
+    return order_discounts(t, orders).select(F.col("id").alias("salesorderid"), *ORDER_COLS, "pct")
+
+
+def resolved_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFrame:
     """Distinct lines of known orders with the unit cost to charge and where it came from.
 
     The stored cost stands from confirmation on; while the order is new, or when no
-    cost was stored, the offer's lowest price in force on ``as_of`` is used.
+    cost was stored, the offer's lowest price in force on ``as_of`` is used.  ``orders``
+    may give the current orders with further columns, keyed by ``salesorderid``.
+
+    An offer's lines are dealt into parts by order and its price is repeated for each, so
+    a best-seller's lines never meet in one task.
     """
-    lines = lines_with_current_order(t["order_line"], t["shop_order"], ORDER_COLS)
+    if orders is None:
+        lines = lines_with_current_order(t["order_line"], t["shop_order"], ORDER_COLS)
+    else:
+        lines = distinct_lines(t["order_line"]).join(orders, "salesorderid")
     current = prices_in_force(t["offer_price"], as_of, ties="lowest").select(
-        "productid", "vendorid", F.col("price").alias("_current")
+        "productid", "vendorid", F.col("price").alias("_current"),
+        F.explode(F.sequence(F.lit(0), F.lit(OFFER_PARTS - 1))).alias("_part"),
     )
-    lines = lines.join(current, ["productid", "vendorid"], "left")
+    lines = lines.withColumn("_part", F.pmod(F.xxhash64("salesorderid"), F.lit(OFFER_PARTS)).cast("int")) \
+        .join(current, ["productid", "vendorid", "_part"], "left").drop("_part")
     keep = (F.col("orderstatus") != F.lit(STATUS_NEW)) & F.col("unitcost").isNotNull()
     cost = F.when(keep, F.col("unitcost").cast("decimal(15,2)")).otherwise(F.col("_current"))
     source = F.when(keep, "stored").when(F.col("_current").isNotNull(), "current").otherwise("none")
@@ -44,7 +63,7 @@ def resolve_line_costs(t: Tables, as_of) -> DataFrame:
     )
 
 
-def line_discounts(t: Tables, lines: DataFrame) -> DataFrame:
+def order_discounts(t: Tables, orders: DataFrame) -> DataFrame:
     """Add ``pct``: the valid promo code's discount plus the personal one, at most 100.
 
     A promo code counts when the order date lies within its dates (inclusive; a NULL
@@ -57,7 +76,7 @@ def line_discounts(t: Tables, lines: DataFrame) -> DataFrame:
     personal = t["customer_account"].select(
         F.col("id").alias("customerid"), F.col("discountpercent").alias("_personal")
     )
-    out = lines.join(promo, "promocodeid", "left").join(personal, "customerid", "left")
+    out = orders.join(promo, "promocodeid", "left").join(personal, "customerid", "left")
     valid = (
         (F.col("_pfrom").isNull() | (F.col("orderdate") >= F.col("_pfrom")))
         & (F.col("_pto").isNull() | (F.col("orderdate") <= F.col("_pto")))
@@ -74,7 +93,7 @@ def line_price(unitcost: F.Column, count: F.Column, pct: F.Column) -> F.Column:
 
 
 def priced_lines(t: Tables, as_of) -> DataFrame:
-    lines = line_discounts(t, resolved_lines(t, as_of))
+    lines = resolved_lines(t, as_of, _charged_orders(t))
     return lines.withColumn("price", line_price(F.col("resolved"), F.col("productcount"), F.col("pct")))
 
 

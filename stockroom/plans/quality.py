@@ -179,7 +179,7 @@ def check_columns(t: Tables, rules_by_table: dict | None = None) -> DataFrame:
     """
     found = []
     for table, rules in (rules_by_table or COLUMN_RULES).items():
-        df = t[table]
+        df = t.as_stored(table)
         key = ROW_KEY.get(table, ("id",))
         broken = []
         for col, not_null, max_len, precision in rules:
@@ -195,7 +195,7 @@ def check_columns(t: Tables, rules_by_table: dict | None = None) -> DataFrame:
                 broken.append(F.when(F.length(col) > max_len, F.struct(
                     F.lit("max_length").alias("rule"), F.lit(col).alias("column"), F.col(col).cast("string").alias("value"))))
             if precision is not None:
-                fits = F.col(col).cast(f"decimal({precision},2)").isNotNull()
+                fits = F.col(col).try_cast(f"decimal({precision},2)").isNotNull()
                 broken.append(F.when(F.col(col).isNotNull() & ~fits, F.struct(
                     F.lit("precision").alias("rule"), F.lit(col).alias("column"), F.col(col).cast("string").alias("value"))))
         violations = F.filter(F.array(*broken), lambda v: v.isNotNull())

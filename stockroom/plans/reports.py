@@ -93,7 +93,8 @@ def store_assortment(t: Tables, city_id: int, warehouse_id: int, as_of) -> DataF
     """A site's price list: each offer stocked there with its price in force on ``as_of``."""
     bins = city_bins(t["storage_bin"], city_id=city_id, warehouse_id=warehouse_id)
     offers = t["bin_stock"].join(bins, "binid", "left_semi").select("productid", "vendorid").distinct()
-    priced = offers.join(prices_in_force(t["offer_price"], as_of), ["productid", "vendorid"])
+    stocked = t["offer_price"].join(offers, ["productid", "vendorid"], "left_semi")  # only their prices are ranked
+    priced = offers.join(prices_in_force(stocked, as_of), ["productid", "vendorid"])
     return label_offers(priced, t["product"], t["maker"]).select(
         "productid", "product", "vendorid", "vendor", F.col("price").alias("unitcost")
     )

@@ -17,6 +17,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,28 +25,17 @@ from pyspark.sql import types as T
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder, as configured in ``spark.checkpoint.dir``.
 
-    On a local master with no folder configured, a fresh folder under the system's
-    temporary directory is created and registered (one machine is the whole
-    cluster).  On a real cluster an unset folder is an error: a machine-local path
-    would not be visible to other executors.
+    Set it when the session is built: every executor must reach it, so no machine-local
+    folder can stand in for it.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="stockroom-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        raise RuntimeError("build the session with spark.checkpoint.dir set to a folder that every executor can reach")
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write to the shared folder when no folder is set yet."""
+    """Make ``DataFrame.checkpoint`` write to the shared folder when the context has none yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/stockroom-checkpoints")
 
@@ -121,8 +111,11 @@ class TableSet:
         """The newest manifest, or None when nothing was published."""
         try:
             rows = self.spark.read.text(f"{self._manifests()}/*").collect()
-        except Exception:
-            return None
+        except AnalysisException as error:
+            # Any other failure must stop the caller, which would start from an empty table otherwise.
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         manifests = [json.loads(r[0]) for r in rows]
         return max(manifests, key=lambda m: m["version"]) if manifests else None
 

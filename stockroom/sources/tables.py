@@ -35,6 +35,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._replaced = set(self._frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -43,6 +44,11 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the types its files have, for checks of whether they fit the declared ones."""
+        return self[name] if self.folder is None or name in self._replaced else self.spark.read.parquet(
+            table_path(self.folder, name))
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from stockroom.operators.orders import status_rank
 from stockroom.schema import ROW_KEYS, SCHEMAS
+from stockroom.sources.storage import TableSet
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,10 +38,10 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigge
     ``folder`` may hold the table as ``<table>.parquet`` (file or directory) or as a
     directory of arriving files named ``<table>*.parquet``.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _with_batch(table: str) -> T.StructType:
@@ -65,23 +66,37 @@ def _run(stream: DataFrame, checkpoint: str, landing: str, mode: str) -> None:
 CURRENT_COLUMNS = ("id", "orderstatus", "customerid", "orderdate", "changed_at")
 
 
-def current_state_stream(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: newest version per order id (update mode)."""
-    version = F.struct(
-        F.col("changed_at"), status_rank().alias("rank"), F.col("orderstatus"), F.col("customerid"),
-        F.col("orderdate"),
-    )
-    return feed.groupBy("id").agg(F.max(version).alias("v"))
+def newest_versions(changes: DataFrame) -> DataFrame:
+    """One row per order id: its newest version among ``changes``, a table of ``CURRENT_COLUMNS``."""
+    version = F.struct("changed_at", status_rank().alias("rank"), "orderstatus", "customerid", "orderdate")
+    newest = changes.groupBy("id").agg(F.max(version).alias("v"))
+    return newest.select("id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
 
 
 def order_current_stream(spark: SparkSession, folder: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the current-state stream to the end of the available feed; return the state."""
+    """Merge what has arrived of the feed into the table of current orders under ``root``; return the table.
+
+    The table holds one row per order.  Each micro-batch writes its next version and
+    publishes it with the batch's number, so a repeated batch is recognised and a later
+    call reads the table and the new files only.
+    """
+    tables = TableSet(spark, f"{root}/current")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before = tables.current()
+        if before and before["meta"]["batch"] >= batch_id:
+            return
+        changes = batch.select(*CURRENT_COLUMNS)
+        rows = tables.table("orders").unionByName(changes) if before else changes
+        tables.publish({"orders": newest_versions(rows)}, meta={"batch": batch_id})
+
     feed = read_feed(spark, folder, "shop_order", max_files_per_trigger)
-    _run(current_state_stream(feed), f"{root}/checkpoint", f"{root}/landed", "update")
-    landed = spark.read.parquet(f"{root}/landed")
-    newest = landed.groupBy("id").agg(F.max("v").alias("v"))
-    return newest.select("id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
+    feed.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(merge) \
+        .trigger(availableNow=True).start().awaitTermination()
+    if tables.current() is None:
+        return spark.createDataFrame([], SCHEMAS["shop_order"]).select(*CURRENT_COLUMNS)
+    return tables.table("orders")
 
 
 def order_status_daily_stream(spark: SparkSession, folder: str, root: str,

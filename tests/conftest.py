@@ -24,14 +24,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Tests run on one machine, so a fresh local folder is the shared one.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockroom-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder is the shared folder.
-        folder = tempfile.mkdtemp(prefix="stockroom-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -7,6 +7,8 @@ import bisect
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stockroom import jobs
@@ -121,22 +123,32 @@ def test_search_text_matches_a_direct_computation(spark, sf001):
         assert got[pid] == " ".join(p for p in parts if p is not None)
 
 
-def test_upsert_is_idempotent_and_resumes(spark, sf001, scratch):
-    t = Tables(spark, sf001)
-    feed = t["shop_order"]
-    root = os.path.join(scratch, "current")
-    whole = _rows(loads.upsert_order_changes(spark, feed, root))
-    # Applying the same feed again, in other batches, changes nothing.
-    again = _rows(loads.upsert_order_changes(spark, feed, root, batch_of=F.lit("all")))
-    assert again == whole
-    # A run that stopped after its first batch and was restarted gives the same table.
-    partial_root = os.path.join(scratch, "partial")
-    first_year = feed.where(F.year("changed_at") == 2022)
-    loads.upsert_order_changes(spark, first_year, partial_root)
-    resumed = _rows(loads.upsert_order_changes(spark, feed, partial_root))
-    assert resumed == whole
-    versions = TableSet(spark, partial_root).current()["meta"]["applied"]
-    assert "2022" in versions
+def test_upsert_takes_changes_in_any_batches(spark, sf001, scratch):
+    feed = Tables(spark, sf001)["shop_order"]
+    whole = _rows(loads.upsert_order_changes(spark, feed, os.path.join(scratch, "whole")))
+    # Changes cut in the middle of a year, newest first, then everything again.
+    root = os.path.join(scratch, "parts")
+    early = F.col("changed_at") < "2023-07-01"
+    loads.upsert_order_changes(spark, feed.where(~early), root)
+    assert _rows(loads.upsert_order_changes(spark, feed.where(early), root)) == whole
+    assert _rows(loads.upsert_order_changes(spark, feed, root)) == whole
+
+
+def test_upsert_writes_a_file_for_each_bucket(spark, sf001, scratch):
+    feed = Tables(spark, sf001)["shop_order"].repartition(8)
+    table = loads.upsert_order_changes(spark, feed, os.path.join(scratch, "files"), bucket_width=1000)
+    buckets = table.select(F.floor(F.col("id") / 1000)).distinct().count()
+    assert len(table.inputFiles()) == buckets
+
+
+def test_unreadable_manifests_stop_a_merge(spark, scratch):
+    root = os.path.join(scratch, "broken")
+    os.makedirs(os.path.join(root, "_manifests", "v"))
+    # A manifest damaged for the test.
+    with open(os.path.join(root, "_manifests", "v", "part-0.txt"), "w") as file:
+        file.write("not a record")
+    with pytest.raises(ValueError):
+        TableSet(spark, root).current()
 
 
 def test_restore_refuses_a_snapshot_that_does_not_match(spark, sf0001, scratch):

@@ -69,12 +69,26 @@ def test_repeated_rows_collapse_before_their_shuffle(spark, sf0001, name, key):
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_step_gathers_all_rows_into_one_partition(spark, sf0001, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Join filters, which Spark may add by itself, merge one sketch from each task and no rows.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         plan = _plan(getattr(jobs, name)(spark, sf0001))
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key in settings:
+            spark.conf.unset(key)
     for block in plan.split("\n\n"):
         lines = block.splitlines()
         if lines and "Exchange" in lines[0]:
             assert not any("SinglePartition" in line for line in lines), f"{name}: {lines[0]}"
+
+
+def test_lines_of_a_best_seller_are_dealt_into_parts(spark, sf0001):
+    """The join on the offer is keyed by a part of its lines too, so one offer never fills a task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.price_order_lines(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("hashpartitioning(productid" in line and "_part" in line for line in plan.splitlines())

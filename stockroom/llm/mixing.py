@@ -81,7 +81,7 @@ def source_targets(sizes: DataFrame, budget_share: float = 1.0) -> DataFrame:
     return levelled.withColumn("target", target).select("source", "source_size", "target")
 
 
-def _fit(key, lengths: pd.DataFrame) -> pd.DataFrame:
+def _fit(key: tuple, lengths: pd.DataFrame) -> pd.DataFrame:
     """Picks for one source, from its documents counted by length."""
     lengths = lengths.sort_values("size")
     lengths["picks"] = pick_counts(lengths["size"].tolist(), lengths["n"].tolist(), int(lengths["budget"].iloc[0]))

@@ -14,6 +14,7 @@ import base64
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +90,11 @@ def _pack(tokenizer: str, length: int):
     return pack
 
 
-def _place(count: int, key: int):
-    def place(batches):
-        for batch in batches:
-            slots = permute(batch.column("number").to_numpy(), count, key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots // SHARD_SEQUENCES), pa.array(slots), batch.column("tokens")], ["shard", "slot", "tokens"])
-    return place
+def _slots(count: int, key: int):
+    @F.pandas_udf("long")
+    def slots(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(), count, key))
+    return slots
 
 
 def _join(batches):
@@ -137,8 +136,9 @@ def training_shards(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", l
         starts.append((part, total))
         total += n
     offsets = F.broadcast(spark.createDataFrame(starts, "part int, start long"))
-    numbered = packed.join(offsets, "part").select((F.col("number") + F.col("start")).alias("number"), "tokens")
-    placed = numbered.mapInArrow(_place(total, key), "shard long, slot long, tokens binary")
+    # Only the numbers pass through Python; the tokens move once, to their shard.
+    numbered = packed.join(offsets, "part").select(_slots(total, key)(F.col("number") + F.col("start")).alias("slot"), "tokens")
+    placed = numbered.select(F.floor(F.col("slot") / SHARD_SEQUENCES).alias("shard"), "slot", "tokens")
     return (
         placed.repartitionByRange("shard").sortWithinPartitions("slot")
         .mapInArrow(_join, "shard long, first_slot long, n_sequences int, stride int, data binary")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import read_documents, small_letters
+from stockroom.sources.storage import run_folder, write_table
 
 #: Labels of phrases that must stand word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -67,6 +68,7 @@ def license_places(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash", "template", "label", "is_phrase", "n_pairs", (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"))
     )
+    votes = write_table(votes, f"{run_folder(docs.sparkSession, 'licenses')}/votes")
     phrases = votes.where("is_phrase and bit_count(found) = n_pairs").withColumn("share", F.lit(1.0))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT, F.lit(True))

@@ -190,7 +190,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     found = _Classes(docs.select("doc_id", "text"), shingle, threshold, folder)
     banded = write_table(found.classes.select("class", "registers").mapInArrow(
         _bands, "band int, key long, class binary"), f"{folder}/bands")
-    leaders = banded.groupBy("band", "key").agg(F.min("class").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Every bucket draws a leader of its own, so a class meets many members of a large group.
+    leaders = banded.groupBy("band", "key").agg(
+        F.min_by("class", F.xxhash64("band", "key", "class")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = write_table(banded.join(leaders, ["band", "key"]).drop("n"), f"{folder}/shared")
     first = found.links(shared.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b")), "first")
     labels = connected_components(first)

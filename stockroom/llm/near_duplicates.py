@@ -9,6 +9,10 @@ Documents with equal sets form one class, and only classes are compared.  Within
 bucket every class is first compared with one leader; only classes that are still in
 different components after that are compared with one another.  So a large group of near
 copies costs a few comparisons a member, and no link between components is lost.
+
+A crowded bucket may hold thousands of classes that are alike, yet not alike enough to be
+linked.  There, two classes become candidates only if they share one of their rarest
+shingles: sets that overlap by ``m`` share one before either has fewer than ``m`` left.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import blank_words, read_documents, small_letters
@@ -32,6 +36,10 @@ MARGIN = 0.15
 #: Chance that two different smallest hashes share a register: a third share the zero count,
 #: and ten bits tell those apart.
 COLLISION = 1 / 3 / 1024
+#: Buckets of more classes than this are searched by rare shingles, the others pair by pair.
+CROWD = 16
+#: Sets are filed by size; each size class reaches this much further than the one before.
+SIZE_STEP = 1.05
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -132,6 +140,19 @@ def _linked(threshold: float):
     return linked
 
 
+def _one_by_one(batches):
+    """One row for each shingle of each class."""
+    for batch in batches:
+        for name, packed in zip(batch.column("class"), batch.column("shingles")):
+            shingles = np.frombuffer(packed.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name.as_py()] * len(shingles), pa.binary()), pa.array(shingles)], ["class", "shingle"])
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)) + 1e-9)
+
+
 class _Classes:
     """The classes of a corpus and what confirming links between them needs."""
 
@@ -152,17 +173,62 @@ class _Classes:
             F.least("n_a", "n_b") >= (self.threshold - 1e-9) * F.greatest("n_a", "n_b"))
         likely = write_table(sized.select("a", "b", "registers_a", "registers_b").mapInArrow(
             _likely(self.threshold), "a binary, b binary"), f"{self.folder}/{step}-likely")
-        wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
+        sets = self.full_sets(likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct(), step)
+        side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
+        return write_table(likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+            _linked(self.threshold), "a binary, b binary"), f"{self.folder}/{step}-links")
+
+    def full_sets(self, wanted: DataFrame, step: str) -> DataFrame:
+        """``class`` and ``shingles``, the packed set, of each class in ``wanted``."""
         texts = wanted.join(self.classes, "class").select("class", F.col("doc_id").alias("_id"), "text_hash")
-        sets = write_table(
+        return write_table(
             self.docs.withColumn("_hash", F.xxhash64("text"))
             .join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash")))
             .select("class", _word_hashes("text").alias("words"))
             .mapInArrow(self._sets, "class binary, shingles binary").dropDuplicates(["class"]),
             f"{self.folder}/{step}-sets")
-        side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
-        return write_table(likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(
-            _linked(self.threshold), "a binary, b binary"), f"{self.folder}/{step}-links")
+
+    def sharing_rare_shingles(self, crowded: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` of the classes in ``crowded`` that may be similar enough, from different components.
+
+        All sets are put in one order, rarest shingle first.  Two sets of ``m`` and ``n`` shingles
+        are similar enough if they share ``part * (m + n)``, so the first one that they share must
+        have that many left, itself included, in both.  Rows meet by shingle and both sizes, and
+        those with too few left for partners of a size aren't made.
+        """
+        part = self.threshold / (1 + self.threshold)
+        shingles = write_table(self.full_sets(crowded.select("class"), "crowded").mapInArrow(
+            _one_by_one, "class binary, shingle long"), f"{self.folder}/crowded-shingles")
+        shared = write_table(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+                             f"{self.folder}/crowded-counts")
+        ordered = shingles.join(shared, "shingle").groupBy("class").agg(
+            F.sort_array(F.collect_list(F.struct("n", "shingle")), asc=False).alias("common_first"))
+        rows = (
+            ordered.join(crowded, "class").join(self.classes.select("class", F.col("n_shingles").alias("size")), "class")
+            .select("class", "component", "size", F.posexplode("common_first").alias("after", "at"))
+            .select("class", "component", "size", F.col("at.shingle").alias("shingle"), (F.col("after") + 1).alias("left"))
+            .where(F.col("left") >= (self.threshold - 1e-9) * F.col("size"))
+        )
+        own, partner = _size_class(F.col("size")), F.col("partner")
+        filed = write_table(
+            rows.withColumn("partner", F.explode(F.sequence(
+                _size_class(F.greatest(F.lit(1), F.col("size") * self.threshold)), _size_class(F.col("size") / self.threshold))))
+            .where(F.col("left") >= part * (F.col("size") + F.pow(F.lit(SIZE_STEP), partner)) - 1e-6)
+            .select("class", "component", "size", "left", "shingle",
+                    F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high")),
+            f"{self.folder}/crowded-rows")
+        # Most rows of a place often belong to one component; the others alone look for partners.
+        place = ["shingle", "low", "high"]
+        homes = filed.groupBy(*place, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*place).agg(
+            F.max_by("component", F.struct("n", "component")).alias("home"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+        placed = write_table(filed.join(homes.drop("parts"), place), f"{self.folder}/crowded-places")
+        other = placed.where("component <> home").select(
+            *place, F.col("class").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"), F.col("left").alias("left_b"))
+        return placed.join(other, place).where(
+            (F.col("component") < F.col("of_b")) | (F.col("component") == F.col("home"))).where(
+            (F.col("component") != F.col("of_b"))
+            & (F.least("left", "left_b") >= part * (F.col("size") + F.col("size_b")) - 1e-6)
+        ).select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b"))
 
     @property
     def _sets(self):
@@ -190,10 +256,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     found = _Classes(docs.select("doc_id", "text"), shingle, threshold, folder)
     banded = write_table(found.classes.select("class", "registers").mapInArrow(
         _bands, "band int, key long, class binary"), f"{folder}/bands")
-    # Every bucket draws a leader of its own, so a class meets many members of a large group.
-    leaders = banded.groupBy("band", "key").agg(
-        F.min_by("class", F.xxhash64("band", "key", "class")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = write_table(banded.join(leaders, ["band", "key"]).drop("n"), f"{folder}/shared")
+    sizes = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = write_table(banded.join(sizes, ["band", "key"]), f"{folder}/met")
+    # The leader is the class that meets most others over all bands: the text that a group's copies were made from, or close to it.
+    company = met.groupBy("class").agg(F.sum("n").alias("company"))
+    leaders = met.join(company, "class").groupBy("band", "key").agg(F.max_by("class", F.struct("company", "class")).alias("leader"))
+    shared = write_table(met.drop("n").join(leaders, ["band", "key"]), f"{folder}/shared")
     first = found.links(shared.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b")), "first")
     labels = connected_components(first)
 
@@ -201,11 +269,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     label = lambda rows: rows.join(labels, F.col("class") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "class")).drop("node")
     labelled = write_table(label(shared), f"{folder}/labelled")
-    split = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_rows = labelled.join(split.select("band", "key"), ["band", "key"])
-    other = open_rows.select("band", "key", F.col("class").alias("b"), F.col("component").alias("of_b"), F.col("leader").alias("_l"))
-    pairs = open_rows.join(other, ["band", "key"]).where(
+    split = labelled.groupBy("band", "key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
+    open_rows = write_table(labelled.join(split.select("band", "key", "n"), ["band", "key"]), f"{folder}/open")
+    few = open_rows.where(F.col("n") <= CROWD)
+    other = few.select("band", "key", F.col("class").alias("b"), F.col("component").alias("of_b"))
+    pairs = few.join(other, ["band", "key"]).where(
         "component < of_b and class <> leader and b <> leader").select(F.col("class").alias("a"), "b")
+    crowded = write_table(open_rows.where(F.col("n") > CROWD).select("class", "component").distinct(), f"{folder}/crowded")
+    pairs = pairs.union(found.sharing_rare_shingles(crowded))
     links = write_table(first.union(found.links(pairs, "second")), f"{folder}/links")
     components = connected_components(links)
 

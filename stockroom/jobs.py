@@ -372,6 +372,12 @@ def customer_number_assign(spark: SparkSession, folder: str) -> DataFrame:
     return loads.customer_number_assign(Tables(spark, folder))
 
 
+def vendor_seed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the vendor table from the shop's seed files; a file that is sent again adds nothing."""
+    vendors = loads.vendor_seed_load(spark.read.parquet(f"{folder}/seed_file.parquet"))
+    return write_table(vendors, f"{run_folder(spark, 'vendor-seed-load')}/maker")
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every table."""
     return loads.table_row_counts(Tables(spark, folder))

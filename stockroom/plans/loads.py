@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from stockroom.functions.text import email_key
 from stockroom.operators.orders import current_orders
-from stockroom.operators.writes import assign_consecutive_ids, insert_ignore
+from stockroom.operators.writes import assign_consecutive_ids, insert_ignore, insert_select
+from stockroom.plans.enrich import derive_vendor_contacts
 from stockroom.schema import MASTER_TABLES, SCHEMAS, SEASONS, TABLE_NAMES
 from stockroom.sources.storage import TableSet, read_text_record, write_table, write_text_record
 from stockroom.sources.tables import Tables
@@ -365,3 +366,40 @@ TABLE_ROUNDTRIP_SQL = """
 SELECT id, productcode, name, description, producttypeid, season, productsizeid, colorid, specifications, category_ids
 FROM product
 """
+
+
+def vendor_names(files: DataFrame) -> DataFrame:
+    """Distinct vendor names of the ``Vendor.csv`` seed files, with the ``file`` and ``line`` that brought each first.
+
+    ``files`` has ``id``, ``name`` and ``content``.  The first field of every line after the header
+    is a name and keeps its case and edge spaces; empty lines and names are skipped.
+    """
+    lines = files.where("name = 'Vendor.csv'").select(
+        F.col("id").alias("file"), F.posexplode(F.split("content", "\n")).alias("line", "text")).where("line > 0")
+    text = F.regexp_replace("text", r"\r\z", "")
+    quoted = F.replace(F.regexp_extract(text, r'^"((?:[^"]++|"")*+)"', 1), F.lit('""'), F.lit('"'))
+    name = F.when(text.startswith('"'), quoted).otherwise(F.regexp_extract(text, "^[^,]*", 0))
+    return (
+        lines.select(name.alias("name"), "file", "line").where("name <> ''")
+        .groupBy("name").agg(F.min(F.struct("file", "line")).alias("first")).select("name", "first.*")
+    )
+
+
+def vendor_seed_load(files: DataFrame) -> DataFrame:
+    """The vendor table that the seed files fill: ids 1, 2, ... by first appearance, contacts derived from the name."""
+    numbered = assign_consecutive_ids(vendor_names(files), ["file", "line"], id_col="id")
+    return insert_select(SCHEMAS["maker"], derive_vendor_contacts(numbered))
+
+
+VENDOR_SEED_LOAD_SQL = """
+WITH f AS (SELECT id, string_split(content, chr(10)) AS lines FROM seed_file WHERE name = 'Vendor.csv'),
+     l AS (SELECT id AS file, unnest(range(1, len(lines) + 1)) AS line, rtrim(unnest(lines), chr(13)) AS text FROM f),
+     n AS (SELECT file, line,
+                  CASE WHEN text LIKE '"%' THEN replace(regexp_extract(text, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                       ELSE split_part(text, ',', 1) END AS name
+           FROM l WHERE line > 1),
+     d AS (SELECT name, min((file, line)) AS first FROM n WHERE name <> '' GROUP BY name)
+SELECT row_number() OVER (ORDER BY first) AS id, name, '' AS description, 'address of ' || name AS address,
+       replace(name, ' ', '_') || '@mail.ru' AS email, '+79998887766' AS phone
+FROM d
+"""

@@ -132,6 +132,21 @@ def test_near_duplicates(docs):
     assert sorted(kept) == sorted(d for d, (_, c) in got.items() if c == d)
 
 
+def test_near_copies_on_both_sides_of_the_threshold(spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(9)):
+            words[at] = f"new{rng.randrange(40)}"
+        copies.append((i, " ".join(words[:rng.randrange(120, 151)])))
+    got = _by_id(near_duplicates.near_duplicates(spark.createDataFrame(copies, "doc_id long, text string"), 4),
+                 "n_shingles", "component_id")
+    assert got == brute.near_groups(copies, 4)
+    assert 1 < len({component for _, component in got.values()}) < len(copies)
+
+
 def test_repeats_are_removed_to_the_byte(docs):
     removed = repeats.remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("b"), F.octet_length("kept_bytes").alias("k"),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.plans import (
-    analytics, catalogue, enrich, generate, loads, orders, prices, quality, reports, sql_functions, text_search,
+    analytics, catalogue, customers, demand, enrich, facets, generate, loads, orders, prices, quality, reports,
+    sql_functions, text_search,
 )
 from stockroom.schema import TABLE_NAMES
 from stockroom.sources.storage import TableSet, run_folder, write_table
@@ -556,3 +557,59 @@ def price_list_changes(spark: SparkSession, folder: str, from_day="2023-01-01",
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month: orders reaching each lifecycle status and mean hours to delivery."""
     return analytics.order_status_funnel(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- legacy answers
+
+def city_stock_global_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """City stock of the offers priced on the newest price date of the whole listing alone."""
+    return city_stock(spark, folder, price_mode="global_latest")
+
+
+def category_listing_per_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Category listing that counts a product's stock once for each of its links into the subtree."""
+    return category_listing(spark, folder, count_per_link=True)
+
+
+def order_totals_old_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Order totals that add the price stored before the update."""
+    return order_totals(spark, folder, total_mode="old_price")
+
+
+# ---------------------------------------------------------------- demand and upkeep
+
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in each status at the end of every day."""
+    return demand.order_backlog_daily(Tables(spark, folder))
+
+
+def also_bought_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The products most often bought in the same orders as each product."""
+    return demand.also_bought_products(Tables(spark, folder), k)
+
+
+def slow_stock_report(spark: SparkSession, folder: str, as_of=ORDERS_DAY, days: int = 180) -> DataFrame:
+    """Stocked offers that nobody bought in the last ``days`` days."""
+    return demand.slow_stock_report(Tables(spark, folder), as_of, days)
+
+
+def new_order_price_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Present and next price of each line of the orders still to be confirmed."""
+    return demand.new_order_price_outlook(Tables(spark, folder))
+
+
+def search_facet_counts(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY) -> DataFrame:
+    """Products, offers and price range behind each search filter value in every city."""
+    return facets.search_facet_counts(Tables(spark, folder), as_of)
+
+
+def order_line_cost_freeze(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the order lines with missing costs of confirmed orders filled; return the costs."""
+    out = out or run_folder(spark, "order_line_cost_freeze")
+    written = write_table(orders.order_line_cost_freeze(Tables(spark, folder)), f"{out}/order_line")
+    return written.select("salesorderid", "orderline", "productid", "vendorid", "unitcost", "fixed_on")
+
+
+def customer_merge_duplicates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write customers and orders with accounts of one email merged; return the kept accounts."""
+    return customers.customer_merge_duplicates(Tables(spark, folder), out or run_folder(spark, "customer_merge"))

@@ -71,6 +71,25 @@ def prices_on_dates(offer_price: DataFrame, days: DataFrame, day_col: str = "day
     return req.join(priced, [*OFFER, day_col], "left")
 
 
+def prices_around(offer_price: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each requested (productid, vendorid, day): ``price`` in force, ``next_date`` of a price after it, ``next_price``.
+
+    The lowest price of a date counts.  Requests and prices of an offer are merged into one row
+    a day and read off in date order, so no request is paired with a whole price history.
+    """
+    dated = offer_price.select(*OFFER, F.col("fromdate").alias("day"), "unitcost", F.lit(False).alias("_asked"))
+    asked = requests.select(*OFFER, "day", F.lit(None).cast("decimal(15,2)").alias("unitcost"), F.lit(True).alias("_asked"))
+    days = dated.unionByName(asked).groupBy(*OFFER, "day").agg(
+        F.min("unitcost").alias("_cost"), F.max("_asked").alias("_asked"))
+    on_day = F.when(F.col("_cost").isNotNull(), F.struct("day", "_cost"))
+    by_day = Window.partitionBy(*OFFER).orderBy("day")
+    return days.select(
+        *OFFER, "day", "_asked",
+        F.last("_cost", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("price"),
+        F.first(on_day, ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+    ).where("_asked").select(*OFFER, "day", "price", F.col("_next.day").alias("next_date"), F.col("_next._cost").alias("next_price"))
+
+
 def rank_prices(offer_price: DataFrame) -> DataFrame:
     """Each distinct price row with its rank among the offer's rows, newest first.
 

@@ -290,3 +290,24 @@ FROM ({_LISTING}) l JOIN product p ON p.id = l.productid JOIN sizes s ON s.code
 WHERE l.price < 1000
 ORDER BY l.price, l.productid, l.vendorid
 """
+
+CITY_STOCK_GLOBAL_LATEST_SQL = f"""
+WITH {_PRICED},
+held AS (SELECT productid, vendorid, CAST(sum(productcount) AS BIGINT) AS quantity FROM stock
+         WHERE binid IN (SELECT id FROM storage_bin WHERE cityname = {_CITY1}) GROUP BY 1, 2),
+n AS (SELECT max(op.fromdate) AS d FROM op JOIN held h ON h.productid = op.productid AND h.vendorid = op.vendorid)
+SELECT DISTINCT h.productid, p.name AS product, h.vendorid, m.name AS vendor, op.unitcost AS price, h.quantity
+FROM held h JOIN op ON op.productid = h.productid AND op.vendorid = h.vendorid AND op.fromdate = (SELECT d FROM n)
+JOIN product p ON p.id = h.productid JOIN maker m ON m.id = h.vendorid
+"""
+
+CATEGORY_LISTING_PER_LINK_SQL = f"""
+WITH RECURSIVE {_SUBTREE}, {_PRICED},
+links AS (SELECT productid, count(*) AS n FROM (
+            SELECT DISTINCT p.id AS productid, u.cid FROM product p, unnest(p.category_ids) AS u(cid)
+            WHERE u.cid IN (SELECT id FROM sub)) GROUP BY 1),
+held AS (SELECT s.productid, s.vendorid, CAST(sum(s.productcount) * any_value(l.n) AS BIGINT) AS quantity
+         FROM stock s JOIN links l ON l.productid = s.productid
+         WHERE s.binid IN (SELECT id FROM storage_bin WHERE cityname = {_CITY1}) GROUP BY 1, 2)
+{_LISTING}
+"""

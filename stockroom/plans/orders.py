@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.orders import current_orders, distinct_lines, lines_with_current_order
-from stockroom.operators.pricing import prices_in_force
-from stockroom.operators.writes import delete_by_keys
-from stockroom.schema import ROW_KEYS, STATUS_CANCELLED, STATUS_NEW
+from stockroom.operators.pricing import OFFER, prices_around, prices_in_force
+from stockroom.operators.writes import delete_by_keys, update_by_key
+from stockroom.schema import ROW_KEYS, STATUS_CANCELLED, STATUS_CONFIRMED, STATUS_NEW
 from stockroom.sources.tables import Tables
 
 ORDER_COLS = ("orderstatus", "orderdate", "customerid", "promocodeid")
@@ -109,8 +109,8 @@ def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
 
     An order without lines has price 0.00; a line without a price makes the order's
     price NULL.  The storefront figures are replaced.  ``total_mode='old_price'`` gives
-    the legacy total, computed from the price stored before this update (so a new
-    order's total is its delivery cost alone).
+    the legacy total: the stored total plus the stored price, both as they were before the
+    update.
     """
     sums = priced_lines(t, as_of).groupBy("salesorderid").agg(
         F.sum("price").alias("_sum"), F.max(F.col("price").isNull().cast("int")).alias("_missing")
@@ -125,11 +125,10 @@ def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
     )
     if total_mode not in ("full", "old_price"):
         raise ValueError("total_mode must be 'full' or 'old_price'")
-    delivery = F.coalesce(F.col("deliverycost"), F.lit(0))
     if total_mode == "old_price":
-        total = (F.coalesce(F.col("price"), F.lit(0)) + delivery).cast("decimal(15,2)")
+        total = (F.col("total") + F.col("price")).cast("decimal(15,2)")
         return joined.withColumn("total", total).withColumn("price", price).drop("_sum", "_missing")
-    total = (F.col("price") + delivery).cast("decimal(15,2)")
+    total = (F.col("price") + F.coalesce(F.col("deliverycost"), F.lit(0))).cast("decimal(15,2)")
     return joined.withColumn("price", price).withColumn("total", total).drop("_sum", "_missing")
 
 
@@ -137,6 +136,22 @@ def order_totals(t: Tables, as_of) -> DataFrame:
     return orders_with_totals(t, as_of).select("id", "ordernumber", "price", "total")
 
 
+def order_line_cost_freeze(t: Tables) -> DataFrame:
+    """Distinct order lines with missing unit costs filled for confirmed orders, and ``fixed_on``.
+
+    A missing cost becomes the price in force on the day the order was first confirmed, which is
+    then ``fixed_on``.  Stored costs stay, as do lines of unconfirmed orders and of offers without a price.
+    """
+    lines = distinct_lines(t["order_line"]).withColumns({
+        "unitcost": F.col("unitcost").cast("decimal(15,2)"), "fixed_on": F.lit(None).cast("date")})
+    confirmed = t["shop_order"].where(F.col("orderstatus") == STATUS_CONFIRMED).groupBy(
+        F.col("id").alias("salesorderid")).agg(F.to_date(F.min("changed_at")).alias("day"))
+    missing = lines.where("unitcost is null").join(confirmed, "salesorderid").select(*ROW_KEYS["order_line"], *OFFER, "day")
+    costs = missing.join(prices_around(t["offer_price"], missing), [*OFFER, "day"]).where("price is not null")
+    return update_by_key(lines, costs.select(*ROW_KEYS["order_line"], "price", "day"), list(ROW_KEYS["order_line"]),
+                         {"unitcost": F.col("new_price"), "fixed_on": F.col("new_day")})
+
+
 def cancelled_order_ids(t: Tables) -> DataFrame:
     versions = t["shop_order"].select("id", "changed_at", "orderstatus")
     return current_orders(versions).where(F.col("orderstatus") == F.lit(STATUS_CANCELLED)).select("id")
@@ -263,6 +278,25 @@ SELECT c.id, c.ordernumber,
 FROM curfull c LEFT JOIN s ON s.salesorderid = c.id
 """
 
+ORDER_TOTALS_OLD_PRICE_SQL = f"""
+SELECT t.id, t.ordernumber, t.price, CAST(c.total + c.price AS DECIMAL(15,2)) AS total
+FROM ({ORDER_TOTALS_SQL}) t JOIN (
+  SELECT id, total, price, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC,
+         coalesce(list_position(['Новый','Подтвержден','Оплачен','Доставлен','Отменен'], orderstatus), 0) DESC,
+         {_TIE_BREAK}) AS rn FROM shop_order) c ON c.id = t.id AND c.rn = 1
+"""
+
+ORDER_LINE_COST_FREEZE_SQL = """
+WITH c AS (SELECT id, min(changed_at)::DATE AS day FROM shop_order WHERE orderstatus = 'Подтвержден' GROUP BY 1),
+l AS (SELECT DISTINCT l.salesorderid, l.orderline, l.productid, l.vendorid, l.unitcost, c.day
+      FROM order_line l LEFT JOIN c ON c.id = l.salesorderid),
+f AS (SELECT l.*, (SELECT arg_min(p.unitcost, (-epoch(p.fromdate), p.unitcost)) FROM offer_price p
+                   WHERE p.productid = l.productid AND p.vendorid = l.vendorid AND p.fromdate <= l.day) AS price FROM l)
+SELECT salesorderid, orderline, productid, vendorid, coalesce(unitcost, price) AS unitcost,
+       CASE WHEN unitcost IS NULL AND price IS NOT NULL THEN day END AS fixed_on
+FROM f
+"""
+
 ORDER_PURGE_CANCELLED_SQL = f"""
 WITH {_CURRENT}
 SELECT DISTINCT * FROM order_line

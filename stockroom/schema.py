@@ -97,6 +97,7 @@ DELIVERY_SLOTS = ("10:00-14:00", "14:00-18:00", "18:00-22:00")
 SHIPMENT_STATUSES = ("В сборке", "У курьера", "Доставлен")
 
 STATUS_NEW = "Новый"
+STATUS_CONFIRMED = "Подтвержден"
 STATUS_PAID = "Оплачен"
 STATUS_DELIVERED = "Доставлен"
 STATUS_CANCELLED = "Отменен"

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm import elias_fano
-from stockroom.llm.common import blank_words, read_documents, small_letters
+from stockroom.llm.common import hash_words, read_documents
 from stockroom.sources.storage import run_folder, write_table
 
 LEAST_SHARE = 2.0 ** -24
@@ -33,11 +33,8 @@ LEAST_SHARE = 2.0 ** -24
 DISCOUNT = 0.5
 #: Steps of a stored logarithm in one power of ten.
 STEPS = 4096
-
-
-def _tokens() -> Column:
-    """The text's words and one end token as hashes; no word is empty, so '' can mark the end."""
-    return F.transform(F.concat(blank_words(small_letters(F.col("text"))), F.array(F.lit(""))), lambda w: F.xxhash64(w))
+#: The token that ends every text, in place of a word's hash.
+END = 0
 
 
 def _quantised(logarithms: np.ndarray) -> np.ndarray:
@@ -82,10 +79,9 @@ def _share(spark, arrays: dict[str, np.ndarray]) -> str:
 
 
 def _flat(batch):
-    """All tokens of a batch and where each text starts."""
-    column = batch.column("tokens")
-    offsets = column.offsets.to_numpy()
-    return column.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets[:-1] - offsets[0]
+    """All tokens of a batch, an end after each text's words, and where each text starts."""
+    words, edges = hash_words(batch.column("text"))
+    return np.insert(words, edges[1:], END).view(np.int64), edges[:-1] + np.arange(batch.num_rows)
 
 
 def _count_words(batches):
@@ -128,7 +124,7 @@ def _score(name: str, end: int):
             rare = words < 0
             lengths = np.diff(np.append(starts, len(tokens)))
             offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))))
-            rest = [n for n in batch.schema.names if n != "tokens"]
+            rest = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(n) for n in rest], pa.array(lengths), pa.array(np.add.reduceat(base, starts)),
                 pa.array(np.add.reduceat(logs, starts)),
@@ -162,7 +158,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    learned = docs.where(learn).select(_tokens().alias("tokens"))
+    learned = docs.where(learn).select("text")
     words = write_table(learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                         f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -172,9 +168,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     order = np.argsort(hashes.view(np.uint64))
     hashes, counts = hashes.view(np.uint64)[order], counts[order]
     nothing = np.empty(0, np.int64)
-    end_hash = np.array([spark.range(1).select(F.xxhash64(F.lit(""))).first()[0]])
     first = _share(spark, _trie_arrays(hashes, counts, nothing, nothing, total, distinct))
-    end = int(elias_fano.Sequence(elias_fano.encode(hashes)).find(end_hash.view(np.uint64))[0])
+    end = int(elias_fano.Sequence(elias_fano.encode(hashes)).find(np.array([END]))[0])
     pairs = (
         learned.mapInArrow(_count_pairs(first, end), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least).toArrow().sort_by("pair")
@@ -182,8 +177,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     trie = _share(spark, _trie_arrays(
         hashes, counts, pairs.column("pair").to_numpy(), pairs.column("n").to_numpy(), total, distinct))
 
-    rest = docs.drop("text", "tokens", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rows = docs.select(*rest.columns, F.monotonically_increasing_id().alias("_row"), _tokens().alias("tokens"))
+    rest = docs.drop("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    rows = docs.select(*rest.columns, F.monotonically_increasing_id().alias("_row"), "text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
     parts = write_table(rows.mapInArrow(
         _score(trie, end), f"{kinds}, _row long, n_tokens long, base_part double, score_part double, rare array<long>"),

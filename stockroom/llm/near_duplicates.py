@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import blank_words, read_documents, small_letters
+from stockroom.llm.common import hash_words, read_documents
 from stockroom.llm.components import connected_components
 from stockroom.sources.storage import run_folder, write_table
 
@@ -47,7 +47,6 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if not len(words):
         return np.empty(0, np.uint64)
     size = min(size, len(words))
-    words = words.view(np.uint64)
     runs = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         runs = (runs ^ words[i:len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -85,11 +84,9 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def _sketch(size: int):
     def sketch(batches):
         for batch in batches:
-            words = batch.column("words")
-            flat = words.values.to_numpy(zero_copy_only=False)
-            offsets = words.offsets.to_numpy()
-            sets = [shingle_hashes(flat[a:b], size) for a, b in zip(offsets, offsets[1:])]
-            rest = [n for n in batch.schema.names if n != "words"]
+            words, edges = hash_words(batch.column("text"))
+            sets = [shingle_hashes(words[a:b], size) for a, b in zip(edges, edges[1:])]
+            rest = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(n) for n in rest],
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -109,10 +106,6 @@ def _bands(batches):
             ["band", "key", "class"])
 
 
-def _word_hashes(text: str):
-    return F.transform(blank_words(small_letters(F.col(text))), lambda w: F.xxhash64(w))
-
-
 def _likely(least: float):
     """Keep pairs whose registers make a similarity of ``least`` possible."""
     def likely(batches):
@@ -158,7 +151,7 @@ class _Classes:
 
     def __init__(self, docs: DataFrame, shingle: int, threshold: float, folder: str):
         self.docs, self.shingle, self.threshold, self.folder = docs, shingle, threshold, folder
-        sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes("text").alias("words"))
+        sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         self.sketches = write_table(sketched.mapInArrow(
             _sketch(shingle), "doc_id long, text_hash long, n_shingles long, class binary, registers binary"),
             f"{folder}/sketches")
@@ -184,7 +177,7 @@ class _Classes:
         return write_table(
             self.docs.withColumn("_hash", F.xxhash64("text"))
             .join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash")))
-            .select("class", _word_hashes("text").alias("words"))
+            .select("class", "text")
             .mapInArrow(self._sets, "class binary, shingles binary").dropDuplicates(["class"]),
             f"{self.folder}/{step}-sets")
 
@@ -236,10 +229,9 @@ class _Classes:
 
         def sets(batches):
             for batch in batches:
-                words = batch.column("words")
-                flat, offsets = words.values.to_numpy(zero_copy_only=False), words.offsets.to_numpy()
+                words, edges = hash_words(batch.column("text"))
                 yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(
-                    [shingle_hashes(flat[a:b], size).tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())],
+                    [shingle_hashes(words[a:b], size).tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
                     ["class", "shingles"])
         return sets
 

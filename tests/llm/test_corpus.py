@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontamination, elias_fano, language_model, licenses, mixing, near_duplicates, quality
+from stockroom.llm import common, decontamination, elias_fano, language_model, licenses, mixing, near_duplicates, quality
 from stockroom.llm import repeats, sharding, suffixes, token_counts, token_output
 from tests.llm import brute
 
@@ -171,10 +172,21 @@ def test_suffixes_are_sorted():
         assert sorted(order) == list(range(len(text))) and ends == sorted(ends)
 
 
+def test_equal_words_alone_share_a_hash(monkeypatch):
+    texts = [None, "", " \n", *(text for _, text in PAIRS), "ab", "ba AB", "a b\x0bÉ é", "x" * 70_000 + " y"]
+    words = [brute.BLANK_WORD.findall(brute.small(text)) for text in texts]
+    for piece in (1, 5000, 1 << 20):
+        monkeypatch.setattr(common, "HASHED_BYTES", piece)
+        hashes, edges = common.hash_words(pa.array(["cut off", *texts])[1:])
+        assert np.diff(edges).tolist() == list(map(len, words))
+        pairs = set(zip((w for ws in words for w in ws), hashes.tolist()))
+        assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
 def test_sorted_numbers_are_found():
     rng = np.random.default_rng(0)
     for n, top in ((0, 1), (1, 10), (900, 1 << 62), (3000, 5000)):
-        values = np.unique(rng.integers(0, top, n, dtype=np.uint64))
+        values = np.unique(np.append(rng.integers(0, top, n, dtype=np.uint64), np.arange(top, top + n // 2, dtype=np.uint64)))
         sequence = elias_fano.Sequence(elias_fano.encode(values))
         asked = np.concatenate([values, values + np.uint64(1)])
         places = {int(v): i for i, v in enumerate(values)}

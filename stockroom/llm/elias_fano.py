@@ -75,15 +75,18 @@ class Sequence:
         bucket = np.minimum(values >> U(self.low), U(self.zeros[-1] - 2)).astype(np.int64)
         inside = np.flatnonzero(bucket == (values >> U(self.low)).astype(np.int64))
         bucket, wanted = bucket[inside], values[inside] & ((U(1) << U(self.low)) - U(1))
-        at = self._bucket_start(bucket)
-        while len(inside):  # successors within the bucket, which holds one or two numbers on average
-            bit = at + bucket
-            open_ = (self.words[bit >> 6] >> (bit & 63).astype(U) & U(1)).astype(bool)
-            inside, at, bucket, wanted = inside[open_], at[open_], bucket[open_], wanted[open_]
-            found = self._low_bits(at)
-            same, more = found == wanted, found < wanted
-            out[inside[same]] = at[same]
-            inside, at, bucket, wanted = inside[more], at[more] + 1, bucket[more], wanted[more]
+        # Successors within the bucket.  Most hold one or two numbers, those of a frequent context thousands.
+        at, end = self._bucket_start(bucket), self._bucket_start(bucket + 1)
+        filled = at < end
+        inside, wanted, at, high = inside[filled], wanted[filled], at[filled], end[filled] - 1
+        todo = np.arange(len(inside))
+        while len(todo := todo[at[todo] < high[todo]]):
+            middle = (at[todo] + high[todo]) >> 1
+            less = self._low_bits(middle) < wanted[todo]
+            at[todo[less]] = middle[less] + 1
+            high[todo[~less]] = middle[~less]
+        same = self._low_bits(at) == wanted
+        out[inside[same]] = at[same]
         return out
 
 

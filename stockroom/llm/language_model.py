@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ DISCOUNT = 0.5
 STEPS = 4096
 #: The token that ends every text, in place of a word's hash.
 END = 0
+#: Bytes of text that a task takes at a time, which bounds its memory; a longer text is taken whole.
+PART_BYTES = 1 << 22
 
 
 def _quantised(logarithms: np.ndarray) -> np.ndarray:
@@ -78,6 +81,15 @@ def _share(spark, arrays: dict[str, np.ndarray]) -> str:
     return name
 
 
+def _parts(batches):
+    """The batches, cut where they hold more than ``PART_BYTES`` of text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
+        for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(first, last - first)
+
+
 def _flat(batch):
     """All tokens of a batch, an end after each text's words, and where each text starts."""
     words, edges = hash_words(batch.column("text"))
@@ -85,7 +97,7 @@ def _flat(batch):
 
 
 def _count_words(batches):
-    for batch in batches:
+    for batch in _parts(batches):
         words, n = np.unique(_flat(batch)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
@@ -93,7 +105,7 @@ def _count_words(batches):
 def _count_pairs(name: str, end: int):
     def count(batches):
         trie = shared_trie(name)
-        for batch in batches:
+        for batch in _parts(batches):
             tokens, starts = _flat(batch)
             if len(tokens):
                 _, keys = trie.pair_keys(trie.numbers(tokens), starts, end)
@@ -108,7 +120,7 @@ def _score(name: str, end: int):
         trie = shared_trie(name)
         word_logs = np.append(trie.word_logs, 0.0)  # -1 stands for a rare word, whose part is added later
         spare_logs = np.append(trie.spare_logs / -STEPS, 0.0)
-        for batch in batches:
+        for batch in _parts(batches):
             tokens, starts = _flat(batch)
             if not len(tokens):
                 continue

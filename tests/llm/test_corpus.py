@@ -193,7 +193,9 @@ def test_sorted_numbers_are_found():
         assert sequence.find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
-def test_scores_of_single_words_and_held_out_texts(docs):
+@pytest.mark.parametrize("part_bytes", [100, 1 << 22])
+def test_scores_of_single_words_and_held_out_texts(docs, monkeypatch, part_bytes):
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
     rows = language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect()
     tokens = {d: [*brute.BLANK_WORD.findall(brute.small(text)), None] for d, text in PAIRS}
     counts = Counter(t for d, ts in tokens.items() if d % 5 != 1 for t in ts)

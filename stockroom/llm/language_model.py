@@ -1,14 +1,18 @@
 """Scoring texts with an n-gram model kept as an Elias-Fano trie.
 
-The first level of the trie holds words by hash, the second the pairs of words seen together,
-under their first word: a pair's number is its second word's place within the range of its
-first, so each level is one sorted sequence and a search looks for the successor within a
-context.  Probabilities are smoothed by absolute discounting and quantised.
+The first level of the trie holds words by hash, the second the pairs of words seen together.
+A pair is kept as one number, its first word's times the count of words plus its second's, so
+each level is one sorted sequence, in which the pairs of a first word stand side by side.
+Probabilities are smoothed by absolute discounting; what pairs add to them is quantised.
 
 A word or pair enters the trie if it makes up at least ``LEAST_SHARE`` of all training
 tokens.  At most ``1 / LEAST_SHARE`` can do so, which bounds the file that every executor
-maps into memory, whatever the size of the corpus.  The other words aren't lost: their exact
-counts come by a join, and as each of them is rare, none is a hot key.
+maps into memory, whatever the size of the corpus.  The trie only saves work: the exact counts
+of all words and pairs are kept in tables, and what a text has besides the trie's comes by a join.
+
+A text's score is a sum of three parts, so each can come from the trie or from a table: the
+logarithm of each word's own share, that of the mass that each word spares for followers it
+wasn't seen with, and for each pair that was seen, what it gains over one that wasn't.
 """
 
 from __future__ import annotations
@@ -36,12 +40,15 @@ DISCOUNT = 0.5
 STEPS = 4096
 #: The token that ends every text, in place of a word's hash.
 END = 0
+#: The highest bit, set in the codes of rare words and in the keys of their pairs.
+RARE = np.int64(-1 << 63)
 #: Bytes of text that a task takes at a time, which bounds its memory; a longer text is taken whole.
 PART_BYTES = 1 << 22
 
 
-def _quantised(logarithms: np.ndarray) -> np.ndarray:
-    return np.minimum(np.round(-logarithms * STEPS), 65535).astype(np.uint16)
+def _gain(n, types, word_log):
+    """How much likelier a pair seen ``n`` times is than one left to the spared mass, as a logarithm in steps."""
+    return np.round(np.log10(1 + (n - DISCOUNT) / (DISCOUNT * types * 10 ** word_log)) * STEPS).astype(np.int64)
 
 
 class Trie:
@@ -51,21 +58,27 @@ class Trie:
         arrays = elias_fano.map_arrays(path)
         level = lambda k: elias_fano.Sequence({n[2:]: a for n, a in arrays.items() if n.startswith(f"{k}.")})
         self.words, self.pairs = level(1), level(2)
-        self.word_logs, self.spare_logs, self.pair_logs = arrays["word_logs"], arrays["spare_logs"], arrays["pair_logs"]
+        self.word_logs, self.types, self.spare_logs = arrays["word_logs"], arrays["types"], arrays["spare_logs"]
+        self.pair_gains = arrays["pair_gains"]
         #: Words that come first, and second, in any pair of the trie; most pairs of a text can't be in it.
         self.is_first, self.is_second = arrays["is_first"], arrays["is_second"]
+        self.end = self.codes(np.array([END]))[0]
 
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number among the words, -1 for the rare ones."""
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's number among the words; for the rare ones their hash, made negative."""
         distinct, back = np.unique(tokens.view(np.uint64), return_inverse=True)
-        return self.words.find(distinct)[back]
+        numbers = self.words.find(distinct)
+        return np.where(numbers >= 0, numbers, distinct.view(np.int64) | RARE)[back]
 
-    def pair_keys(self, words: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The number before each token, and both tokens' key, -1 if either is rare; a text starts after an end."""
-        before = np.empty_like(words)
-        before[1:] = words[:-1]
-        before[starts] = end
-        return before, np.where((before >= 0) & (words >= 0), before * self.words.n + words, -1)
+    def pair_keys(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code before each token, and both tokens' key, a negative hash if either is rare; a text starts after an end."""
+        before = np.empty_like(codes)
+        before[1:] = codes[:-1]
+        before[starts] = self.end
+        keys = before * self.words.n + codes
+        rare = np.flatnonzero((before | codes) < 0)
+        keys[rare] = before[rare] * np.int64(0x1E3779B97F4A7C15) + codes[rare] | RARE
+        return before, keys
 
 
 @lru_cache(maxsize=2)
@@ -102,76 +115,118 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
 
-def _count_pairs(name: str, end: int):
+def _code_words(name: str):
+    def code(batches):
+        for batch in batches:
+            codes = shared_trie(name).codes(batch.column("word").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(codes), batch.column("n")], ["word", "n"])
+    return code
+
+
+def _count_pairs(name: str):
+    """Counts by key, with both words' codes where the key is a hash."""
     def count(batches):
         trie = shared_trie(name)
         for batch in _parts(batches):
             tokens, starts = _flat(batch)
             if len(tokens):
-                _, keys = trie.pair_keys(trie.numbers(tokens), starts, end)
+                codes = trie.codes(tokens)
+                before, keys = trie.pair_keys(codes, starts)
                 pairs, n = np.unique(keys[keys >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+                rare = np.flatnonzero(keys < 0)
+                hashed, at, n_hashed = np.unique(keys[rare], return_index=True, return_counts=True)
+                none = np.zeros(len(pairs), np.int64)
+                columns = ((pairs, hashed), (none, before[rare[at]]), (none, codes[rare[at]]), (n, n_hashed))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["pair", "first", "second", "n"])
     return count
 
 
-def _score(name: str, end: int):
-    """Sums over the words in the trie, and the hashes of the others."""
+def _pair_gains(name: str):
+    """What pairs of the trie's words gain that aren't in it themselves."""
+    def gains(batches):
+        trie = shared_trie(name)
+        for batch in batches:
+            first, second = np.divmod(batch.column("pair").to_numpy(), max(trie.words.n, 1))
+            gain = _gain(batch.column("n").to_numpy(), trie.types[first], trie.word_logs[second])
+            yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(gain)], ["pair", "gain"])
+    return gains
+
+
+def _score(name: str):
+    """Sums over what is in the trie, the codes of the other words and the keys of the other pairs."""
     def score(batches):
         trie = shared_trie(name)
-        word_logs = np.append(trie.word_logs, 0.0)  # -1 stands for a rare word, whose part is added later
-        spare_logs = np.append(trie.spare_logs / -STEPS, 0.0)
+        word_logs, spare_logs = np.append(trie.word_logs, 0.0), np.append(trie.spare_logs, 0.0)
         for batch in _parts(batches):
             tokens, starts = _flat(batch)
             if not len(tokens):
                 continue
-            words = trie.numbers(tokens)
-            before, keys = trie.pair_keys(words, starts, end)
-            pairs = np.full(len(keys), -1)
+            codes = trie.codes(tokens)
+            before, keys = trie.pair_keys(codes, starts)
             likely = np.flatnonzero(keys >= 0)
-            likely = likely[trie.is_first[before[likely]] & trie.is_second[words[likely]]]
+            likely = likely[trie.is_first[before[likely]] & trie.is_second[codes[likely]]]
             distinct, back = np.unique(keys[likely], return_inverse=True)
-            pairs[likely] = trie.pairs.find(distinct)[back]
+            places = trie.pairs.find(distinct)[back]
+            found, places = likely[places >= 0], places[places >= 0]
+            words = np.maximum(codes, -1)  # -1 stands for a rare word, whose parts are added later
             base = word_logs[words]
-            logs = np.where(pairs >= 0, np.append(trie.pair_logs, 0)[pairs] / -STEPS, spare_logs[before] + base)
-            rare = words < 0
-            lengths = np.diff(np.append(starts, len(tokens)))
-            offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))))
+            # Every token comes before another one once, the end before the text's first word.
+            logs = base + spare_logs[words]
+            logs[found] += trie.pair_gains[places] / STEPS
+            missed = np.ones(len(keys), bool)
+            missed[found] = False
             rest = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([
-                *[batch.column(n) for n in rest], pa.array(lengths), pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(logs, starts)),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[rare]))],
-                [*rest, "n_tokens", "base_part", "score_part", "rare"])
+                *[batch.column(n) for n in rest], pa.array(np.diff(np.append(starts, len(tokens)))),
+                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts)),
+                _lists(codes, codes < 0, starts), _lists(keys, missed, starts)],
+                [*rest, "n_tokens", "base_part", "score_part", "rare", "missed"])
     return score
 
 
-def _trie_arrays(words, counts, pairs, pair_counts, total: int, distinct: int) -> dict[str, np.ndarray]:
-    """The trie of the frequent words, sorted by hash, and pairs, sorted by key."""
+def _lists(values: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """The chosen values of each text."""
+    offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(chosen.astype(np.int64), starts))))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen]))
+
+
+def _trie_arrays(words, counts, types, pairs, pair_counts, total: int, distinct: int) -> dict[str, np.ndarray]:
+    """The trie of the frequent words, sorted by hash, and pairs, sorted by key; ``types`` counts each word's followers."""
     word_logs = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
     context, word = np.divmod(pairs, max(len(words), 1))
-    seen = (pair_counts - DISCOUNT) / counts[context]
-    spare = np.maximum(1 - np.bincount(context, seen, len(words)), 1e-9)
-    pair_logs = np.log10(seen + spare[context] * 10 ** word_logs[word])
+    gains = _gain(pair_counts, types[context], word_logs[word])
     return {
         **{f"1.{n}": a for n, a in elias_fano.encode(words).items()}, "word_logs": word_logs,
-        **{f"2.{n}": a for n, a in elias_fano.encode(pairs).items()}, "pair_logs": _quantised(pair_logs),
-        "spare_logs": _quantised(np.log10(spare)),
+        "types": types.astype(np.uint32), "spare_logs": np.log10(DISCOUNT * types / counts).astype(np.float32),
+        **{f"2.{n}": a for n, a in elias_fano.encode(pairs).items()},
+        "pair_gains": np.minimum(gains, 65535).astype(np.uint16),
         "is_first": np.bincount(context, minlength=len(words)) > 0, "is_second": np.bincount(word, minlength=len(words)) > 0,
     }
 
 
+def _write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and free the shuffle files it was made from, which nothing reads again."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return write_table(df, path)
+    finally:
+        conf.set(name, before)
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every document with a model of those for which ``learn`` is true.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (those seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability by smoothed single words) and ``score`` (by the trie).
+    ``base_score`` (log10 probability by smoothed single words) and ``score`` (by words and pairs).
     ``docs`` needs ``text``, which is dropped; a null or empty text has an end alone.  With
-    nothing to learn from, every token counts as unseen.  Words are known by 64-bit hash.
+    nothing to learn from, every token counts as unseen.  Words and pairs are known by 64-bit hash.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
     learned = docs.where(learn).select("text")
-    words = write_table(learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+    words = _write_once(learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                         f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(2, total * LEAST_SHARE)
@@ -180,31 +235,50 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     order = np.argsort(hashes.view(np.uint64))
     hashes, counts = hashes.view(np.uint64)[order], counts[order]
     nothing = np.empty(0, np.int64)
-    first = _share(spark, _trie_arrays(hashes, counts, nothing, nothing, total, distinct))
-    end = int(elias_fano.Sequence(elias_fano.encode(hashes)).find(np.array([END]))[0])
-    pairs = (
-        learned.mapInArrow(_count_pairs(first, end), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least).toArrow().sort_by("pair")
-    )
+    numbers = _trie_arrays(hashes, counts, np.ones_like(counts), nothing, nothing, total, distinct)
+    first = _share(spark, {n: a if n[1] == "." else a[:0] for n, a in numbers.items()})  # the levels alone
+    pairs = _write_once(
+        learned.mapInArrow(_count_pairs(first), "pair long, first long, second long, n long")
+        .groupBy("pair").agg(F.max("first").alias("first"), F.max("second").alias("second"), F.sum("n").alias("n")),
+        f"{folder}/pairs")
+    context = F.when(F.col("pair") < 0, F.col("first")).otherwise(F.expr(f"pair div {max(len(hashes), 1)}"))
+    known = _write_once(
+        words.mapInArrow(_code_words(first), "word long, n long")
+        .join(pairs.groupBy(context.alias("word")).agg(F.count(F.lit(1)).alias("types")), "word"), f"{folder}/known")
+    types = known.where("word >= 0").select("word", "types").toArrow().sort_by("word").column("types").to_numpy()
+    in_trie = (F.col("pair") >= 0) & (F.col("n") >= least)
+    top = pairs.where(in_trie).select("pair", "n").toArrow().sort_by("pair")
     trie = _share(spark, _trie_arrays(
-        hashes, counts, pairs.column("pair").to_numpy(), pairs.column("n").to_numpy(), total, distinct))
+        hashes, counts, types, top.column("pair").to_numpy(), top.column("n").to_numpy(), total, distinct))
 
     rest = docs.drop("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     rows = docs.select(*rest.columns, F.monotonically_increasing_id().alias("_row"), "text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    parts = write_table(rows.mapInArrow(
-        _score(trie, end), f"{kinds}, _row long, n_tokens long, base_part double, score_part double, rare array<long>"),
-        f"{folder}/parts")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
-    added = (
-        parts.select("_row", F.explode("rare").alias("word")).join(words, "word", "left")
-        .groupBy("_row").agg(F.sum(log).alias("_log"), F.count(F.when(F.col("n").isNull(), 1)).alias("_unknown"))
+    parts = _write_once(rows.mapInArrow(
+        _score(trie), f"{kinds}, _row long, n_tokens long, base_part double, score_part double, "
+        "rare array<long>, missed array<long>"), f"{folder}/parts")
+    share = (F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1))
+    of_words = parts.select("_row", F.explode("rare").alias("word")).join(known.where("word < 0"), "word", "left").select(
+        "_row", F.log10(share).alias("log"), F.coalesce(F.log10(DISCOUNT * F.col("types") / F.col("n")), F.lit(0.0)).alias("spare"),
+        F.col("n").isNull().cast("long").alias("unknown"))
+    hashed = (
+        pairs.where("pair < 0").withColumnRenamed("n", "n_pair")
+        .join(known.select(F.col("word").alias("first"), "types"), "first")
+        .join(known.select(F.col("word").alias("second"), "n"), "second")
+        .select("pair", F.round(F.log10(1 + (F.col("n_pair") - DISCOUNT) / (DISCOUNT * F.col("types") * share)) * STEPS).cast("long").alias("gain"))
     )
+    gains = pairs.where((F.col("pair") >= 0) & ~in_trie).select("pair", "n").mapInArrow(
+        _pair_gains(trie), "pair long, gain long").union(hashed)
+    of_pairs = parts.select("_row", F.explode("missed").alias("pair")).join(gains, "pair").select(
+        "_row", F.lit(0.0).alias("log"), (F.col("gain") / STEPS).alias("spare"), F.lit(0).cast("long").alias("unknown"))
+    added = of_words.union(of_pairs).groupBy("_row").agg(
+        F.sum("log").alias("_log"), F.sum("spare").alias("_gain"), F.sum("unknown").alias("_unknown"))
+    log = F.coalesce("_log", F.lit(0.0))
     return parts.join(added, "_row", "left").select(
         *rest.columns, "n_tokens", (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("_log", F.lit(0.0))).alias("base_score"),
-        (F.col("score_part") + F.coalesce("_log", F.lit(0.0))).alias("score"),
+        (F.col("base_part") + log).alias("base_score"),
+        (F.col("score_part") + log + F.coalesce("_gain", F.lit(0.0))).alias("score"),
     )
 
 

@@ -209,6 +209,26 @@ def test_scores_of_single_words_and_held_out_texts(docs, monkeypatch, part_bytes
     assert sum(r["score"] - r["base_score"] for r in rows if r["doc_id"] % 5 != 1) > 0
 
 
+@pytest.mark.parametrize("least_share", [2.0 ** -24, 0.003, 1.0])
+def test_every_pair_counts_however_rare(docs, monkeypatch, least_share):
+    monkeypatch.setattr(language_model, "LEAST_SHARE", least_share)
+    tokens = {d: [None, *brute.BLANK_WORD.findall(brute.small(text)), None] for d, text in PAIRS}
+    learned = [ts for d, ts in tokens.items() if d % 5 != 1]
+    counts, pairs = Counter(t for ts in learned for t in ts[1:]), Counter(p for ts in learned for p in zip(ts, ts[1:]))
+    followers, total = Counter(first for first, _ in pairs), sum(counts.values())
+
+    def log(first, second):
+        share = (counts[second] + 0.5) / (total + 0.5 * (len(counts) + 1))
+        if not counts[first]:
+            return math.log10(share)
+        return math.log10((max(pairs[first, second] - 0.5, 0) + 0.5 * followers[first] * share) / counts[first])
+
+    for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect():
+        own = tokens[r["doc_id"]]
+        # The trie rounds what a pair gains to a step.
+        assert math.isclose(r["score"], sum(map(log, own, own[1:])), abs_tol=len(own) / language_model.STEPS / 2 + 1e-6)
+
+
 def test_token_counts_are_those_of_the_library_and_cached(docs, tmp_path):
     from tokenizers import Tokenizer
 

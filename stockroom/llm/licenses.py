@@ -4,7 +4,9 @@ Every pair of neighbouring words in a text votes for the places of the notices a
 same pair stands.  The difference of the two places is the diagonal: the pairs of one
 occurrence share it.  A short phrase must have the votes of all its pairs on one diagonal.
 A longer notice may differ by a few words; what it gains or loses shifts the diagonal, so
-neighbouring diagonals are merged before its votes are counted.
+neighbouring diagonals are merged before its votes are counted.  Notices of different licenses
+may differ by a few words too, so the words that the votes point to are read again: those that
+make it this license must be among them.
 """
 
 from __future__ import annotations
@@ -17,17 +19,18 @@ from stockroom.sources.storage import run_folder, write_table
 
 #: Labels of phrases that must stand word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Labels of notices that may differ in some words; at most 60 words each.
+#: Labels of notices that may differ in some words, at most 60 words each, and what they must say
+#: all the same, in this order: names in one piece, versions, and terms.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "released under the mit license": "mit",
+    "licensed under the apache license version 2 0": ("apache-2.0", "apache license", "2"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "cc by nc 4"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "cc by sa 4"),
+    "released under the mit license": ("mit", "mit license"),
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files to deal in the software without restriction": "mit",
+    "documentation files to deal in the software without restriction": ("mit", "granted", "software", "without restriction"),
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3",
+    "the following conditions are met": ("bsd", "source", "binary", "permitted", "conditions"),
+    "licensed under the gnu general public license version 3": ("gpl-3", "gnu general public license", "3"),
 }
 #: Share of a notice's pairs that must be found, and how far neighbouring diagonals may lie apart.
 LEAST_SHARE = 0.8
@@ -44,13 +47,25 @@ def _words() -> Column:
 def _template_pairs(spark) -> DataFrame:
     """A row for each pair of neighbouring words in each phrase and notice."""
     rows = []
-    for template, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+    labels = PHRASES | {text: label for text, (label, *_) in NOTICES.items()}
+    for template, (text, label) in enumerate(labels.items()):
         words = text.split()
         rows += [(template, label, text in PHRASES, len(words) - 1, i, *words[i:i + 2]) for i in range(len(words) - 1)]
     columns = "template int, label string, is_phrase boolean, n_pairs int, at int, first string, second string"
     return spark.createDataFrame(rows, columns).withColumn("pair", F.xxhash64("first", "second"))
 
 
+def _says_its_terms(words: Column) -> Column:
+    """Whether the words from ``diagonal`` to ``last_diagonal`` plus the notice's length hold what the notice must say."""
+    length = F.col("last_diagonal") - F.col("diagonal") + F.col("n_pairs") + 1
+    first = F.greatest(F.col("diagonal"), F.lit(0))
+    span = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, length + F.col("diagonal") - first), " "), F.lit(" "))
+    said = F.lit(False)
+    for template, (_, *terms) in enumerate(NOTICES.values(), len(PHRASES)):
+        said = F.when(F.col("template") == template, span.rlike(f" {'( .*)? '.join(terms)} ")).otherwise(said)
+    return said
+
+
 def license_places(docs: DataFrame) -> DataFrame:
     """Every place of a phrase or notice: document, label, first word (from 0) and share of pairs found.
 
@@ -76,9 +91,14 @@ def license_places(docs: DataFrame) -> DataFrame:
         votes.where("not is_phrase").withColumn("apart", apart.cast("int"))
         .withColumn("occurrence", F.sum("apart").over(along))
         .groupBy("doc_id", "text_hash", "template", "label", "is_phrase", "n_pairs", "occurrence")
-        .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"))
+        .agg(F.min("diagonal").alias("diagonal"), F.max("diagonal").alias("last_diagonal"), F.bit_or("found").alias("found"))
         .withColumn("share", F.bit_count("found") / F.col("n_pairs")).where(F.col("share") >= LEAST_SHARE)
     )
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
+    notices = (
+        notices.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+        .where(_says_its_terms(_words())).drop("_id", "_hash", "text").distinct()
+    )
     columns = ["doc_id", "text_hash", "label", "is_phrase", "diagonal", "share"]
     return phrases.select(*columns).unionByName(notices.select(*columns)).withColumnRenamed("diagonal", "first_word")
 

@@ -126,6 +126,24 @@ def test_licenses(docs):
     assert _by_id(found, "labels")[14] == ("cc-by,cc-by-nc,reserved",)
 
 
+def test_notices_need_their_name_and_version(spark):
+    mit = next(text for text in licenses.NOTICES if text.startswith("permission"))
+    # Notices made up for the test.
+    texts = {
+        "Licensed under the GNU General Public License version 2": "gpl",
+        "Licensed under the GNU General Public License, version 3": "gpl,gpl-3",
+        "Licensed under the GNU General Public License (GPL) version 3.": "gpl,gpl-3",
+        "Licensed under the GNU Lesser General Public License version 3": "gpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Licensed under the Apache License, Version 2": "apache-2.0",
+        mit.replace("any person", "any legal person"): "mit",
+        mit.replace("without restriction", "for study alone"): "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r["text"]: r["labels"] for r in found.collect()} == texts
+
+
 def test_near_duplicates(docs):
     got = _by_id(near_duplicates.near_duplicates(docs, 4), "n_shingles", "component_id")
     assert got == brute.near_groups(PAIRS, 4)
@@ -225,7 +243,7 @@ def test_every_pair_counts_however_rare(docs, monkeypatch, least_share):
 
     for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect():
         own = tokens[r["doc_id"]]
-        # The trie rounds what a pair gains to a step.
+        # What a pair gains is rounded to a step.
         assert math.isclose(r["score"], sum(map(log, own, own[1:])), abs_tol=len(own) / language_model.STEPS / 2 + 1e-6)
 
 

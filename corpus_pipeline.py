@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import read_documents
-from stockroom.llm.decontamination import match_items, with_coverage
+from stockroom.llm.decontamination import match_items, remove_spans, with_coverage
 from stockroom.llm.mixing import mix_documents
 from stockroom.llm.near_duplicates import keep_first
 from stockroom.llm.quality import judge_documents, text_measures
 from stockroom.llm.token_output import training_shards
 from stockroom.sources.storage import run_folder, write_table
 
+#: Words of a test item's passage from which on it is cut out of a document that stays.
+LONG_PASSAGE = 50
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -29,9 +32,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_untested(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents of which test items make up a twentieth or more."""
+    """Drop the documents of which test items make up a twentieth or more, and cut long passages out of the others."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return with_coverage(match_items(docs, items)).where("not contaminated").select(*docs.columns)
+    kept = with_coverage(match_items(docs, items)).where("not contaminated").withColumn("n_before", F.length("text"))
+    n_chars = F.coalesce(F.col("n_chars") - F.col("n_before") + F.length("text"), F.col("n_chars"))
+    return remove_spans(kept, LONG_PASSAGE, F.lit(True)).withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

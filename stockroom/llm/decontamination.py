@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,14 +214,19 @@ def with_coverage(matched: DataFrame, share: float = 0.05) -> DataFrame:
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words")))
 
 
-def remove_spans(matched: DataFrame) -> DataFrame:
-    """Cut the matched spans out of the texts of contaminated documents; other texts stay as they are."""
+def remove_spans(matched: DataFrame, least_words: int = 1, chosen: Column | None = None) -> DataFrame:
+    """Cut matched spans of ``least_words`` or more out of the chosen texts; other texts stay as they are.
+
+    Without ``chosen``, those are the texts of contaminated documents.
+    """
     data = F.col("text").cast("binary")
+    spans = F.filter("spans", lambda s: s.end_word - s.first_word >= least_words)
+    chosen = (F.col("contaminated") if chosen is None else chosen) & (F.size(spans) > 0)
     kept = F.transform(
-        F.concat(F.array(F.lit(0)), F.col("spans.end_byte")),
-        lambda start, i: F.substring(data, start + 1, F.coalesce(F.get("spans.first_byte", i), F.octet_length("text")) - start))
+        F.concat(F.array(F.lit(0)), spans["end_byte"]),
+        lambda start, i: F.substring(data, start + 1, F.coalesce(F.get(spans["first_byte"], i), F.octet_length("text")) - start))
     cut = F.aggregate(kept, F.lit(b""), lambda a, b: F.concat(a, b))
-    return matched.withColumn("text", F.when(F.col("contaminated"), F.decode(cut, "UTF-8")).otherwise(F.col("text")))
+    return matched.withColumn("text", F.when(chosen, F.decode(cut, "UTF-8")).otherwise(F.col("text")))
 
 
 def benchmark_matches(spark, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockroom.llm import common, decontamination, elias_fano, language_model, licenses, mixing, near_duplicates, quality
 from stockroom.llm import repeats, sharding, suffixes, token_counts, token_output
 from tests.llm import brute
@@ -88,6 +89,17 @@ def test_matches_in_several_passes(spark, docs, monkeypatch):
     assert _by_id(found.withColumn("n", F.size("items")), "n_words", "n") == expected
 
 
+def test_long_passages_are_cut_from_documents_that_stay(spark, scratch):
+    item, other = " ".join(f"é{i}" for i in range(60)), " ".join(f"o{i}" for i in range(3000))
+    short = " ".join(item.split()[:20])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [f"{other} {item} {other}", f"{other} {short}", f"start {item}", other, None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    expected = {0: f"{other}  {other}", 1: texts[1], 3: other, 4: None}
+    assert _by_id(corpus_pipeline.keep_untested(spark, docs, scratch), "text", "n_chars") == {
+        i: (t, len(t or "")) for i, t in expected.items()}
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix_documents(docs).collect()
     taken, targets = Counter(), {}

@@ -34,13 +34,12 @@ WORD_NOISE = 6.0
 MIN_WORDS = 50
 MIN_REFERENCE_WORDS = 1000
 
-#: Words of 3-word windows that occur again in the text.  Each window's hash carries the window's
-#: place in its low bits, so one sort of plain numbers brings equal windows together.
+#: Words of 3-word windows that occur again in the text.  Windows are sorted by their whole hash,
+#: which brings equal ones together, and keep their places beside it.
 _WINDOWS = """sort_array(transform(slice(hashes, 1, greatest(n_words - 2, 0)),
-    (h, i) -> (xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) & ~places) | i))"""
+    (h, i) -> struct(xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) as hash, bigint(i) as place)))"""
 _REPEATED = """sort_array(transform(filter(windows, (w, i) ->
-    (w | places) = (get(windows, i + 1) | places) or (w | places) = (get(windows, i - 1) | places)),
-    w -> w & places))"""
+    w.hash = get(windows, i + 1).hash or w.hash = get(windows, i - 1).hash), w -> w.place))"""
 _COVERED = """aggregate(transform(repeated, (p, i) -> least(3L, coalesce(get(repeated, i + 1) - p, 3L))),
     0L, (total, x) -> total + x)"""
 
@@ -62,8 +61,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "found": F.array(F.filter("words", lambda w: w.isin(*COMMON_WORDS))),
         "others": F.regexp_replace(text, "\\p{Ll}+", ""),
     }).drop("words", "lines")
-    placed = counted.withColumn("places", F.expr("shiftleft(1L, cast(ceil(log2(n_words + 2)) as int)) - 1"))
-    seen = placed.withColumn("windows", F.expr(_WINDOWS)).drop("hashes").withColumn("repeated", F.expr(_REPEATED))
+    seen = counted.withColumn("windows", F.expr(_WINDOWS)).drop("hashes").withColumn("repeated", F.expr(_REPEATED))
     classes = [F.regexp_count("others", F.lit(c)).cast("long") for c in CHARACTER_CLASSES]
     binned = seen.withColumns({
         "n_repeat_words": F.expr(_COVERED),
@@ -79,7 +77,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                                F.array(F.length("others").cast("long") - _total("classes"))),
         "common": F.concat("hits", F.array(F.col("n_words") - _total("hits"))),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-    }).drop("places", "windows", "repeated", "found", "others", "small", "classes", "hits")
+    }).drop("windows", "repeated", "found", "others", "small", "classes", "hits")
 
 
 def _total(counts: str) -> Column:

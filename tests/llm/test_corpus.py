@@ -131,6 +131,13 @@ def test_quality_counts(docs):
     assert not any(r["kept"] for r in judged.where("base_failed").collect())
 
 
+def test_windows_with_nearly_equal_hashes_are_no_repeats(spark):
+    # The hashes of the first two windows that end in a number share their upper 46 bits.
+    text = "left right w2202718 left right w27925659 " + " ".join(f"x{i}" for i in range(140_000))
+    row = quality.text_measures(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_words"], row["n_repeat_words"]) == (140_006, 0)
+
+
 def test_licenses(docs):
     found = licenses.scan_licenses(docs.union(docs.limit(3)))
     got = _by_id(found, "n_words", "n_base", "first_word", "last_word", "base_labels")

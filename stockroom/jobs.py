@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.plans import (
-    analytics, catalogue, customers, demand, enrich, facets, generate, loads, orders, prices, quality, reports,
-    sql_functions, text_search,
+    analytics, catalogue, customers, demand, enrich, facets, feed, fulfilment, generate, loads, orders, prices, quality, reports,
+    sales, sql_functions, text_search,
 )
 from stockroom.schema import TABLE_NAMES
 from stockroom.sources.storage import TableSet, run_folder, write_table
@@ -510,9 +510,8 @@ def generate_orders(spark: SparkSession, folder: str, n: int | None = None, seed
     out = out or run_folder(spark, "generate_orders")
     t = Tables(spark, folder)
     n = n if n is not None else t["shop_order"].select("id").distinct().count()
-    headers, lines = generate.generate_orders(t, n, seed)
-    write_table(lines, f"{out}/order_line")
-    return write_table(headers, f"{out}/shop_order", sort_within=["id"])
+    lines = write_table(generate.generate_order_lines(t, n, seed), f"{out}/order_line")
+    return write_table(generate.generate_order_headers(t, n, seed, lines), f"{out}/shop_order", sort_within=["id"])
 
 
 # ---------------------------------------------------------------- streams
@@ -613,3 +612,84 @@ def order_line_cost_freeze(spark: SparkSession, folder: str, out: str | None = N
 def customer_merge_duplicates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write customers and orders with accounts of one email merged; return the kept accounts."""
     return customers.customer_merge_duplicates(Tables(spark, folder), out or run_folder(spark, "customer_merge"))
+
+
+# ---------------------------------------------------------------- search and feed
+
+def product_spec_contains(spark: SparkSession, folder: str, wanted: dict | None = None) -> DataFrame:
+    """Products whose specifications contain a JSON document; by default those to be washed at 30 degrees."""
+    return text_search.product_spec_contains(Tables(spark, folder), {"care": {"wash": 30}} if wanted is None else wanted)
+
+
+def product_search_ranked(spark: SparkSession, folder: str, query: str = "тёплый комбинезон с капюшоном") -> DataFrame:
+    """Products with any word of the query, most relevant first."""
+    return text_search.product_search_ranked(Tables(spark, folder), query)
+
+
+def product_search_typos(spark: SparkSession, folder: str, query: str = "комбенизон сний") -> DataFrame:
+    """Products whose name holds every word of the query, typing errors forgiven."""
+    return text_search.product_search_typos(Tables(spark, folder), query)
+
+
+def catalogue_feed(spark: SparkSession, folder: str, as_of=CATALOGUE_DAY, out: str | None = None) -> DataFrame:
+    """Write one JSON document for each product on sale, one a line; return them."""
+    path = f"{out or run_folder(spark, 'catalogue_feed')}/products"
+    documents = feed.catalogue_feed(Tables(spark, folder), as_of)
+    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
+# ---------------------------------------------------------------- fulfilment
+
+def order_pick_allocation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the pick list of the open orders and their shortages; return both."""
+    out = out or run_folder(spark, "order_pick_allocation")
+    picks = write_table(fulfilment.order_pick_allocation(Tables(spark, folder)), f"{out}/allocation")
+    listed = write_table(picks.where("binid is not null"), f"{out}/pick_list")
+    return listed.unionByName(write_table(picks.where("binid is null"), f"{out}/shortages"))
+
+
+def shipment_documents(spark: SparkSession, folder: str, shipdate="2024-01-01", out: str | None = None) -> DataFrame:
+    """Write headers and lines of the shipments that the pick list calls for; return the lines."""
+    out = out or run_folder(spark, "shipment_documents")
+    picks = order_pick_allocation(spark, folder, f"{out}/picks")
+    headers, lines = fulfilment.shipment_documents(Tables(spark, folder), picks, shipdate)
+    write_table(headers, f"{out}/shipment_header")
+    return write_table(lines, f"{out}/shipment_line")
+
+
+def store_restock_plan(spark: SparkSession, folder: str, as_of=ORDERS_DAY, days: int = 90) -> DataFrame:
+    """Transfers from depots that let each store cover its recent sales."""
+    return fulfilment.store_restock_plan(Tables(spark, folder), as_of, days)
+
+
+def courier_slot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and units by city and delivery slot."""
+    return fulfilment.courier_slot_load(Tables(spark, folder))
+
+
+def pickup_shelf_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders waiting at once, by pickup site and day."""
+    return fulfilment.pickup_shelf_peak(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- sales
+
+def offer_demand_forecast(spark: SparkSession, folder: str, weight: float = 0.3, month="2024-01-01") -> DataFrame:
+    """Next month's expected sales of each offer."""
+    return sales.offer_demand_forecast(Tables(spark, folder), weight, month)
+
+
+def offer_abc_classes(spark: SparkSession, folder: str, a: int = 80, b: int = 95) -> DataFrame:
+    """Offers classed by their share of all revenue."""
+    return sales.offer_abc_classes(Tables(spark, folder), a, b)
+
+
+def order_audit_sample(spark: SparkSession, folder: str, interval: int = 100_000, start: int = 50_000) -> DataFrame:
+    """Orders to audit, picked in proportion to their value."""
+    return sales.order_audit_sample(Tables(spark, folder), interval, start)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """New buyers of each month and how many of them return in later ones."""
+    return sales.customer_cohort_retention(Tables(spark, folder))

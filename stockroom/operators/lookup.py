@@ -1,47 +1,30 @@
-"""Forward as-of lookup: the first key at or above each probe value."""
+"""Forward lookup: the first key at or above each probe's value."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.operators.running import carry
 
-def _bucket(col: str, width: int) -> Column:
-    return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
+def ceiling_lookup(probes: DataFrame, probe_col: str, keys: DataFrame, key_col: str) -> DataFrame:
+    """``probes`` plus ``ceiling``, the row of ``keys`` with the smallest ``key_col`` >= the probe's value.
 
-def ceiling_lookup(probes: DataFrame, probe_col: str, keys: DataFrame, key_col: str,
-                   bucket_width: int) -> DataFrame:
-    """``probes`` plus ``ceiling``: the smallest key >= the probe's value (NULL when none).
-
-    Values are cut into ranges of ``bucket_width``.  Inside a range, probes and keys
-    are merged in value order and each probe takes the next key at or after it, so no
-    probe-key pairs are formed.  A probe with no such key in its own range takes the
-    smallest key of the next range that has keys.  That fallback is computed over one
-    row per range, so the width should keep the number of ranges small.
+    ``ceiling`` is a struct of all columns of ``keys``, NULL where there is no such key or the
+    probe's value is NULL; among equal keys it is the row that sorts first.  Probes and keys are
+    merged in one order and each probe takes the next key after it, however far that is, so no
+    probe-key pairs are formed and no task sees all rows.
     """
-    key_type = keys.schema[key_col].dataType
-    tagged = probes.withColumn("_pid", F.monotonically_increasing_id())
-    probe_rows = tagged.select(
-        "_pid", F.col(probe_col).alias("_v"), _bucket(probe_col, bucket_width).alias("_b"),
-        F.lit(0).alias("_tag"), F.lit(None).cast(key_type).alias("_k"),
-    )
-    key_rows = keys.where(F.col(key_col).isNotNull()).select(
-        F.lit(None).cast("bigint").alias("_pid"), F.col(key_col).alias("_v"),
-        _bucket(key_col, bucket_width).alias("_b"), F.lit(1).alias("_tag"), F.col(key_col).alias("_k"),
-    )
-    # Probes sort before keys of equal value, so "this row or later" includes equal keys.
-    ahead = Window.partitionBy("_b").orderBy("_v", "_tag").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    merged = probe_rows.unionByName(key_rows)
-    in_range = merged.withColumn("_next", F.first("_k", ignorenulls=True).over(ahead)) \
-        .where(F.col("_tag") == 0).select("_pid", "_b", "_next")
-
-    ranges = (
-        probe_rows.select("_b", "_k").unionByName(key_rows.select("_b", "_k"))
-        .groupBy("_b").agg(F.min("_k").alias("_min"))
-    )
-    later = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    after = ranges.select("_b", F.first("_min", ignorenulls=True).over(later).alias("_after"))
-
-    found = in_range.join(after, "_b", "left").select("_pid", F.coalesce("_next", "_after").alias("ceiling"))
-    return tagged.join(found, "_pid", "left").drop("_pid")
+    none = F.lit(None)
+    probe, key = F.struct(*probes.columns), F.struct(*keys.columns)
+    # Probes come before keys of equal value.  Their numbers tell equal probes apart and spread them.
+    merged = probes.select(
+        F.col(probe_col).alias("_at"), none.cast(keys.select(key.alias("k")).schema["k"].dataType).alias("_tie"),
+        F.monotonically_increasing_id().alias("_number"), probe.alias("_probe"), F.lit(True).alias("_asks"),
+    ).unionByName(keys.where(F.col(key_col).isNotNull()).select(
+        F.col(key_col).alias("_at"), key.alias("_tie"), F.monotonically_increasing_id().alias("_number"),
+        none.cast(probes.select(probe.alias("p")).schema["p"].dataType).alias("_probe"), F.lit(False).alias("_asks")))
+    merged = merged.withColumn("ceiling", F.col("_tie"))
+    found = carry(merged, [], ["_at", "_tie", "_number"], ["ceiling"], ahead=True).where("_asks")
+    return found.select("_probe.*", F.when(F.col("_at").isNotNull(), F.col("ceiling")).alias("ceiling"))

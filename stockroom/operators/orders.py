@@ -48,6 +48,23 @@ def current_orders(shop_order: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(shop_order: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per order with ``orderstatus`` and ``columns`` of its newest version.
+
+    Ties go to the status later in the lifecycle, then to the greater values of ``columns`` in
+    their order, NULLs last.  A partial aggregate: each task sends one version per order on.
+    """
+    newest = F.max(F.struct("changed_at", status_rank().alias("_rank"), *columns, F.col("orderstatus").alias("status")))
+    return shop_order.groupBy("id").agg(newest.alias("_newest")).select("id", "_newest.*") \
+        .drop("changed_at", "_rank").withColumnRenamed("status", "orderstatus")
+
+
+def sold_lines_of(order_line: DataFrame, latest: DataFrame) -> DataFrame:
+    """Distinct lines with a positive count of the orders among ``latest`` that are paid or delivered."""
+    sold = latest.where(F.col("orderstatus").isin(*SOLD_STATUSES)).withColumnRenamed("id", "salesorderid")
+    return distinct_lines(order_line.where(F.col("productcount") > 0)).join(sold, "salesorderid")
+
+
 def distinct_lines(order_line: DataFrame) -> DataFrame:
     """Order lines with repeats removed (rows with one (salesorderid, orderline) are copies).
 

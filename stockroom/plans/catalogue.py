@@ -274,7 +274,9 @@ PRODUCT_SEARCH_SQL = _SEARCH_SQL.format(
     band="WHERE price <= 1000",
 )
 
-PRODUCT_SEARCH_PAGE_SQL = _SEARCH_SQL.format(where="", band="") + """
+PRODUCT_SEARCH_SQL_UNFILTERED = _SEARCH_SQL.format(where="", band="")
+
+PRODUCT_SEARCH_PAGE_SQL = PRODUCT_SEARCH_SQL_UNFILTERED + """
 ORDER BY price, product, vendor, productid, vendorid LIMIT 20 OFFSET 20
 """
 

@@ -140,52 +140,53 @@ def _order_date(pos: F.Column) -> F.Column:
     return out
 
 
-def generate_orders(t: Tables, n: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """(headers, lines) of ``n`` orders of five stocked offers each.
-
-    Customers and offers are drawn uniformly; each line is priced as of the order
-    date (lowest price on the newest date, NULL when none); the order's price sums
-    its lines and its total adds the delivery cost.
-    """
-    customers, n_customers = numbered(t["customer_account"].select(F.col("id").alias("customerid")), ["customerid"])
-    offers, n_offers = numbered(t["bin_stock"].select("productid", "vendorid").distinct(), ["productid", "vendorid"])
-
-    ids = t.spark.range(1, n + 1).select(F.col("id").cast("bigint"))
+def _dated_orders(t: Tables, n: int) -> DataFrame:
+    """Order ids 1..n with the date of their position within each run of 100 ids."""
     pos = F.pmod(F.col("id") - 1, F.lit(100)) + 1
-    heads = ids.select(
-        "id", _order_date(pos).alias("orderdate"),
-        uniform_int(seed, "order-customer", F.col("id"), 1, max(n_customers, 1)).alias("pick"),
-    ).join(customers, "pick", "left").drop("pick")
-    month = F.month("orderdate")
-    status = F.lit(STATUS_OTHER)
-    for m, label in STATUS_BY_MONTH.items():
-        status = F.when(month == m, F.lit(label)).otherwise(status)
+    return t.spark.range(1, n + 1).select(F.col("id").cast("bigint"), _order_date(pos).alias("orderdate"))
+
 
+def generate_order_lines(t: Tables, n: int, seed: int) -> DataFrame:
+    """Five lines for each of ``n`` orders: uniformly drawn stocked offers at their price on the order date."""
+    offers, n_offers = numbered(t["bin_stock"].select("productid", "vendorid").distinct(), ["productid", "vendorid"])
     line_no = F.explode(F.sequence(F.lit(1), F.lit(LINES_PER_ORDER))).alias("orderline")
-    lines = heads.select(F.col("id").alias("salesorderid"), "orderdate", line_no).select(
+    lines = _dated_orders(t, n).select(F.col("id").alias("salesorderid"), "orderdate", line_no).select(
         "salesorderid", "orderdate", F.col("orderline").cast("int"),
         uniform_int(seed, "order-offer", F.col("salesorderid") * 16 + F.col("orderline"), 1, max(n_offers, 1))
         .alias("pick"),
     ).join(offers, "pick").drop("pick")
     prices = prices_on_dates(t["offer_price"], lines.select("productid", "vendorid", F.col("orderdate").alias("day")))
-    lines = lines.join(
+    return lines.join(
         prices.withColumnRenamed("day", "orderdate"), ["productid", "vendorid", "orderdate"], "left"
     ).select(
         "salesorderid", "orderline", "productid", "vendorid", F.col("price").cast("decimal(13,2)").alias("unitcost"),
         F.lit(1).cast("smallint").alias("productcount"), F.lit(0).cast("smallint").alias("discountpercent"),
     )
+
+
+def generate_order_headers(t: Tables, n: int, seed: int, lines: DataFrame) -> DataFrame:
+    """Headers of ``n`` orders with uniformly drawn customers.
+
+    The price sums the order's ``lines`` (NULL if one has no price) and the total adds the delivery cost.
+    """
+    customers, n_customers = numbered(t["customer_account"].select(F.col("id").alias("customerid")), ["customerid"])
+    pick = uniform_int(seed, "order-customer", F.col("id"), 1, max(n_customers, 1))
+    heads = _dated_orders(t, n).withColumn("pick", pick).join(customers, "pick", "left").drop("pick")
+    month = F.month("orderdate")
+    status = F.lit(STATUS_OTHER)
+    for m, label in STATUS_BY_MONTH.items():
+        status = F.when(month == m, F.lit(label)).otherwise(status)
     sums = lines.groupBy("salesorderid").agg(
         F.sum("unitcost").alias("_sum"), F.max(F.col("unitcost").isNull().cast("int")).alias("_missing")
     )
     price = F.when(F.col("_missing") == 1, F.lit(None)).otherwise(F.col("_sum")).cast("decimal(15,2)")
     cost = F.lit(DELIVERY_COST).cast("decimal(13,2)")
-    headers = heads.join(sums.withColumnRenamed("salesorderid", "id"), "id", "left").select(
+    return heads.join(sums.withColumnRenamed("salesorderid", "id"), "id", "left").select(
         "id", F.concat(F.lit(ORDER_NUMBER_PREFIX), F.col("id").cast("string")).alias("ordernumber"),
         "orderdate", status.alias("orderstatus"), "customerid",
         F.date_add("orderdate", 1).alias("deliverydate"), F.lit(DELIVERY_SLOT).alias("deliverytimeinterval"),
         cost.alias("deliverycost"), price.alias("price"), (price + cost).cast("decimal(15,2)").alias("total"),
     )
-    return headers, lines
 
 
 GENERATE_SITES_BINS_SQL = """

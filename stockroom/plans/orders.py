@@ -25,9 +25,8 @@ ORDER_COLS = ("orderstatus", "orderdate", "customerid", "promocodeid")
 OFFER_PARTS = 16
 
 
-def _charged_orders(t: Tables) -> DataFrame:
+def _charged_orders(t: Tables, orders: DataFrame) -> DataFrame:
     """Current orders, one row each, with ``pct``, their discount."""
-    orders = current_orders(t["shop_order"].select("id", "changed_at", *ORDER_COLS))
     return order_discounts(t, orders).select(F.col("id").alias("salesorderid"), *ORDER_COLS, "pct")
 
 
@@ -92,8 +91,11 @@ def line_price(unitcost: F.Column, count: F.Column, pct: F.Column) -> F.Column:
     return F.round(gross / F.lit(100).cast("decimal(10,0)"), 2).cast("decimal(15,2)")
 
 
-def priced_lines(t: Tables, as_of) -> DataFrame:
-    lines = resolved_lines(t, as_of, _charged_orders(t))
+def priced_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFrame:
+    """Lines with their price; ``orders`` may give the current orders, so that a caller uses the same versions."""
+    if orders is None:
+        orders = current_orders(t["shop_order"].select("id", "changed_at", *ORDER_COLS))
+    lines = resolved_lines(t, as_of, _charged_orders(t, orders))
     return lines.withColumn("price", line_price(F.col("resolved"), F.col("productcount"), F.col("pct")))
 
 
@@ -112,11 +114,12 @@ def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
     the legacy total: the stored total plus the stored price, both as they were before the
     update.
     """
-    sums = priced_lines(t, as_of).groupBy("salesorderid").agg(
+    current = current_orders(t["shop_order"])
+    sums = priced_lines(t, as_of, current).groupBy("salesorderid").agg(
         F.sum("price").alias("_sum"), F.max(F.col("price").isNull().cast("int")).alias("_missing")
     )
     changes = sums.select(F.col("salesorderid").alias("id"), "_sum", "_missing")
-    joined = current_orders(t["shop_order"]).join(changes, "id", "left")
+    joined = current.join(changes, "id", "left")
     price = (
         F.when(F.col("_missing").isNull(), F.lit(0))
         .when(F.col("_missing") == 1, F.lit(None))

@@ -50,8 +50,9 @@ def _sites(t: Tables) -> DataFrame:
 
 def warehouse_addresses(t: Tables, city_id: int, name: str) -> DataFrame:
     """Sites of a city carrying exactly this site name, with their addresses."""
-    return _sites(t).where((F.col("cityid") == F.lit(city_id)) & (F.col("warehousename") == F.lit(name))) \
-        .select("warehouseid", "warehousename", "address")
+    named = t["storage_bin"].where((F.col("cityid") == F.lit(city_id)) & (F.col("warehousename") == F.lit(name)))
+    # Bins of one site may carry different names, so the name is looked for before the site's rows become one.
+    return named.select("warehouseid", "warehousename", "address").dropDuplicates(["warehouseid"])
 
 
 def stores_with_product(t: Tables, city_id: int, product_name: str) -> DataFrame:

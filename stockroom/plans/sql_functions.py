@@ -45,7 +45,8 @@ priced AS (
   SELECT DISTINCT productid, vendorid, unitcost AS price FROM (
     SELECT productid, vendorid, unitcost,
            rank() OVER (PARTITION BY productid, vendorid ORDER BY fromdate DESC) AS rnk
-    FROM offer_price WHERE fromdate <= in_as_of) r
+    FROM offer_price o LEFT SEMI JOIN held h ON h.productid = o.productid AND h.vendorid = o.vendorid
+    WHERE fromdate <= in_as_of) r
   WHERE rnk = 1)"""
 
 _LISTING = """

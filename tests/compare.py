@@ -34,6 +34,8 @@ def _norm(v):
         return ("date", v.isoformat())
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):  # a struct in DuckDB, a row in Spark
+        return ("list", tuple(_norm(x) for x in v.values()))
     return ("val", v)
 
 

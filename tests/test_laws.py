@@ -60,7 +60,8 @@ def test_generated_products_follow_their_rules(spark, sf0001):
 
 def test_generated_orders_follow_the_date_mix(spark, sf0001):
     t = Tables(spark, sf0001)
-    headers, lines = generate.generate_orders(t, 200, 5)
+    lines = generate.generate_order_lines(t, 200, 5)
+    headers = generate.generate_order_headers(t, 200, 5, lines)
     heads = {r["id"]: r for r in headers.collect()}
     assert sorted(heads) == list(range(1, 201))
     for i, r in heads.items():

@@ -121,15 +121,44 @@ def test_terms_are_lower_cased_letter_and_digit_runs(spark):
 def test_ceiling_lookup_matches_brute_force(spark):
     from stockroom.operators.lookup import ceiling_lookup
 
-    probe_values = [0, 1, 5, 9, 10, 11, 37, 40, 55, 99, 100, 250, None]
-    key_values = [5, 10, 10, 38, 41, 99, None]
+    # Far more tasks than keys, so that most probes find their key several runs ahead.
+    probe_values = [0, 1, 5, 9, 10, 11, 37, 40, 55, 99, 100, 250, None, *range(1000, 1100), *[2000] * 50]
+    key_values = [5, 10, 10, 38, 41, 99, 9999, None]
     probes = spark.createDataFrame([(i, v) for i, v in enumerate(probe_values)], "n long, v long")
-    keys = spark.createDataFrame([(k,) for k in key_values], "k long")
-    got = {r["n"]: r["ceiling"] for r in ceiling_lookup(probes, "v", keys, "k", bucket_width=10).collect()}
-    real_keys = [k for k in key_values if k is not None]
+    keys = spark.createDataFrame([(100 - i, k) for i, k in enumerate(key_values)], "name long, k long")
+    got = {r["n"]: r["ceiling"] and tuple(r["ceiling"]) for r in ceiling_lookup(probes, "v", keys, "k").collect()}
+    rows = [(k, 100 - i) for i, k in enumerate(key_values) if k is not None]
     for n, v in enumerate(probe_values):
-        want = None if v is None else min((k for k in real_keys if k >= v), default=None)
-        assert got[n] == want, (v, got[n], want)
+        want = None if v is None else min((r for r in rows if r[0] >= v), default=None)
+        assert got[n] == (want and (want[1], want[0])), (v, got[n], want)
+    assert len(got) == len(probe_values)
+
+
+def test_running_total_of_a_group_that_fills_many_runs(spark):
+    from stockroom.operators.running import running_total
+
+    rows = spark.createDataFrame([("hot", i, i % 7) for i in range(500)] + [("cold", 1, None), ("cold", 2, 3)], "g string, i long, n long")
+    got = {(r["g"], r["i"]): r["total"] for r in running_total(rows.repartition(5), ["g"], ["i"], "n", "total").collect()}
+    assert got == {("cold", 1): None, ("cold", 2): 3, **{("hot", i): sum(k % 7 for k in range(i + 1)) for i in range(500)}}
+
+
+def test_queues_meet_unit_by_unit(spark):
+    import random
+    from collections import Counter
+
+    from stockroom.operators.queues import match_queues
+
+    rng = random.Random(6)
+    needs = [(g, i, rng.randint(1, 9)) for g, n in (("a", 200), ("b", 3), ("c", 2)) for i in range(n)]
+    supplies = [(g, i, rng.randint(1, 30)) for g, n in (("a", 40), ("b", 9), ("d", 2)) for i in range(n)]
+    expected: Counter = Counter()
+    for g in "abc":
+        units = [i for h, i, n in supplies if h == g for _ in range(n)]
+        wanted = [i for h, i, n in needs if h == g for _ in range(n)]
+        expected.update((g, need, units[k] if k < len(units) else None) for k, need in enumerate(wanted))
+    got = match_queues(spark.createDataFrame(needs, "g string, need long, units long"),
+                       spark.createDataFrame(supplies, "g string, shelf long, units long"), ["g"], ["need"], ["shelf"]).collect()
+    assert {(r["g"], r["need"], r["shelf"]): r["units"] for r in got} == expected and len(got) == len(expected)
 
 
 def test_customer_contacts(spark):

@@ -45,12 +45,15 @@ class Sequence:
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.n, self.low = map(int, arrays["size"])
         self.words, self.zeros, self.packed = arrays["words"], arrays["zeros"], arrays["packed"]
-
-    def _bucket_start(self, bucket: np.ndarray) -> np.ndarray:
-        """How many numbers lie in the buckets before each given one: the place of a 0 bit less the 0 bits before it."""
-        nth = bucket - 1
-        word = np.searchsorted(self.zeros, nth, "right") - 1
-        bits, rank = self.words[np.maximum(word, 0)], nth - self.zeros[np.maximum(word, 0)]
+        self.ones = np.arange(len(self.zeros)) * 64 - self.zeros
+
+    def _place(self, nth: np.ndarray, bit: int) -> np.ndarray:
+        """Where the nth 0 or 1 bit stands in the bit string of the high bits, both counted from 0."""
+        before = self.ones if bit else self.zeros
+        word = np.searchsorted(before, nth, "right") - 1
+        bits, rank = self.words[np.maximum(word, 0)], nth - before[np.maximum(word, 0)]
+        if bit:
+            bits = ~bits
         place = word * 64
         for width in (32, 16, 8):
             here = width - np.bitwise_count(bits & U((1 << width) - 1)).astype(np.int64)
@@ -58,7 +61,31 @@ class Sequence:
             rank -= beyond * here
             place += beyond * width
             bits = bits >> (beyond * width).astype(U)
-        return np.where(bucket > 0, place + ZERO_PLACES[(bits & U(255)).astype(np.int64), np.maximum(rank, 0)] - nth, 0)
+        return place + ZERO_PLACES[(bits & U(255)).astype(np.int64), np.maximum(rank, 0)]
+
+    def _bucket_start(self, bucket: np.ndarray) -> np.ndarray:
+        """How many numbers lie in the buckets before each given one: the place of a 0 bit less the 0 bits before it."""
+        return np.where(bucket > 0, self._place(bucket - 1, 0) - (bucket - 1), 0)
+
+    def value_at(self, i: np.ndarray) -> np.ndarray:
+        """The numbers at the given places."""
+        high = (self._place(i, 1) - i).astype(U)
+        return high << U(self.low) | self._low_bits(i)
+
+    def find_between(self, values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where each value stands between the places ``first`` and ``end`` (exclusive), -1 if it isn't there."""
+        out = np.full(len(values), -1)
+        inside = np.flatnonzero(first < end)
+        values, at, high = values[inside].astype(U), first[inside].copy(), end[inside] - 1
+        todo = np.arange(len(inside))
+        while len(todo := todo[at[todo] < high[todo]]):
+            middle = (at[todo] + high[todo]) >> 1
+            less = self.value_at(middle) < values[todo]
+            at[todo[less]] = middle[less] + 1
+            high[todo[~less]] = middle[~less]
+        same = self.value_at(at) == values
+        out[inside[same]] = at[same]
+        return out
 
     def _low_bits(self, i: np.ndarray) -> np.ndarray:
         place, shift = np.divmod(i * self.low, 64)

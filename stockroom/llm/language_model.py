@@ -1,18 +1,18 @@
-"""Scoring texts with an n-gram model kept as an Elias-Fano trie.
+"""Scoring texts with a model of words and word pairs, the frequent ones kept in an Elias-Fano trie.
 
-The first level of the trie holds words by hash, the second the pairs of words seen together.
-A pair is kept as one number, its first word's times the count of words plus its second's, so
-each level is one sorted sequence, in which the pairs of a first word stand side by side.
-Probabilities are smoothed by absolute discounting; what pairs add to them is quantised.
+A word's probability after another one mixes what followed that one in training with the word's
+overall share: (pairs + PRIOR * share) / (first words + PRIOR).  Its logarithm has three parts,
+which can be added up apart: the word's share, what every word spares for followers at large,
+and what a pair that was seen gains.
 
-A word or pair enters the trie if it makes up at least ``LEAST_SHARE`` of all training
-tokens.  At most ``1 / LEAST_SHARE`` can do so, which bounds the file that every executor
-maps into memory, whatever the size of the corpus.  The trie only saves work: the exact counts
-of all words and pairs are kept in tables, and what a text has besides the trie's comes by a join.
+The trie's first level holds frequent words by hash.  Monotone pointers lead from each of them
+to its frequent followers in the second level, which are searched within that range.  Both
+levels have a bounded size, whatever the corpus, and every executor maps them into memory.
 
-A text's score is a sum of three parts, so each can come from the trie or from a table: the
-logarithm of each word's own share, that of the mass that each word spares for followers it
-wasn't seen with, and for each pair that was seen, what it gains over one that wasn't.
+The trie only saves work.  Counts of all other words come from a table by a join.  Of all other
+pairs, every occurrence is shuffled once by the pair: there the occurrences in training texts
+are counted, and each one's gain is sent back to its text.  So nothing is left out, and no table
+of all pairs is ever stored.
 """
 
 from __future__ import annotations
@@ -26,59 +26,59 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm import elias_fano
 from stockroom.llm.common import hash_words, read_documents
 from stockroom.sources.storage import run_folder, write_table
 
-LEAST_SHARE = 2.0 ** -24
-#: Taken off every pair's count and given to pairs that weren't seen.
-DISCOUNT = 0.5
+#: Most words and most pairs in the trie.
+HEAD_WORDS = 1 << 20
+HEAD_PAIRS = 1 << 18
+#: How many observed followers the overall shares weigh as much as.
+PRIOR = 1000.0
 #: Steps of a stored logarithm in one power of ten.
 STEPS = 4096
 #: The token that ends every text, in place of a word's hash.
 END = 0
-#: The highest bit, set in the codes of rare words and in the keys of their pairs.
-RARE = np.int64(-1 << 63)
 #: Bytes of text that a task takes at a time, which bounds its memory; a longer text is taken whole.
 PART_BYTES = 1 << 22
 
 
-def _gain(n, types, word_log):
-    """How much likelier a pair seen ``n`` times is than one left to the spared mass, as a logarithm in steps."""
-    return np.round(np.log10(1 + (n - DISCOUNT) / (DISCOUNT * types * 10 ** word_log)) * STEPS).astype(np.int64)
-
-
 class Trie:
     """The model's levels, mapped from the file that Spark has copied to this executor."""
 
     def __init__(self, path: str):
         arrays = elias_fano.map_arrays(path)
         level = lambda k: elias_fano.Sequence({n[2:]: a for n, a in arrays.items() if n.startswith(f"{k}.")})
-        self.words, self.pairs = level(1), level(2)
-        self.word_logs, self.types, self.spare_logs = arrays["word_logs"], arrays["types"], arrays["spare_logs"]
-        self.pair_gains = arrays["pair_gains"]
-        #: Words that come first, and second, in any pair of the trie; most pairs of a text can't be in it.
-        self.is_first, self.is_second = arrays["is_first"], arrays["is_second"]
-        self.end = self.codes(np.array([END]))[0]
+        self.words, self.pointers, self.followers = level(1), level(2), level(3)
+        self.counts, self.gains = arrays["counts"], arrays["gains"]
+        total, distinct = arrays["sizes"]
+        # The last places stand for the words that aren't in the trie, whose parts are added later.
+        self.word_logs = np.append(np.log10(word_share(self.counts, total, distinct)), 0.0)
+        self.spare_logs = np.append(np.log10(PRIOR / (self.counts + PRIOR)), 0.0)
 
     def codes(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number among the words; for the rare ones their hash, made negative."""
-        distinct, back = np.unique(tokens.view(np.uint64), return_inverse=True)
-        numbers = self.words.find(distinct)
-        return np.where(numbers >= 0, numbers, distinct.view(np.int64) | RARE)[back]
-
-    def pair_keys(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code before each token, and both tokens' key, a negative hash if either is rare; a text starts after an end."""
-        before = np.empty_like(codes)
-        before[1:] = codes[:-1]
-        before[starts] = self.end
-        keys = before * self.words.n + codes
-        rare = np.flatnonzero((before | codes) < 0)
-        keys[rare] = before[rare] * np.int64(0x1E3779B97F4A7C15) + codes[rare] | RARE
-        return before, keys
+        """Each token's number among the words, -1 for the rare ones."""
+        distinct, back = np.unique(tokens, return_inverse=True)
+        return self.words.find(distinct)[back]
+
+    def find_pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The places of pairs of words among all followers, -1 for those that the trie lacks."""
+        out = np.full(len(first), -1)
+        known = np.flatnonzero((first >= 0) & (second >= 0))
+        if self.followers.n and len(known):
+            keys, back = np.unique(first[known] * self.words.n + second[known], return_inverse=True)
+            start = self.pointers.value_at(keys // self.words.n).astype(np.int64)
+            end = self.pointers.value_at(keys // self.words.n + 1).astype(np.int64)
+            out[known] = self.followers.find_between(keys, start, end)[back]
+        return out
+
+
+def word_share(count, total, distinct):
+    """A word's share of all tokens, with half a token added to every word and to one that was never seen."""
+    return (count + 0.5) / (total + 0.5 * (distinct + 1))
 
 
 @lru_cache(maxsize=2)
@@ -86,122 +86,127 @@ def shared_trie(name: str) -> Trie:
     return Trie(SparkFiles.get(name))
 
 
-def _share(spark, arrays: dict[str, np.ndarray]) -> str:
-    """Send a trie to every executor once; the name to open it by."""
+def _share(spark, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray) -> str:
+    """Build a trie and send it to every executor once; the name to open it by.
+
+    ``words`` are sorted hashes; a pair is its first word's number times the count of words, plus its second's.
+    """
+    first, second = np.divmod(pairs, max(len(words), 1))
+    gains = np.log10(1 + pair_counts / (PRIOR * word_share(counts[second], total, distinct)))
+    levels = (words, np.searchsorted(first, np.arange(len(words) + 1)), pairs)
+    arrays = {f"{k}.{n}": a for k, level in enumerate(levels, 1) for n, a in elias_fano.encode(level).items()}
+    arrays |= {"counts": counts, "gains": np.minimum(np.round(gains * STEPS), 65535).astype(np.uint16), "sizes": np.array([total, distinct])}
     name = f"trie-{uuid.uuid4().hex}"
     elias_fano.save_arrays(os.path.join(folder := tempfile.mkdtemp(prefix="trie-"), name), arrays)
     spark.sparkContext.addFile(os.path.join(folder, name))
     return name
 
 
-def _parts(batches):
-    """The batches, cut where they hold more than ``PART_BYTES`` of text."""
+def _texts(batches):
+    """Batches cut where they hold more than ``PART_BYTES`` of text, with all tokens and where each text starts among them.
+
+    A text's tokens are its words and an end.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
         for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
-            yield batch.slice(first, last - first)
+            part = batch.slice(first, last - first)
+            if part.num_rows:
+                words, edges = hash_words(part.column("text"))
+                yield part, np.insert(words, edges[1:], END), edges[:-1] + np.arange(part.num_rows)
 
 
-def _flat(batch):
-    """All tokens of a batch, an end after each text's words, and where each text starts."""
-    words, edges = hash_words(batch.column("text"))
-    return np.insert(words, edges[1:], END).view(np.int64), edges[:-1] + np.arange(batch.num_rows)
+def _before(values: np.ndarray, starts: np.ndarray, end) -> np.ndarray:
+    """The value before each token; a text starts after an end."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[starts] = end
+    return out
+
+
+def _counted(keys: np.ndarray, least: float = 0) -> pa.RecordBatch:
+    keys, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys[n > least].view(np.int64)), pa.array(n[n > least])], ["key", "n"])
 
 
 def _count_words(batches):
-    for batch in _parts(batches):
-        words, n = np.unique(_flat(batch)[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+    for _, tokens, _ in _texts(batches):
+        yield _counted(tokens)
 
 
-def _code_words(name: str):
-    def code(batches):
-        for batch in batches:
-            codes = shared_trie(name).codes(batch.column("word").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(codes), batch.column("n")], ["word", "n"])
-    return code
+def _frequent_pairs(name: str):
+    """Pairs that make up a notable share of some part, and so may belong to the trie."""
+    def find(batches):
+        trie = shared_trie(name)
+        end = trie.codes(np.array([END], np.uint64))[0]
+        for _, tokens, starts in _texts(batches):
+            codes = trie.codes(tokens)
+            first = _before(codes, starts, end)
+            yield _counted((first * trie.words.n + codes)[(first >= 0) & (codes >= 0)], 1 + len(tokens) / HEAD_PAIRS)
+    return find
 
 
 def _count_pairs(name: str):
-    """Counts by key, with both words' codes where the key is a hash."""
+    """How often the trie's pairs occur."""
     def count(batches):
-        trie = shared_trie(name)
-        for batch in _parts(batches):
-            tokens, starts = _flat(batch)
-            if len(tokens):
-                codes = trie.codes(tokens)
-                before, keys = trie.pair_keys(codes, starts)
-                pairs, n = np.unique(keys[keys >= 0], return_counts=True)
-                rare = np.flatnonzero(keys < 0)
-                hashed, at, n_hashed = np.unique(keys[rare], return_index=True, return_counts=True)
-                none = np.zeros(len(pairs), np.int64)
-                columns = ((pairs, hashed), (none, before[rare[at]]), (none, codes[rare[at]]), (n, n_hashed))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["pair", "first", "second", "n"])
+        trie, totals = shared_trie(name), 0
+        end = trie.codes(np.array([END], np.uint64))[0]
+        for _, tokens, starts in _texts(batches):
+            codes = trie.codes(tokens)
+            places = trie.find_pairs(_before(codes, starts, end), codes)
+            totals = totals + np.bincount(places[places >= 0], minlength=trie.followers.n)
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.atleast_1d(totals)[found])], ["key", "n"])
     return count
 
 
-def _pair_gains(name: str):
-    """What pairs of the trie's words gain that aren't in it themselves."""
-    def gains(batches):
-        trie = shared_trie(name)
-        for batch in batches:
-            first, second = np.divmod(batch.column("pair").to_numpy(), max(trie.words.n, 1))
-            gain = _gain(batch.column("n").to_numpy(), trie.types[first], trie.word_logs[second])
-            yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(gain)], ["pair", "gain"])
-    return gains
+def _pair_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    keys = _before(tokens, starts, END) * np.uint64(0x9E3779B97F4A7C15) + tokens
+    return ((keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def _score(name: str):
-    """Sums over what is in the trie, the codes of the other words and the keys of the other pairs."""
+def _known_parts(name: str):
+    """Each text's sums over what is in the trie, and its rare words with the keys of the pairs that they end."""
     def score(batches):
         trie = shared_trie(name)
-        word_logs, spare_logs = np.append(trie.word_logs, 0.0), np.append(trie.spare_logs, 0.0)
-        for batch in _parts(batches):
-            tokens, starts = _flat(batch)
-            if not len(tokens):
-                continue
+        end = trie.codes(np.array([END], np.uint64))[0]
+        for part, tokens, starts in _texts(batches):
             codes = trie.codes(tokens)
-            before, keys = trie.pair_keys(codes, starts)
-            likely = np.flatnonzero(keys >= 0)
-            likely = likely[trie.is_first[before[likely]] & trie.is_second[codes[likely]]]
-            distinct, back = np.unique(keys[likely], return_inverse=True)
-            places = trie.pairs.find(distinct)[back]
-            found, places = likely[places >= 0], places[places >= 0]
-            words = np.maximum(codes, -1)  # -1 stands for a rare word, whose parts are added later
-            base = word_logs[words]
+            places = trie.find_pairs(_before(codes, starts, end), codes)
+            base, found = trie.word_logs[codes], places >= 0
             # Every token comes before another one once, the end before the text's first word.
-            logs = base + spare_logs[words]
-            logs[found] += trie.pair_gains[places] / STEPS
-            missed = np.ones(len(keys), bool)
-            missed[found] = False
-            rest = [n for n in batch.schema.names if n != "text"]
+            logs = base + trie.spare_logs[codes]
+            logs[found] += trie.gains[places[found]] / STEPS
+            rare = codes < 0
+            offsets = pa.array(np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))), pa.int32())
+            rest = [n for n in part.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([
-                *[batch.column(n) for n in rest], pa.array(np.diff(np.append(starts, len(tokens)))),
+                *[part.column(n) for n in rest], pa.array(np.diff(np.append(starts, len(tokens)))),
                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts)),
-                _lists(codes, codes < 0, starts), _lists(keys, missed, starts)],
-                [*rest, "n_tokens", "base_part", "score_part", "rare", "missed"])
+                pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
+                pa.ListArray.from_arrays(offsets, pa.array(_pair_keys(tokens, starts)[rare]))],
+                [*rest, "n_tokens", "base_part", "score_part", "words", "pairs"])
     return score
 
 
-def _lists(values: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    """The chosen values of each text."""
-    offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(chosen.astype(np.int64), starts))))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen]))
-
+def _open_pairs(name: str):
+    """Every occurrence of a pair that the trie lacks but whose second word it has.
 
-def _trie_arrays(words, counts, types, pairs, pair_counts, total: int, distinct: int) -> dict[str, np.ndarray]:
-    """The trie of the frequent words, sorted by hash, and pairs, sorted by key; ``types`` counts each word's followers."""
-    word_logs = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-    context, word = np.divmod(pairs, max(len(words), 1))
-    gains = _gain(pair_counts, types[context], word_logs[word])
-    return {
-        **{f"1.{n}": a for n, a in elias_fano.encode(words).items()}, "word_logs": word_logs,
-        "types": types.astype(np.uint32), "spare_logs": np.log10(DISCOUNT * types / counts).astype(np.float32),
-        **{f"2.{n}": a for n, a in elias_fano.encode(pairs).items()},
-        "pair_gains": np.minimum(gains, 65535).astype(np.uint16),
-        "is_first": np.bincount(context, minlength=len(words)) > 0, "is_second": np.bincount(word, minlength=len(words)) > 0,
-    }
+    ``word`` is twice that word's count, plus one in a training text.
+    """
+    def find(batches):
+        trie = shared_trie(name)
+        end = trie.codes(np.array([END], np.uint64))[0]
+        for part, tokens, starts in _texts(batches):
+            codes = trie.codes(tokens)
+            lacked = np.flatnonzero((codes >= 0) & (trie.find_pairs(_before(codes, starts, end), codes) < 0))
+            row, learned = (np.repeat(part.column(n).to_numpy(zero_copy_only=False), np.diff(np.append(starts, len(tokens))))[lacked]
+                            for n in ("_row", "_learned"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_pair_keys(tokens, starts)[lacked]), pa.array(row), pa.array(2 * trie.counts[codes[lacked]] + learned)],
+                ["pair", "_row", "word"])
+    return find
 
 
 def _write_once(df: DataFrame, path: str) -> DataFrame:
@@ -215,70 +220,72 @@ def _write_once(df: DataFrame, path: str) -> DataFrame:
         conf.set(name, before)
 
 
+def _most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, sorted, and counts of all rows above the lowest count that at most ``most`` rows reach."""
+    reached, least = 0, 1
+    for n, rows in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        reached += rows
+        if reached > most:
+            least = n + 1
+            break
+    top = counted.where(F.col("n") >= least).select("key", "n").toArrow()
+    keys = top.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], top.column("n").to_numpy()[order]
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every document with a model of those for which ``learn`` is true.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (those seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability by smoothed single words) and ``score`` (by words and pairs).
-    ``docs`` needs ``text``, which is dropped; a null or empty text has an end alone.  With
-    nothing to learn from, every token counts as unseen.  Words and pairs are known by 64-bit hash.
+    ``base_score`` (log10 probability by smoothed single words) and ``score`` (by words and pairs);
+    columns of ``docs`` with one of these names are dropped.  ``docs`` needs ``text``, which is dropped
+    too; a null or empty text has an end alone.  With nothing to learn from, every token counts as
+    unseen.  Words and pairs are known by 64-bit hash.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
     learned = docs.where(learn).select("text")
-    words = _write_once(learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                        f"{folder}/words")
+    words = _write_once(learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, total * LEAST_SHARE)
-    frequent = words.where(F.col("n") >= least).toArrow()
-    hashes, counts = (frequent.column(n).to_numpy() for n in ("word", "n"))
-    order = np.argsort(hashes.view(np.uint64))
-    hashes, counts = hashes.view(np.uint64)[order], counts[order]
-    nothing = np.empty(0, np.int64)
-    numbers = _trie_arrays(hashes, counts, np.ones_like(counts), nothing, nothing, total, distinct)
-    first = _share(spark, {n: a if n[1] == "." else a[:0] for n, a in numbers.items()})  # the levels alone
-    pairs = _write_once(
-        learned.mapInArrow(_count_pairs(first), "pair long, first long, second long, n long")
-        .groupBy("pair").agg(F.max("first").alias("first"), F.max("second").alias("second"), F.sum("n").alias("n")),
-        f"{folder}/pairs")
-    context = F.when(F.col("pair") < 0, F.col("first")).otherwise(F.expr(f"pair div {max(len(hashes), 1)}"))
-    known = _write_once(
-        words.mapInArrow(_code_words(first), "word long, n long")
-        .join(pairs.groupBy(context.alias("word")).agg(F.count(F.lit(1)).alias("types")), "word"), f"{folder}/known")
-    types = known.where("word >= 0").select("word", "types").toArrow().sort_by("word").column("types").to_numpy()
-    in_trie = (F.col("pair") >= 0) & (F.col("n") >= least)
-    top = pairs.where(in_trie).select("pair", "n").toArrow().sort_by("pair")
-    trie = _share(spark, _trie_arrays(
-        hashes, counts, types, top.column("pair").to_numpy(), top.column("n").to_numpy(), total, distinct))
+    hashes, counts = _most_frequent(words, HEAD_WORDS)
+    none = np.empty(0, np.int64)
+    level = _share(spark, hashes, counts, total, distinct, none, none)
+    likely = learned.mapInArrow(_frequent_pairs(level), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    keys = _most_frequent(likely, HEAD_PAIRS)[0].view(np.int64)
+    draft = _share(spark, hashes, counts, total, distinct, keys, np.ones_like(keys))
+    found = learned.mapInArrow(_count_pairs(draft), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    trie = _share(spark, hashes, counts, total, distinct, keys[found.column("key").to_numpy()], found.column("n").to_numpy())
 
     rest = docs.drop("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rows = docs.select(*rest.columns, F.monotonically_increasing_id().alias("_row"), "text")
+    # A row is known by the hash of all it holds, which a lost task computes anew; repeated rows share what they gain.
+    told = docs.select(*rest.columns, F.xxhash64(*[F.struct(c) for c in docs.columns]).alias("_row"),
+                       F.coalesce(learn, F.lit(False)).alias("_learned"), "text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    parts = _write_once(rows.mapInArrow(
-        _score(trie), f"{kinds}, _row long, n_tokens long, base_part double, score_part double, "
-        "rare array<long>, missed array<long>"), f"{folder}/parts")
-    share = (F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1))
-    of_words = parts.select("_row", F.explode("rare").alias("word")).join(known.where("word < 0"), "word", "left").select(
-        "_row", F.log10(share).alias("log"), F.coalesce(F.log10(DISCOUNT * F.col("types") / F.col("n")), F.lit(0.0)).alias("spare"),
-        F.col("n").isNull().cast("long").alias("unknown"))
-    hashed = (
-        pairs.where("pair < 0").withColumnRenamed("n", "n_pair")
-        .join(known.select(F.col("word").alias("first"), "types"), "first")
-        .join(known.select(F.col("word").alias("second"), "n"), "second")
-        .select("pair", F.round(F.log10(1 + (F.col("n_pair") - DISCOUNT) / (DISCOUNT * F.col("types") * share)) * STEPS).cast("long").alias("gain"))
-    )
-    gains = pairs.where((F.col("pair") >= 0) & ~in_trie).select("pair", "n").mapInArrow(
-        _pair_gains(trie), "pair long, gain long").union(hashed)
-    of_pairs = parts.select("_row", F.explode("missed").alias("pair")).join(gains, "pair").select(
-        "_row", F.lit(0.0).alias("log"), (F.col("gain") / STEPS).alias("spare"), F.lit(0).cast("long").alias("unknown"))
-    added = of_words.union(of_pairs).groupBy("_row").agg(
-        F.sum("log").alias("_log"), F.sum("spare").alias("_gain"), F.sum("unknown").alias("_unknown"))
-    log = F.coalesce("_log", F.lit(0.0))
-    return parts.join(added, "_row", "left").select(
-        *rest.columns, "n_tokens", (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_part") + log).alias("base_score"),
-        (F.col("score_part") + log + F.coalesce("_gain", F.lit(0.0))).alias("score"),
+    parts = _write_once(told.mapInArrow(
+        _known_parts(trie), f"{kinds}, _row long, _learned boolean, n_tokens long, base_part double, score_part double, "
+        "words array<long>, pairs array<long>"), f"{folder}/parts")
+    share = lambda n: word_share(n, total, distinct)
+    rare = _write_once(
+        parts.select("_row", "_learned", F.explode(F.arrays_zip("words", "pairs")).alias("at"))
+        .select("_row", "_learned", F.col("at.words").alias("key"), F.col("at.pairs").alias("pair"))
+        .join(words, "key", "left").select("_row", "pair", "_learned", F.coalesce("n", F.lit(0)).alias("n")), f"{folder}/rare")
+    of_words = rare.groupBy("_row").agg(
+        F.sum(F.log10(share(F.col("n")))).alias("_log"), F.sum(F.log10(PRIOR / (F.col("n") + PRIOR))).alias("_gain"),
+        F.count_if(F.col("n") == 0).alias("_unknown"))
+    occurrences = told.select("_row", "_learned", "text").mapInArrow(_open_pairs(trie), "pair long, _row long, word long").unionByName(
+        rare.where("n > 0").select("pair", "_row", (2 * F.col("n") + F.col("_learned").cast("long")).alias("word")))
+    seen = F.sum(F.col("word") % 2).over(Window.partitionBy("pair"))
+    gain = F.log10(1 + F.col("seen") / (PRIOR * share(F.floor(F.col("word") / 2))))
+    of_pairs = _write_once(
+        occurrences.withColumn("seen", seen).where("seen > 0").groupBy("_row").agg(F.sum(gain).alias("_gain")), f"{folder}/gains")
+    added = of_words.unionByName(of_pairs, allowMissingColumns=True).groupBy("_row").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_log", "_gain", "_unknown")])
+    own = lambda c: F.coalesce(F.col(c) / F.count(F.lit(1)).over(Window.partitionBy("_row")), F.lit(0))
+    return parts.join(added, "_row", "left").withColumns({c: own(c) for c in ("_log", "_gain", "_unknown")}).select(
+        *rest.columns, "n_tokens", (F.col("n_tokens") - F.col("_unknown")).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_part") + F.col("_log")).alias("base_score"),
+        (F.col("score_part") + F.col("_log") + F.col("_gain")).alias("score"),
     )
 
 

@@ -230,6 +230,14 @@ def test_sorted_numbers_are_found():
         assert sequence.find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
+def test_repeated_rows_score_alike(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b d"), (3, "c d e f")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 1, 1, 2, 3]
+    assert len({round(r["score"], 9) for r in found if r["doc_id"] == 1}) == 1
+    assert [r["n_known"] for r in found if r["doc_id"] == 3] == [3]
+
+
 @pytest.mark.parametrize("part_bytes", [100, 1 << 22])
 def test_scores_of_single_words_and_held_out_texts(docs, monkeypatch, part_bytes):
     monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
@@ -246,19 +254,18 @@ def test_scores_of_single_words_and_held_out_texts(docs, monkeypatch, part_bytes
     assert sum(r["score"] - r["base_score"] for r in rows if r["doc_id"] % 5 != 1) > 0
 
 
-@pytest.mark.parametrize("least_share", [2.0 ** -24, 0.003, 1.0])
-def test_every_pair_counts_however_rare(docs, monkeypatch, least_share):
-    monkeypatch.setattr(language_model, "LEAST_SHARE", least_share)
+@pytest.mark.parametrize("head", [1 << 18, 9, 0])
+def test_every_pair_counts_however_rare(docs, monkeypatch, head):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", head)
+    monkeypatch.setattr(language_model, "HEAD_PAIRS", max(head, 1))
     tokens = {d: [None, *brute.BLANK_WORD.findall(brute.small(text)), None] for d, text in PAIRS}
     learned = [ts for d, ts in tokens.items() if d % 5 != 1]
     counts, pairs = Counter(t for ts in learned for t in ts[1:]), Counter(p for ts in learned for p in zip(ts, ts[1:]))
-    followers, total = Counter(first for first, _ in pairs), sum(counts.values())
+    total, prior = sum(counts.values()), language_model.PRIOR
 
     def log(first, second):
         share = (counts[second] + 0.5) / (total + 0.5 * (len(counts) + 1))
-        if not counts[first]:
-            return math.log10(share)
-        return math.log10((max(pairs[first, second] - 0.5, 0) + 0.5 * followers[first] * share) / counts[first])
+        return math.log10((pairs[first, second] + prior * share) / (counts[first] + prior))
 
     for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect():
         own = tokens[r["doc_id"]]

@@ -40,7 +40,8 @@ HEAD_PAIRS = 1 << 18
 PRIOR = 1000.0
 #: Steps of a stored logarithm in one power of ten.
 STEPS = 4096
-#: Training tokens for which there is one more bucket of pairs; a task counts the pairs of a bucket at a time.
+#: A task counts the pairs of one bucket at a time: at least so many buckets, and one for so many training tokens.
+LEAST_BUCKETS = 32
 BUCKET_TOKENS = 1 << 22
 #: Marks that tell most pairs outside the trie at a glance.
 MARKS = 22
@@ -328,7 +329,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         .withColumn("log", F.log10(word_share(F.col("n"), total, distinct))), f"{folder}/rare")
     of_words = rare.groupBy("_row").agg(
         F.sum("log").alias("_log"), F.sum(F.log10(PRIOR / (F.col("n") + PRIOR))).alias("_gain"), F.count_if(F.col("n") == 0).alias("_unknown"))
-    buckets = 1 + total // BUCKET_TOKENS
+    buckets = max(LEAST_BUCKETS, total // BUCKET_TOKENS)
     occurrences = told.select("_row", "text").mapInArrow(_open_pairs(level, followers, buckets), PACKED).unionByName(
         rare.where("n > 0").select("pair", "_row", "log").mapInArrow(_pack_rare(buckets), PACKED))
     of_pairs = _write_once(

@@ -21,9 +21,21 @@ from stockroom.sources.storage import run_folder, write_table
 LONG_PASSAGE = 50
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, with all others in one, where no name that the stage adds can meet theirs."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The rows with the columns that ``docs`` had before some were set aside."""
+    return rows.select(*[F.col(c) if c in used else F.col("_others").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return judge_documents(text_measures(docs)).where("kept").select(*docs.columns)
+    used = ("text", "lang")
+    return _restored(judge_documents(text_measures(_set_aside(docs, *used))).where("kept"), docs, *used)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,17 +44,25 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_untested(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents of which test items make up a twentieth or more, and cut long passages out of the others."""
+    """Drop the documents of which test items make up a twentieth or more, and cut long passages out of the others.
+
+    ``n_chars``, where there is such a column, shrinks with the text.
+    """
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    kept = with_coverage(match_items(docs, items)).where("not contaminated").withColumn("n_before", F.length("text"))
-    n_chars = F.coalesce(F.col("n_chars") - F.col("n_before") + F.length("text"), F.col("n_chars"))
-    return remove_spans(kept, LONG_PASSAGE, F.lit(True)).withColumn("n_chars", n_chars).select(*docs.columns)
+    matched = with_coverage(match_items(_set_aside(docs, "text"), items)).where("not contaminated")
+    kept = remove_spans(matched.withColumn("_length", F.length("text")), LONG_PASSAGE, F.lit(True))
+    if "n_chars" in docs.columns:
+        cut = F.coalesce(F.col("_length") - F.length("text"), F.lit(0))
+        n_chars = (F.col("_others.n_chars") - cut).cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("_others", F.col("_others").withField("n_chars", n_chars))
+    return _restored(kept, docs, "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their weights: some documents drop out, others come up to three times."""
-    mixed = mix_documents(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    used = ("doc_id", "source", "text")
+    mixed = mix_documents(_set_aside(docs, *used)).where("copies > 0")
+    return _restored(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs, *used)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import blank_words, read_documents
+from stockroom.operators.joins import broadcast_if_small
 from stockroom.sources.storage import run_folder, write_table
 
+#: Most languages whose references are sent to every task, at about a kilobyte each.
+SENT_LANGUAGES = 10_000
 #: Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "with", "on",
@@ -133,11 +136,13 @@ def judge_documents(measured: DataFrame) -> DataFrame:
     References are summed over the documents that pass the base rules, then once more over
     those found near the first ones, which takes most of the litter out of them.
     """
-    stored = write_table(measured, f"{run_folder(measured.sparkSession, 'quality')}/measured")
+    folder = run_folder(measured.sparkSession, "quality")
+    stored = write_table(measured, f"{folder}/measured")
     counts = stored.select("lang", "n_words", "base_failed", "characters", "common")
-    first = language_references(counts.where(~F.col("base_failed")))
-    second = language_references(_compare(counts, first).where("kept"))
-    return _compare(stored, second)
+    # References go to the documents; the other way round, a language's documents would meet in one task.
+    sent = lambda sound, name: broadcast_if_small(write_table(language_references(sound), f"{folder}/{name}"), SENT_LANGUAGES)
+    first = sent(counts.where(~F.col("base_failed")), "first")
+    return _compare(stored, sent(_compare(counts, first).where("kept"), "second"))
 
 
 def document_quality(spark, folder: str) -> DataFrame:

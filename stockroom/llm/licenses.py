@@ -15,26 +15,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import read_documents, small_letters
+from stockroom.operators.joins import broadcast_if_small
 from stockroom.sources.storage import run_folder, write_table
 
+#: How files under the GNU General Public License begin.
+GPL_HEADER = (
+    "free software you can redistribute it and or modify it under the terms of the gnu general public license "
+    "as published by the free software foundation either version {} of the license"
+)
 #: Labels of phrases that must stand word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Labels of notices that may differ in some words, at most 60 words each, and what they must say
-#: all the same, in this order: names in one piece, versions, and terms.
+#: Notices that may differ in some words, at most 60 words each, with their label and what they must say all
+#: the same, in this order: names in one piece, versions, and terms.  A version is the first number after what precedes it.
 NOTICES = {
     "licensed under the apache license version 2 0": ("apache-2.0", "apache license", "2"),
     "licensed under cc by nc 4 0": ("cc-by-nc", "cc by nc 4"),
     "licensed under cc by sa 4 0": ("cc-by-sa", "cc by sa 4"),
-    "released under the mit license": ("mit", "mit license"),
+    "creative commons attribution 4 0 international": ("cc-by", "creative commons attribution 4"),
+    "creative commons attribution noncommercial 4 0 international": ("cc-by-nc", "creative commons attribution noncommercial 4"),
+    "creative commons attribution sharealike 4 0 international": ("cc-by-sa", "creative commons attribution sharealike 4"),
+    "under the mit license": ("mit", "under the mit license"),
+    "under the terms of the mit license": ("mit", "mit license"),
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files to deal in the software without restriction": ("mit", "granted", "software", "without restriction"),
+    "under the bsd license": ("bsd", "under the bsd license"),
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
     "the following conditions are met": ("bsd", "source", "binary", "permitted", "conditions"),
+    "licensed under the gnu general public license version 2": ("gpl-2", "gnu general public license", "2"),
     "licensed under the gnu general public license version 3": ("gpl-3", "gnu general public license", "3"),
+    GPL_HEADER.format(2): ("gpl-2", "gnu general public license", "2"),
+    GPL_HEADER.format(3): ("gpl-3", "gnu general public license", "3"),
+    "subject to the terms of the mozilla public license v 2 0": ("mpl-2.0", "mozilla public license", "2"),
+    # The lines by which source files name their license.
+    "spdx license identifier mit": ("mit", "spdx license identifier mit"),
+    "spdx license identifier apache 2 0": ("apache-2.0", "spdx license identifier apache 2 0"),
+    "spdx license identifier bsd 2 clause": ("bsd", "spdx license identifier bsd 2 clause"),
+    "spdx license identifier bsd 3 clause": ("bsd", "spdx license identifier bsd 3 clause"),
+    "spdx license identifier gpl 2 0": ("gpl-2", "spdx license identifier gpl 2 0"),
+    "spdx license identifier gpl 3 0": ("gpl-3", "spdx license identifier gpl 3 0"),
+    "spdx license identifier mpl 2 0": ("mpl-2.0", "spdx license identifier mpl 2 0"),
 }
 #: Share of a notice's pairs that must be found, and how far neighbouring diagonals may lie apart.
 LEAST_SHARE = 0.8
 SHIFT = 3
+#: Most notices, at some 50 bytes each, that are sent to every task.
+SENT_NOTICES = 500_000
 
 #: What stands between words: ASCII characters that are neither small letters nor digits.
 BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
@@ -62,7 +87,8 @@ def _says_its_terms(words: Column) -> Column:
     span = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, length + F.col("diagonal") - first), " "), F.lit(" "))
     said = F.lit(False)
     for template, (_, *terms) in enumerate(NOTICES.values(), len(PHRASES)):
-        said = F.when(F.col("template") == template, span.rlike(f" {'( .*)? '.join(terms)} ")).otherwise(said)
+        between = [("( [^0-9 ]+)* " if term.isdigit() else "( .*)? ") + term for term in terms[1:]]
+        said = F.when(F.col("template") == template, span.rlike(f" {terms[0]}{''.join(between)} ")).otherwise(said)
     return said
 
 
@@ -83,7 +109,8 @@ def license_places(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash", "template", "label", "is_phrase", "n_pairs", (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"))
     )
-    votes = write_table(votes, f"{run_folder(docs.sparkSession, 'licenses')}/votes")
+    folder = run_folder(docs.sparkSession, "licenses")
+    votes = write_table(votes, f"{folder}/votes")
     phrases = votes.where("is_phrase and bit_count(found) = n_pairs").withColumn("share", F.lit(1.0))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT, F.lit(True))
@@ -95,6 +122,8 @@ def license_places(docs: DataFrame) -> DataFrame:
         .withColumn("share", F.bit_count("found") / F.col("n_pairs")).where(F.col("share") >= LEAST_SHARE)
     )
     texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
+    # Where notices are few, they go to the texts, which then needn't move.
+    notices = broadcast_if_small(write_table(notices, f"{folder}/notices"), SENT_NOTICES)
     notices = (
         notices.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
         .where(_says_its_terms(_words())).drop("_id", "_hash", "text").distinct()

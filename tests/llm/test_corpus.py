@@ -149,7 +149,16 @@ def test_notices_need_their_name_and_version(spark):
     mit = next(text for text in licenses.NOTICES if text.startswith("permission"))
     # Notices made up for the test.
     texts = {
-        "Licensed under the GNU General Public License version 2": "gpl",
+        "Licensed under the GNU General Public License version 2": "gpl,gpl-2",
+        "Licensed under the GNU General Public License version 2, not version 3": "gpl,gpl-2",
+        "Licensed under the MIT license.": "mit",
+        "This is distributed under the terms of the MIT License": "mit",
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+        "License as published by\n# the Free Software Foundation, either version 3 of the License, or any later version.": "gpl,gpl-3",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "// SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "Under the license of the school": "",
         "Licensed under the GNU General Public License, version 3": "gpl,gpl-3",
         "Licensed under the GNU General Public License (GPL) version 3.": "gpl,gpl-3",
         "Licensed under the GNU Lesser General Public License version 3": "gpl",

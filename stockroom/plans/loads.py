@@ -10,7 +10,6 @@ same run, which also cuts the lineage between steps.
 from __future__ import annotations
 
 import json
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from stockroom.operators.orders import current_orders
 from stockroom.operators.writes import assign_consecutive_ids, insert_ignore, insert_select
 from stockroom.plans.enrich import derive_vendor_contacts
 from stockroom.schema import MASTER_TABLES, SCHEMAS, SEASONS, TABLE_NAMES
+from stockroom.sources.buckets import BUCKET_WIDTH, BucketedTable
 from stockroom.sources.storage import TableSet, read_text_record, write_table, write_text_record
 from stockroom.sources.tables import Tables
 
@@ -73,10 +73,19 @@ def master_data_load(t: Tables, out: str) -> DataFrame:
     return t.spark.createDataFrame(report, LOAD_REPORT)
 
 
-def _quarantine(df: DataFrame, table: str, rule: Column) -> DataFrame:
-    return df.where(rule.isNotNull()).select(
-        F.lit(table).alias("table_name"), rule.alias("rule"), F.to_json(F.struct(*df.columns)).alias("row")
-    )
+def _write_checked(checked: DataFrame, raw: DataFrame, table: str, rule: Column, out: str,
+                   sort_within: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the checked rows in one pass, and return the good ones and the quarantine.
+
+    Rows that break a rule lie in a partition of their own, so reading the good ones never
+    touches them.  The quarantine is stored once more as JSON with each row's first broken rule.
+    """
+    rows = checked.select(*raw.columns, rule.alias("broken_rule")).withColumn("rejected", F.col("broken_rule").isNotNull())
+    order = ["rejected", *sort_within] if sort_within else None
+    written = write_table(rows, f"{out}/{table}", partition_by=["rejected"], sort_within=order)
+    bad = written.where("rejected").select(
+        F.lit(table).alias("table_name"), F.col("broken_rule").alias("rule"), F.to_json(F.struct(*raw.columns)).alias("row"))
+    return written.where("not rejected").select(*raw.columns), write_table(bad, f"{out}/quarantine/{table}")
 
 
 def catalogue_load(t: Tables, out: str) -> DataFrame:
@@ -101,26 +110,19 @@ def catalogue_load(t: Tables, out: str) -> DataFrame:
         ("productsizeid", F.col("productsizeid").isNotNull() & ~F.col("_ok_productsizeid")),
         ("season", F.col("season").isNotNull() & ~F.col("season").isin(*SEASONS)),
     )
-    checked = checked.withColumn("_rule", rule)
-    good_product = write_table(checked.where(F.col("_rule").isNull()).select(*product.columns), f"{out}/product")
-    bad_product = write_table(_quarantine(checked.select(*product.columns, "_rule"), "product", F.col("_rule")),
-                              f"{out}/quarantine/product")
+    good_product, bad_product = _write_checked(checked, product, "product", rule, out)
 
     prices = t["offer_price"].distinct()
     checked = _flag(prices, good_product.select(F.col("id").alias("productid")), ["productid"], "_ok_p")
     checked = _flag(checked, t["maker"].select(F.col("id").alias("vendorid")), ["vendorid"], "_ok_v")
-    checked = checked.withColumn("_rule", _first_rule(("productid", ~F.col("_ok_p")), ("vendorid", ~F.col("_ok_v"))))
-    good_prices = write_table(checked.where(F.col("_rule").isNull()).select(*prices.columns), f"{out}/offer_price")
-    bad_prices = write_table(_quarantine(checked.select(*prices.columns, "_rule"), "offer_price", F.col("_rule")),
-                             f"{out}/quarantine/offer_price")
+    rule = _first_rule(("productid", ~F.col("_ok_p")), ("vendorid", ~F.col("_ok_v")))
+    good_prices, bad_prices = _write_checked(checked, prices, "offer_price", rule, out)
 
     stock = t["bin_stock"].distinct()
     checked = _flag(stock, t["storage_bin"].select(F.col("id").alias("binid")), ["binid"], "_ok_b")
     checked = _flag(checked, good_prices.select("productid", "vendorid"), ["productid", "vendorid"], "_ok_o")
-    checked = checked.withColumn("_rule", _first_rule(("binid", ~F.col("_ok_b")), ("offer", ~F.col("_ok_o"))))
-    good_stock = write_table(checked.where(F.col("_rule").isNull()).select(*stock.columns), f"{out}/bin_stock")
-    bad_stock = write_table(_quarantine(checked.select(*stock.columns, "_rule"), "bin_stock", F.col("_rule")),
-                            f"{out}/quarantine/bin_stock")
+    rule = _first_rule(("binid", ~F.col("_ok_b")), ("offer", ~F.col("_ok_o")))
+    good_stock, bad_stock = _write_checked(checked, stock, "bin_stock", rule, out)
 
     for name, good, bad in (("product", good_product, bad_product), ("offer_price", good_prices, bad_prices),
                             ("bin_stock", good_stock, bad_stock)):
@@ -143,53 +145,20 @@ def order_line_load(t: Tables, out: str) -> DataFrame:
         ("discountpercent", ~F.col("discountpercent").between(0, 100)),
         ("salesorderid", ~F.col("_ok_order")),
     )
-    checked = checked.withColumn("_rule", rule)
-    write_table(_quarantine(checked.select(*lines.columns, "_rule"), "order_line", F.col("_rule")),
-                f"{out}/quarantine/order_line")
-    valid = checked.where(F.col("_rule").isNull()).select(*lines.columns)
-    return write_table(valid, f"{out}/order_line", sort_within=["salesorderid", "orderline"])
-
-
-def merge_order_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The current-orders table after applying ``changes``: newest version per order id.
-
-    A late change (older than the state) never wins, repeats change nothing, and the
-    tie-breaking is deterministic, so merging is idempotent and order-independent.
-    """
-    rows = changes if state is None else state.unionByName(changes)
-    return current_orders(rows)
-
-
-#: Width, in order ids, of one bucket of the current-orders table.
-ORDER_BUCKET_WIDTH = 100_000
+    return _write_checked(checked, lines, "order_line", rule, out, sort_within=["salesorderid", "orderline"])[0]
 
 
 def upsert_order_changes(spark: SparkSession, changes: DataFrame, root: str,
-                         bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Merge order changes into the current-orders table kept under ``root``; return the table.
 
-    The table is stored in buckets of consecutive order ids, and a merge reads and
-    rewrites only the buckets that the changes fall into.  It is published at the end by
-    a manifest that names every bucket's folder.  Merging rows again changes nothing, so
-    changes may come in any batches and order, and after a stop the same call is repeated.
+    Only the buckets of order ids that the changes fall into are read and rewritten.  Merging
+    rows again changes nothing, so changes may come in any batches and order, and after a
+    stop the same call is repeated.
     """
-    schema = SCHEMAS["shop_order"]
-    tables = TableSet(spark, root)
-    buckets = dict((tables.current() or {}).get("meta", {}).get("buckets", {}))
-    bucket = F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
-    touched = [str(r[0]) for r in changes.select(bucket).distinct().collect()]
-    held = [buckets[b] for b in touched if b in buckets]
-    state = spark.read.schema(schema).parquet(*held) if held else None
-    if touched:
-        # A fresh folder for each attempt: nothing is overwritten, and no manifest names what a failed attempt left.
-        version = f"{root}/v-{uuid.uuid4().hex}"
-        merged = merge_order_changes(state, changes).withColumn("order_bucket", bucket)
-        merged.repartition("order_bucket").write.mode("errorifexists").partitionBy("order_bucket").parquet(version)
-        buckets.update({b: f"{version}/order_bucket={b}" for b in touched})
-        tables.publish({}, meta={"buckets": buckets})
-    if not buckets:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*buckets.values())
+    table = BucketedTable(spark, root, SCHEMAS["shop_order"], "id", bucket_width)
+    table.merge(changes, current_orders)
+    return table.read()
 
 
 def customer_insert_ignore(t: Tables, target: DataFrame | None = None) -> DataFrame:

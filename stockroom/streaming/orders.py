@@ -5,13 +5,13 @@ state store, and lands every micro-batch in a folder named by the batch id.  A b
 replayed after a failure rewrites the same folder, so the landed data never holds a
 batch twice; restarting from the checkpoint resumes after the last committed batch.
 
-* ``order_current_stream``: a streaming aggregate keeps, per order id, the version
-  with the newest change (then the later lifecycle status).  Late changes are
-  compared with the held state and never win when older.
+* ``order_current_stream``: a table in buckets of order ids keeps, per order, the
+  version with the newest change (then the later lifecycle status).  Late changes are
+  compared with the held version and never win when older.
 * ``order_status_daily_stream``: streaming de-duplication of exact repeats (state
   without a watermark, so a repeat arriving any time later is still recognised);
-  the distinct changes are landed and counted per day and status, late rows in
-  their own day.
+  the distinct changes are landed, and the days that a batch adds to are counted
+  anew, late rows in their own day.
 * ``order_line_stream_load``: streaming de-duplication on the line key; the first
   arrival of a key is landed and later ones are dropped.
 
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from stockroom.operators.orders import status_rank
 from stockroom.schema import ROW_KEYS, SCHEMAS
+from stockroom.sources.buckets import BucketedTable
 from stockroom.sources.storage import TableSet
 
 
@@ -77,38 +78,55 @@ def order_current_stream(spark: SparkSession, folder: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge what has arrived of the feed into the table of current orders under ``root``; return the table.
 
-    The table holds one row per order.  Each micro-batch writes its next version and
-    publishes it with the batch's number, so a repeated batch is recognised and a later
-    call reads the table and the new files only.
+    The table holds one row per order, in buckets of consecutive ids.  A micro-batch rewrites
+    only the buckets that it touches and publishes them with its number, so a repeated batch
+    is recognised and a later call reads the new files and their buckets only.
     """
-    tables = TableSet(spark, f"{root}/current")
+    schema = T.StructType([SCHEMAS["shop_order"][c] for c in CURRENT_COLUMNS])
+    table = BucketedTable(spark, f"{root}/current", schema, "id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = tables.current()
-        if before and before["meta"]["batch"] >= batch_id:
-            return
-        changes = batch.select(*CURRENT_COLUMNS)
-        rows = tables.table("orders").unionByName(changes) if before else changes
-        tables.publish({"orders": newest_versions(rows)}, meta={"batch": batch_id})
+        table.merge(batch.select(*CURRENT_COLUMNS), newest_versions, batch_id)
 
     feed = read_feed(spark, folder, "shop_order", max_files_per_trigger)
     feed.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(merge) \
         .trigger(availableNow=True).start().awaitTermination()
-    if tables.current() is None:
-        return spark.createDataFrame([], SCHEMAS["shop_order"]).select(*CURRENT_COLUMNS)
-    return tables.table("orders")
+    return table.read()
+
+
+DAILY_COUNTS = "day date, orderstatus string, changes long, orders long"
 
 
 def order_status_daily_stream(spark: SparkSession, folder: str, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the de-duplicating change stream; return changes and orders per day and status."""
+    """Run the de-duplicating change stream; return changes and orders per day and status.
+
+    Each micro-batch counts only the days that it adds to anew, and publishes them beside the
+    counts of the other days.  Changes are landed in order of their day, so reading a few days
+    back skips most of what was landed before.
+    """
+    counts = TableSet(spark, f"{root}/counts")
+    landed = T.StructType([SCHEMAS["shop_order"][c] for c in ("id", "orderstatus")]).add("batch", T.IntegerType()).add("day", T.DateType())
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = counts.current()
+        if before and before["meta"]["batch"] >= batch_id:
+            return
+        _land(f"{root}/landed")(batch.withColumn("day", F.to_date("changed_at")).sortWithinPartitions("day"), batch_id)
+        # Batches after this one can't have landed yet.
+        rows = spark.read.schema(landed).parquet(f"{root}/landed")
+        days = [r[0] for r in rows.where((F.col("batch") == batch_id) & F.col("day").isNotNull()).select("day").distinct().collect()]
+        touched = F.col("day").isin(days) | F.col("day").isNull()
+        daily = rows.where(touched).groupBy("day", "orderstatus").agg(
+            F.count("*").alias("changes"), F.countDistinct("id").alias("orders"))
+        if before:
+            daily = counts.table("daily").where(~touched).unionByName(daily)
+        counts.publish({"daily": daily.coalesce(1)}, meta={"batch": batch_id})
+
     feed = read_feed(spark, folder, "shop_order", max_files_per_trigger)
-    distinct_changes = feed.dropDuplicates()
-    _run(distinct_changes, f"{root}/checkpoint", f"{root}/landed", "append")
-    landed = spark.read.schema(_with_batch("shop_order")).parquet(f"{root}/landed")
-    return landed.groupBy(F.to_date("changed_at").alias("day"), "orderstatus").agg(
-        F.count("*").alias("changes"), F.countDistinct("id").alias("orders")
-    )
+    feed.dropDuplicates().writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint") \
+        .foreachBatch(count).trigger(availableNow=True).start().awaitTermination()
+    return counts.table("daily") if counts.current() else spark.createDataFrame([], DAILY_COUNTS)
 
 
 def order_line_stream_load(spark: SparkSession, folder: str, root: str,

@@ -276,7 +276,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     in_component = write_table(
         found.sketches.join(components, F.col("class") == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", "class")).drop("node", "class", "registers"), f"{folder}/members")
-    smallest = in_component.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written first: Spark splits a large component's rows only in a join that doesn't aggregate in the same stage.
+    smallest = write_table(in_component.where("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id")), f"{folder}/smallest")
     return in_component.join(smallest, "component", "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))).drop("component")
 

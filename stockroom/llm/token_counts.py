@@ -104,8 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
 
 def document_tokens(spark, folder: str, tokenizer: str = "word_bpe_49k.json", limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
-    counted = count_tokens(read_documents(spark, folder).select("doc_id", "text"), tokenizer)
-    return counted.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
-    )
+    # The length is taken first, so that only digests move to their counts, not the texts.
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = count_tokens(read_documents(spark, folder).select("doc_id", "text", n_bytes), tokenizer)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -145,6 +145,29 @@ def training_shards(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", l
     )
 
 
+def read_sequences(shards: DataFrame, slot: int = 0) -> DataFrame:
+    """The sequences from ``slot`` on: ``slot`` and ``tokens``, an array of ids.
+
+    ``shards`` is a stored result of ``training_shards``.  A training run that stopped goes on
+    from the first slot that it hasn't seen: shards before it are skipped by their number, and
+    inside its own shard reading starts at the slot's byte.  Rows come shard by shard, each in
+    order of its slots; sort by ``slot`` where the order of the shards matters too.
+    """
+    def cut(batches):
+        for batch in batches:
+            for first, stride, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                begin = max(slot - first, 0)
+                ids = np.frombuffer(data, "<u2", offset=begin * stride)
+                width, n = stride // 2, len(ids) * 2 // stride
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.arange(first + begin, first + begin + n)),
+                    pa.ListArray.from_arrays(np.arange(0, (n + 1) * width, width, np.int32), ids.astype(np.int32))],
+                    ["slot", "tokens"])
+
+    return shards.where(F.col("shard") >= slot // SHARD_SEQUENCES).select("first_slot", "stride", "data").mapInArrow(
+        cut, "slot long, tokens array<int>")
+
+
 def document_shards(spark, folder: str) -> DataFrame:
     """The training shards of all documents."""
     return training_shards(read_documents(spark, folder))

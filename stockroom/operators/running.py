@@ -10,7 +10,7 @@ Group columns hold no NULL, and the order tells all rows of a group apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.sources.storage import run_folder, write_table
@@ -39,15 +39,16 @@ def running_total(rows: DataFrame, group: list[str], order: list[str], value: st
 def carry(rows: DataFrame, group: list[str], order: list[str], columns: list[str], ahead: bool = False) -> DataFrame:
     """Replace NULLs in ``columns`` by the group's last value before the row, or with ``ahead`` by the next one after it."""
     runs = _in_runs(rows, group, order)
-    nearest, farthest = (F.first, F.min_by) if ahead else (F.last, F.max_by)
-    whole, others = (Window.currentRow, Window.unboundedFollowing), (1, Window.unboundedFollowing)
-    if not ahead:
-        whole, others = (Window.unboundedPreceding, Window.currentRow), (Window.unboundedPreceding, -1)
+    farthest = F.min_by if ahead else F.max_by
+
+    def last_before(c: str, keys: list[str], by: list[str], until: int) -> Column:
+        # To look ahead the rows are gone through backwards: a frame up to the group's end is read anew for each of its rows.
+        along = Window.partitionBy(*keys).orderBy(*[F.desc(o) if ahead else F.asc(o) for o in by])
+        return F.last(c, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, until))
+
     ends = runs.groupBy(*group, "_run").agg(*[
         farthest(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_{c}") for c in columns])
-    beyond = Window.partitionBy(*group).orderBy("_run").rowsBetween(*others)
-    taken_over = ends.select(*group, "_run", *[nearest(f"_{c}", ignorenulls=True).over(beyond).alias(f"_{c}") for c in columns])
-    inside = Window.partitionBy(*group, "_run").orderBy(*order).rowsBetween(*whole)
+    taken_over = ends.select(*group, "_run", *[last_before(f"_{c}", group, ["_run"], -1).alias(f"_{c}") for c in columns])
     return runs.join(taken_over, [*group, "_run"]).withColumns({
-        c: F.coalesce(nearest(c, ignorenulls=True).over(inside), F.col(f"_{c}")) for c in columns
+        c: F.coalesce(last_before(c, [*group, "_run"], order, Window.currentRow), F.col(f"_{c}")) for c in columns
     }).drop("_run", *[f"_{c}" for c in columns])

@@ -92,3 +92,10 @@ def test_lines_of_a_best_seller_are_dealt_into_parts(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert any("hashpartitioning(productid" in line and "_part" in line for line in plan.splitlines())
+
+
+def test_looking_ahead_reads_no_row_once_for_every_row_before_it(spark):
+    from stockroom.operators.lookup import ceiling_lookup
+
+    plan = _plan(ceiling_lookup(spark.range(9), "id", spark.range(5).withColumnRenamed("id", "key"), "key")).lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

@@ -11,6 +11,9 @@ from stockroom.operators.stock import offer_totals
 from stockroom.schema import STATUS_NEW
 from stockroom.sources.tables import Tables
 
+#: Order lines whose products one task pairs with each other.
+LINES_A_PART = 250_000
+
 
 def order_backlog_daily(t: Tables) -> DataFrame:
     """Orders in each status at the end of every day from the first change to the last.
@@ -41,12 +44,15 @@ def order_backlog_daily(t: Tables) -> DataFrame:
 def also_bought_products(t: Tables, k: int = 10) -> DataFrame:
     """For every product the ``k`` others found in most of the same sold orders.
 
-    Each pair is counted once, smaller id first, and turned round afterwards.
+    Each pair is counted once, smaller id first, and turned round afterwards.  An order's lines
+    make many more pairs, so orders are paired, and pairs ranked, in parts that stay the same size as the table grows.
     """
-    bought = sold_lines(t["order_line"], t["shop_order"]).select("salesorderid", "productid").distinct()
+    parts = t["order_line"].count() // LINES_A_PART + 1
+    bought = sold_lines(t["order_line"], t["shop_order"]).select("salesorderid", "productid") \
+        .repartition(parts, "salesorderid").distinct()
     other = bought.select("salesorderid", F.col("productid").alias("otherid"))
     pairs = bought.join(other, "salesorderid").where("productid < otherid") \
-        .groupBy("productid", "otherid").agg(F.count(F.lit(1)).alias("orders"))
+        .groupBy("productid", "otherid").agg(F.count(F.lit(1)).alias("orders")).repartition(parts, "productid", "otherid")
     both = pairs.select(F.explode(F.array(
         F.struct("productid", "otherid", "orders"),
         F.struct(F.col("otherid").alias("productid"), F.col("productid").alias("otherid"), "orders"))).alias("p")).select("p.*")

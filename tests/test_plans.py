@@ -99,3 +99,11 @@ def test_looking_ahead_reads_no_row_once_for_every_row_before_it(spark):
 
     plan = _plan(ceiling_lookup(spark.range(9), "id", spark.range(5).withColumnRenamed("id", "key"), "key")).lower()
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monkeypatch):
+    from stockroom.plans import demand
+
+    monkeypatch.setattr(demand, "LINES_A_PART", 100)
+    parts = spark.read.parquet(f"{sf0001}/order_line.parquet").count() // 100 + 1
+    assert parts > 8 and _plan(jobs.also_bought_products(spark, sf0001)).count(f", {parts}), REPARTITION_BY_NUM") >= 2

@@ -107,9 +107,11 @@ def check_unique(t: Tables) -> DataFrame:
 
 def _dangling(child: DataFrame, table: str, cols: list[str], parent: DataFrame, pcols: list[str],
               rule: str) -> DataFrame:
-    refs = child.select(*cols).where(_all_present(cols)).distinct()
-    targets = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).where(_all_present(cols)).distinct()
-    missing = refs.join(targets, cols, "left_anti")
+    # References and their targets meet in one aggregate, which holds each key once and sorts nothing.
+    refs = child.select(*cols, F.lit(False).alias("_exists"))
+    targets = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)], F.lit(True).alias("_exists"))
+    keys = refs.unionByName(targets).where(_all_present(cols)).groupBy(*cols).agg(F.max("_exists").alias("_exists"))
+    missing = keys.where(~F.col("_exists"))
     return missing.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(*cols).alias("key"))
 
 

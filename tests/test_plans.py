@@ -107,3 +107,8 @@ def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monk
     monkeypatch.setattr(demand, "LINES_A_PART", 100)
     parts = spark.read.parquet(f"{sf0001}/order_line.parquet").count() // 100 + 1
     assert parts > 8 and _plan(jobs.also_bought_products(spark, sf0001)).count(f", {parts}), REPARTITION_BY_NUM") >= 2
+
+
+def test_references_are_checked_without_sorting_or_joining_their_keys(spark, sf0001):
+    plan = _plan(jobs.check_foreign_keys(spark, sf0001))
+    assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan

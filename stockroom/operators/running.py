store_restock_plan: hand only edge groups from run to run

Symptom: store_restock_plan shuffled many times what it reads; its running totals moved every row twice after storing it.
Evidence: the plan summed each group of each run, shuffled these sums twice and joined them back to all rows, though runs are neighbours and share only their first and last group.
Fix: running_total and carry now sum up the first and last group of each run alone. That is two rows a run at any data size, so they are broadcast to the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 634 s, shuffle 3.20 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.71 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 520 -> 172 MB; at 6 GB of input CPU 2600 -> 1178 s, shuffle 19.68 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.85 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 896 -> 549 s, shuffle 3.08 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.69 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 518 -> 168 MB.

@@ -2,10 +2,11 @@
 
 A window over a group sorts all of it in one task, which a best-seller's lines or a whole
 table would overfill.  Here the rows are dealt into runs of neighbours, as many as there are
-shuffle partitions.  Each run is worked through on its own, and what it takes over from the
-runs before it comes from one small row for each run and group.
+shuffle partitions.  Each run is worked through on its own.  Runs are neighbours, so only a
+run's first and last group can go on in another one.  What a run takes over from the others
+therefore fits in two small rows for each run, however many groups there are.
 
-Group columns hold no NULL, and the order tells all rows of a group apart.
+Rows with a NULL among their group columns are left out, and the order tells all rows of a group apart.
 """
 
 from __future__ import annotations
@@ -19,21 +20,32 @@ from stockroom.sources.storage import run_folder, write_table
 def _in_runs(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """The rows, stored once, with ``_run``, the number of their run; stored, since sampled bounds may differ in a rerun."""
     spark = rows.sparkSession
+    for c in group:
+        rows = rows.where(F.col(c).isNotNull())
     runs = rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *group, *order)
     return write_table(runs.withColumn("_run", F.spark_partition_id()), f"{run_folder(spark, 'runs')}/rows")
 
 
+def _of_shared_groups(runs: DataFrame, group: list[str]) -> DataFrame:
+    """The rows of each run's first and last group."""
+    if not group:
+        return runs
+    key = F.struct(*group)
+    edges = runs.groupBy("_run").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return runs.join(F.broadcast(edges), "_run").where((key == F.col("_first")) | (key == F.col("_last")))
+
+
 def running_total(rows: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to and including each one."""
     runs = _in_runs(rows, group, order)
     before = Window.partitionBy(*group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.groupBy(*group, "_run").agg(F.sum(value).alias("_sum")) \
+    starts = _of_shared_groups(runs, group).groupBy(*group, "_run").agg(F.sum(value).alias("_sum")) \
         .select(*group, "_run", F.sum("_sum").over(before).alias("_before"))
     inside = Window.partitionBy(*group, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum(value).over(inside)
     kind = runs.select(F.sum(value).alias(name)).schema[0].dataType
-    return runs.join(starts, [*group, "_run"]).withColumn(name, F.coalesce(F.col("_before") + total, total).cast(kind)) \
-        .drop("_run", "_before")
+    return runs.join(F.broadcast(starts), [*group, "_run"], "left") \
+        .withColumn(name, F.coalesce(F.col("_before") + total, total).cast(kind)).drop("_run", "_before")
 
 
 def carry(rows: DataFrame, group: list[str], order: list[str], columns: list[str], ahead: bool = False) -> DataFrame:
@@ -46,9 +58,9 @@ def carry(rows: DataFrame, group: list[str], order: list[str], columns: list[str
         along = Window.partitionBy(*keys).orderBy(*[F.desc(o) if ahead else F.asc(o) for o in by])
         return F.last(c, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, until))
 
-    ends = runs.groupBy(*group, "_run").agg(*[
+    ends = _of_shared_groups(runs, group).groupBy(*group, "_run").agg(*[
         farthest(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_{c}") for c in columns])
     taken_over = ends.select(*group, "_run", *[last_before(f"_{c}", group, ["_run"], -1).alias(f"_{c}") for c in columns])
-    return runs.join(taken_over, [*group, "_run"]).withColumns({
+    return runs.join(F.broadcast(taken_over), [*group, "_run"], "left").withColumns({
         c: F.coalesce(last_before(c, [*group, "_run"], order, Window.currentRow), F.col(f"_{c}")) for c in columns
     }).drop("_run", *[f"_{c}" for c in columns])

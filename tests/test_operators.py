@@ -142,6 +142,26 @@ def test_running_total_of_a_group_that_fills_many_runs(spark):
     assert got == {("cold", 1): None, ("cold", 2): 3, **{("hot", i): sum(k % 7 for k in range(i + 1)) for i in range(500)}}
 
 
+@pytest.mark.parametrize("ahead", [False, True])
+def test_values_are_carried_within_their_group_across_runs(spark, ahead):
+    from stockroom.operators.running import carry
+
+    # One group fills several runs with a single value; small groups lie before, behind and between.
+    rows = [(g, i, g * 1000 + i if i == at else None) for g, n, at in ((1, 3, 1), (2, 400, 200), (3, 1, 9), (4, 300, 0), (5, 2, 1)) for i in range(n)]
+    expected = {(g, i): next((v for h, k, v in rows if h == g and v is not None and (k >= i if ahead else k <= i)), None) for g, i, _ in rows}
+    frame = spark.createDataFrame([*rows, (None, 1, 7)], "g long, i long, v long")
+    got = carry(frame, ["g"], ["i"], ["v"], ahead=ahead).collect()
+    assert {(r["g"], r["i"]): r["v"] for r in got} == expected and len(got) == len(expected)
+
+
+def test_running_total_leaves_out_rows_without_a_group(spark):
+    from stockroom.operators.running import running_total
+
+    rows = spark.createDataFrame([(1, None, 1, 5), (None, 1, 1, 5), (1, 1, 1, 5), (1, 1, 2, 6), (1, 2, 1, 7)], "g long, h long, i long, n long")
+    got = sorted(tuple(r) for r in running_total(rows, ["g", "h"], ["i"], "n", "total").collect())
+    assert got == [(1, 1, 1, 5, 5), (1, 1, 2, 6, 11), (1, 2, 1, 7, 7)]
+
+
 def test_queues_meet_unit_by_unit(spark):
     import random
     from collections import Counter

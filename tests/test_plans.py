@@ -101,6 +101,19 @@ def test_looking_ahead_reads_no_row_once_for_every_row_before_it(spark):
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
 
 
+def test_running_total_moves_its_rows_once_after_storing_them(spark):
+    """Runs take over a few rows, so these go to the runs instead of meeting them in a shuffle of their own."""
+    from stockroom.operators.running import running_total
+
+    rows = spark.range(500).selectExpr("id as g", "id as i", "id as n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(running_total(rows, ["g"], ["i"], "n", "total"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monkeypatch):
     from stockroom.plans import demand
 

store_restock_plan: compute stock, needs and transfers once

Symptom: store_restock_plan shuffled 335 MB on the check's 0.04 GB input.
Evidence: all shipments were shuffled to drop repeats before the date filter, twice; the sites' stock was computed four times, and so was the first match of needs and depots.
Fix: shipments outside the asked days are dropped as they are read, stock and first matches are stored once, and match_queues reads its callers' rows back from its stored totals instead of computing them again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 634 s, shuffle 3.20 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.71 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 520 -> 172 MB; at 6 GB of input CPU 2600 -> 1178 s, shuffle 19.68 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.85 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 896 -> 549 s, shuffle 3.08 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.69 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 518 -> 168 MB.

@@ -11,10 +11,9 @@ from stockroom.operators.running import carry, running_total
 ENDLESS = 1 << 62
 
 
-def _queued(rows: DataFrame, group: list[str], order: list[str], side: str) -> DataFrame:
+def _queued(totals: DataFrame, group: list[str], order: list[str], side: str) -> DataFrame:
     """Each row as the range of units that it covers in its group's queue."""
-    ranged = running_total(rows, group, order, "units", "_end")
-    return ranged.select(*group, F.struct(*order, (F.col("_end") - F.col("units")).alias("start"), F.col("_end").alias("end")).alias(side))
+    return totals.select(*group, F.struct(*order, (F.col("_end") - F.col("units")).alias("start"), F.col("_end").alias("end")).alias(side))
 
 
 def match_queues(needs: DataFrame, supplies: DataFrame, group: list[str], need_order: list[str],
@@ -29,11 +28,13 @@ def match_queues(needs: DataFrame, supplies: DataFrame, group: list[str], need_o
     latest row of the other side, so there are no more rows than on both sides together, and a
     group of any size is walked by many tasks.
     """
+    # The rows with their totals are read from storage, so the steps below don't compute the caller's rows again.
+    needs, supplies = running_total(needs, group, need_order, "units", "_end"), running_total(supplies, group, supply_order, "units", "_end")
     wanted = _queued(needs, group, need_order, "need")
     held = _queued(supplies, group, supply_order, "supply")
     kind = held.schema["supply"].dataType
     beyond = (
-        needs.select(*group).distinct().join(held.groupBy(*group).agg(F.max("supply.end").alias("held")), group, "left")
+        needs.select(*group).distinct().join(supplies.groupBy(*group).agg(F.sum("units").alias("held")), group, "left")
         .select(*group, F.struct(*[F.lit(None).cast(kind[c].dataType).alias(c) for c in supply_order],
                                  F.coalesce("held", F.lit(0).cast("long")).alias("start"), F.lit(ENDLESS).alias("end")).alias("supply"))
     )

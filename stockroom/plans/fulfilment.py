@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.orders import distinct_lines, latest_versions, status_rank
@@ -14,14 +14,16 @@ from stockroom.operators.writes import assign_consecutive_ids
 from stockroom.schema import (
     ROW_KEYS, SHIPMENT_STATUSES, STATUS_CANCELLED, STATUS_CONFIRMED, STATUS_DELIVERED, STATUS_PAID,
 )
+from stockroom.sources.storage import run_folder, write_table
 from stockroom.sources.tables import Tables
 
 SHIPMENT_NUMBER_PREFIX = "SH-"
 
 
-def _shipments(t: Tables) -> DataFrame:
-    """Distinct shipment lines that go to customers, with their units."""
-    return t["shipment_line"].where("tobinid is null").dropDuplicates(list(ROW_KEYS["shipment_line"])) \
+def _shipments(t: Tables, only: Column | None = None) -> DataFrame:
+    """Distinct shipment lines that go to customers, with their units; ``only`` picks lines before repeats are looked for."""
+    lines = t["shipment_line"].where("tobinid is null")
+    return (lines if only is None else lines.where(only)).dropDuplicates(list(ROW_KEYS["shipment_line"])) \
         .withColumn("units", F.coalesce("productcount", F.lit(0)).cast("long"))
 
 
@@ -73,11 +75,15 @@ def store_restock_plan(t: Tables, as_of, days: int) -> DataFrame:
     """
     offer = list(OFFER)
     sites = t["storage_bin"].groupBy("warehouseid").agg(F.max("isstore").alias("isstore"), F.min("cityid").alias("cityid"))
-    held = distinct_stock(t["bin_stock"]).where("productcount > 0") \
-        .join(t["storage_bin"].select(F.col("id").alias("binid"), "warehouseid"), "binid") \
-        .groupBy(*offer, "warehouseid").agg(F.sum("productcount").alias("held"))
+    # Needs and depots both start from the sites' stock, and four steps from the first match: each is stored once.
+    run = run_folder(t.spark, "store_restock_plan")
+    held = write_table(
+        distinct_stock(t["bin_stock"]).where("productcount > 0")
+        .join(t["storage_bin"].select(F.col("id").alias("binid"), "warehouseid"), "binid")
+        .groupBy(*offer, "warehouseid").agg(F.sum("productcount").alias("held")), f"{run}/held")
     day = F.col("shipdate")
-    sold = _shipments(t).where(F.col("salesorderid").isNotNull() & (day > F.date_sub(as_of_date(as_of), days)) & (day <= as_of_date(as_of))) \
+    recent = F.col("salesorderid").isNotNull() & (day > F.date_sub(as_of_date(as_of), days)) & (day <= as_of_date(as_of))
+    sold = _shipments(t, recent) \
         .groupBy(*offer, F.col("fromwarehouseid").alias("warehouseid")).agg(F.sum("units").alias("sold"))
     needs = (
         sold.join(sites.where("isstore"), "warehouseid").join(held, [*offer, "warehouseid"], "left")
@@ -86,7 +92,7 @@ def store_restock_plan(t: Tables, as_of, days: int) -> DataFrame:
     )
     depots = held.join(sites.where("not isstore"), "warehouseid").select(
         *offer, "cityid", F.col("warehouseid").alias("fromwarehouseid"), F.col("held").alias("units"))
-    near = match_queues(needs, depots, [*offer, "cityid"], ["towarehouseid"], ["fromwarehouseid"]).drop("cityid")
+    near = write_table(match_queues(needs, depots, [*offer, "cityid"], ["towarehouseid"], ["fromwarehouseid"]).drop("cityid"), f"{run}/near")
     open_needs, given = near.where("fromwarehouseid is null").drop("fromwarehouseid"), near.where("fromwarehouseid is not null")
     left = depots.join(given.groupBy(*offer, "fromwarehouseid").agg(F.sum("units").alias("given")), [*offer, "fromwarehouseid"], "left") \
         .select(*offer, "fromwarehouseid", (F.col("units") - F.coalesce("given", F.lit(0))).alias("units")).where("units > 0")

@@ -181,6 +181,24 @@ def test_queues_meet_unit_by_unit(spark):
     assert {(r["g"], r["need"], r["shelf"]): r["units"] for r in got} == expected and len(got) == len(expected)
 
 
+def test_queues_compute_their_rows_once(spark):
+    from stockroom.operators.queues import match_queues
+
+    needs = spark.createDataFrame([("a", 1, 2)], "g string, need long, units long")
+    supplies = spark.createDataFrame([("a", 1, 1)], "g string, shelf long, units long")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    got = match_queues(needs.coalesce(1).mapInArrow(counted, needs.schema), supplies, ["g"], ["need"], ["shelf"])
+    assert {(r["shelf"], r["units"]) for r in got.collect()} == {(1, 1), (None, 1)}
+    # Once to find the bounds of the runs and once to store them.
+    assert read.value == 2
+
+
 def test_customer_contacts(spark):
     from stockroom.plans.enrich import derive_customer_contacts, derive_vendor_contacts
 

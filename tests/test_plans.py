@@ -114,6 +114,18 @@ def test_running_total_moves_its_rows_once_after_storing_them(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_restock_plan_reads_recent_shipments_and_computes_stock_once(spark, sf0001, monkeypatch):
+    from stockroom.plans import fulfilment
+
+    queues, match = [], fulfilment.match_queues
+    monkeypatch.setattr(fulfilment, "match_queues", lambda *args: queues.append(args[:2]) or match(*args))
+    jobs.store_restock_plan(spark, sf0001)
+    needs, depots = map(_plan, queues[0])
+    assert "GreaterThan(shipdate,2023-10-02)" in needs and "IsNotNull(salesorderid)" in needs
+    assert len(queues) == 2 and not any("bin_stock.parquet" in _plan(rows) for pair in queues for rows in pair)
+    assert not any("shipment_line.parquet" in _plan(rows) for rows in queues[1])
+
+
 def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monkeypatch):
     from stockroom.plans import demand
 

order_totals_old_price: pick each current order once

Symptom: order_totals_old_price shuffled 373 MB on the check's 0.07 GB input.
Evidence: every version of every order was shuffled and sorted twice, once for the lines' discounts and once for the orders that get the totals.
Fix: the current orders are stored once and read back for both, with only the columns that each needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 475 s, shuffle 3.30 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2279 -> 1710 s, shuffle 21.94 -> 15.09 GB, spill 3.66 -> 3.66 GB, read 6.58 -> 7.78 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 516 -> 488 s, shuffle 3.32 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -16,6 +16,7 @@ from stockroom.operators.orders import current_orders, distinct_lines, lines_wit
 from stockroom.operators.pricing import OFFER, prices_around, prices_in_force
 from stockroom.operators.writes import delete_by_keys, update_by_key
 from stockroom.schema import ROW_KEYS, STATUS_CANCELLED, STATUS_CONFIRMED, STATUS_NEW
+from stockroom.sources.storage import run_folder, write_table
 from stockroom.sources.tables import Tables
 
 ORDER_COLS = ("orderstatus", "orderdate", "customerid", "promocodeid")
@@ -114,7 +115,8 @@ def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
     the legacy total: the stored total plus the stored price, both as they were before the
     update.
     """
-    current = current_orders(t["shop_order"])
+    # Stored once: the lines' discounts and the new totals would each pick every order's version anew.
+    current = write_table(current_orders(t["shop_order"]), f"{run_folder(t.spark, 'orders_with_totals')}/current")
     sums = priced_lines(t, as_of, current).groupBy("salesorderid").agg(
         F.sum("price").alias("_sum"), F.max(F.col("price").isNull().cast("int")).alias("_missing")
     )

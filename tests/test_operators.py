@@ -199,6 +199,30 @@ def test_queues_compute_their_rows_once(spark):
     assert read.value == 2
 
 
+def test_order_totals_of_odd_orders(spark):
+    from stockroom.plans.orders import orders_with_totals
+    from stockroom.schema import SCHEMAS
+    from stockroom.sources.tables import Tables
+
+    day, rows = dt.date(2023, 5, 1), {name: [] for name in ("promo_code", "customer_account", "offer_price", "order_line", "shop_order")}
+    # Orders: one without an id, one stored twice, one without lines, one without a status; the second customer is stored twice.
+    for i, status, customer in ((None, "Оплачен", 1), (1, "Оплачен", 1), (1, "Оплачен", 1), (2, "Оплачен", 1), (3, None, 1), (4, "Оплачен", 2)):
+        rows["shop_order"].append({"id": i, "orderstatus": status, "customerid": customer, "orderdate": day, "deliverycost": Decimal("5.00"),
+                                   "price": Decimal("1.00"), "total": Decimal("2.00"), "changed_at": dt.datetime(2023, 5, 1)})
+    rows["customer_account"] = [{"id": 1, "discountpercent": 10}, {"id": 2}, {"id": 2}]
+    rows["offer_price"] = [{"productid": 7, "vendorid": 7, "unitcost": Decimal("20.00"), "fromdate": day}]
+    for order, line, cost in ((1, 1, "10.00"), (1, 1, "10.00"), (1, 2, None), (3, 1, "10.00"), (4, 1, "10.00"), (None, 1, "10.00")):
+        rows["order_line"].append({"salesorderid": order, "orderline": line, "productid": 7, "vendorid": 7, "productcount": 1,
+                                   "unitcost": cost and Decimal(cost)})
+    tables = Tables(spark, frames={name: spark.createDataFrame(
+        [tuple(row.get(f) for f in SCHEMAS[name].names) for row in some], SCHEMAS[name]) for name, some in rows.items()})
+    prices = {None: 0, 1: 27, 2: 0, 3: 18, 4: 20}
+    for mode, extra in (("full", 5), ("old_price", None)):
+        got = orders_with_totals(tables, "2023-12-31", mode).collect()
+        assert {r["id"]: (r["price"], r["total"]) for r in got} == {i: (p, 3 if extra is None else p + extra) for i, p in prices.items()}
+        assert len(got) == len(prices)
+
+
 def test_customer_contacts(spark):
     from stockroom.plans.enrich import derive_customer_contacts, derive_vendor_contacts
 

@@ -126,6 +126,13 @@ def test_restock_plan_reads_recent_shipments_and_computes_stock_once(spark, sf00
     assert not any("shipment_line.parquet" in _plan(rows) for rows in queues[1])
 
 
+def test_order_totals_pick_current_orders_once(spark, sf0001):
+    from stockroom.plans.orders import orders_with_totals
+    from stockroom.sources.tables import Tables
+
+    assert "shop_order.parquet" not in _plan(orders_with_totals(Tables(spark, sf0001), "2023-12-31"))
+
+
 def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monkeypatch):
     from stockroom.plans import demand
 

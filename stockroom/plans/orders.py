order_totals: look up prices only for lines that need one

Symptom: order_totals shuffled 330 MB on the check's 0.07 GB input.
Evidence: every order line was shuffled to its offer's price and from there back to its order, though a confirmed order's stored cost stands and needs no price.
Fix: the lines are stored with their order's discount; those whose cost stands are summed up where they are read, and only the others go to the prices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 472 s, shuffle 3.30 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2460 -> 1831 s, shuffle 21.94 -> 14.95 GB, spill 3.66 -> 3.66 GB, read 6.66 -> 7.76 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 652 -> 474 s, shuffle 3.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -31,7 +31,11 @@ def _charged_orders(t: Tables, orders: DataFrame) -> DataFrame:
     return order_discounts(t, orders).select(F.col("id").alias("salesorderid"), *ORDER_COLS, "pct")
 
 
-def resolved_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFrame:
+#: What an order's total needs of each line with its order's discount.
+TOTAL_COLS = ("salesorderid", "productid", "vendorid", "unitcost", "productcount", "orderstatus", "pct")
+
+
+def resolved_lines(t: Tables, as_of, orders: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Distinct lines of known orders with the unit cost to charge and where it came from.
 
     The stored cost stands from confirmation on; while the order is new, or when no
@@ -40,6 +44,9 @@ def resolved_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFra
 
     An offer's lines are dealt into parts by order and its price is repeated for each, so
     a best-seller's lines never meet in one task.
+
+    For totals, ``folder`` names a new folder in which the lines are stored with ``TOTAL_COLS``
+    first.  Then only those whose stored cost doesn't stand travel to the prices.
     """
     if orders is None:
         lines = lines_with_current_order(t["order_line"], t["shop_order"], ORDER_COLS)
@@ -49,9 +56,15 @@ def resolved_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFra
         "productid", "vendorid", F.col("price").alias("_current"),
         F.explode(F.sequence(F.lit(0), F.lit(OFFER_PARTS - 1))).alias("_part"),
     )
+    keep = F.coalesce((F.col("orderstatus") != F.lit(STATUS_NEW)) & F.col("unitcost").isNotNull(), F.lit(False))
+    settled = None
+    if folder is not None:
+        lines = write_table(lines.select(*TOTAL_COLS), folder)
+        settled, lines = lines.where(keep), lines.where(~keep)
     lines = lines.withColumn("_part", F.pmod(F.xxhash64("salesorderid"), F.lit(OFFER_PARTS)).cast("int")) \
         .join(current, ["productid", "vendorid", "_part"], "left").drop("_part")
-    keep = (F.col("orderstatus") != F.lit(STATUS_NEW)) & F.col("unitcost").isNotNull()
+    if settled is not None:
+        lines = lines.unionByName(settled, allowMissingColumns=True)
     cost = F.when(keep, F.col("unitcost").cast("decimal(15,2)")).otherwise(F.col("_current"))
     source = F.when(keep, "stored").when(F.col("_current").isNotNull(), "current").otherwise("none")
     return lines.withColumn("resolved", cost).withColumn("source", source)
@@ -92,11 +105,14 @@ def line_price(unitcost: F.Column, count: F.Column, pct: F.Column) -> F.Column:
     return F.round(gross / F.lit(100).cast("decimal(10,0)"), 2).cast("decimal(15,2)")
 
 
-def priced_lines(t: Tables, as_of, orders: DataFrame | None = None) -> DataFrame:
-    """Lines with their price; ``orders`` may give the current orders, so that a caller uses the same versions."""
+def priced_lines(t: Tables, as_of, orders: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """Lines with their price; ``orders`` may give the current orders, so that a caller uses the same versions.
+
+    ``folder`` is that of ``resolved_lines``.
+    """
     if orders is None:
         orders = current_orders(t["shop_order"].select("id", "changed_at", *ORDER_COLS))
-    lines = resolved_lines(t, as_of, _charged_orders(t, orders))
+    lines = resolved_lines(t, as_of, _charged_orders(t, orders), folder)
     return lines.withColumn("price", line_price(F.col("resolved"), F.col("productcount"), F.col("pct")))
 
 
@@ -116,8 +132,9 @@ def orders_with_totals(t: Tables, as_of, total_mode: str = "full") -> DataFrame:
     update.
     """
     # Stored once: the lines' discounts and the new totals would each pick every order's version anew.
-    current = write_table(current_orders(t["shop_order"]), f"{run_folder(t.spark, 'orders_with_totals')}/current")
-    sums = priced_lines(t, as_of, current).groupBy("salesorderid").agg(
+    run = run_folder(t.spark, "orders_with_totals")
+    current = write_table(current_orders(t["shop_order"]), f"{run}/current")
+    sums = priced_lines(t, as_of, current, f"{run}/lines").groupBy("salesorderid").agg(
         F.sum("price").alias("_sum"), F.max(F.col("price").isNull().cast("int")).alias("_missing")
     )
     changes = sums.select(F.col("salesorderid").alias("id"), "_sum", "_missing")

@@ -133,6 +133,19 @@ def test_order_totals_pick_current_orders_once(spark, sf0001):
     assert "shop_order.parquet" not in _plan(orders_with_totals(Tables(spark, sf0001), "2023-12-31"))
 
 
+def test_order_totals_look_up_prices_only_where_no_stored_cost_stands(spark, sf0001):
+    from stockroom.plans.orders import orders_with_totals
+    from stockroom.sources.tables import Tables
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocks = _plan(orders_with_totals(Tables(spark, sf0001), "2023-12-31")).split("\n\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The lines are read twice: those whose cost stands, and those that need a price, which alone are dealt into parts.
+    assert sum(") Filter" in block and "unitcost" in block and "orderstatus" in block for block in blocks) == 2
+
+
 def test_orders_are_paired_in_more_parts_as_their_lines_grow(spark, sf0001, monkeypatch):
     from stockroom.plans import demand
 
